@@ -1,0 +1,503 @@
+"""Level-wise histogram tree learning with a fixed-shape Spark plan per level.
+
+Rows are stored once as (rid, y, pred, b0..b{d-1}) with integer feature bins.
+For each level, a ``mapInPandas`` step takes every row of a task down each
+partly grown tree (NumPy over a broadcast copy of the trees) and emits
+partial histograms - weight ``n`` and weighted target sum ``s`` per
+(tree, node, feature, bin); a ``groupBy`` sums the partials across tasks and
+only the summed histogram, whose size depends on the number of nodes and
+bins but not on the number of rows, reaches the driver. The driver picks
+every node's best split and the next level begins. The plan is identical at
+every level, so no per-level code generation is needed, and no per-row
+state is kept between levels: a lost executor only repeats its task.
+
+Bootstrap multiplicities (Poisson(1)) and row subsamples are drawn from a
+hash of (seed, tree, row id), so they are the same wherever a row is read.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ridecast.ml.local_build import LOCAL_SCHEMA, grow_local
+from ridecast.ml.trees import CRITERIA, NO_DEPTH_LIMIT, Member, _best_splits, _sample_features
+
+HIST_SCHEMA = "mt int, node int, f int, bin int, n double, s double"
+
+
+def bin_columns(d: int) -> list[str]:
+    return [f"b{i}" for i in range(d)]
+
+
+class _Tree:
+    """A tree under construction on the driver."""
+
+    def __init__(self):
+        self.records: list[dict] = []
+        self.feature = [-1]
+        self.bin = [-1]
+        self.left = [-1]
+        self.right = [-1]
+        self.frontier = {0}
+
+    def arrays(self):
+        return (np.array(self.feature, np.int64), np.array(self.bin, np.int64),
+                np.array(self.left, np.int64), np.array(self.right, np.int64))
+
+
+def _task_histograms(spec: dict):
+    """Build the per-task function; everything it needs travels in ``spec`` (picklable by value)."""
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        def mix(x):
+            x = x ^ (x >> np.uint64(30))
+            x = x * np.uint64(0xBF58476D1CE4E5B9)
+            x = x ^ (x >> np.uint64(27))
+            x = x * np.uint64(0x94D049BB133111EB)
+            return x ^ (x >> np.uint64(31))
+
+        def unit(seed, tree, rid):
+            with np.errstate(over="ignore"):
+                x = mix(rid.astype(np.uint64) + np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15)
+                        + np.uint64(tree) * np.uint64(0xD1B54A32D192ED03))
+            return (x >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
+        d = spec["d"]
+        nb = spec["bins"]
+        cdf = spec["poisson_cdf"]
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            rid = pdf["rid"].to_numpy(np.int64)
+            x = pdf[[f"b{i}" for i in range(d)]].to_numpy(np.int64)
+            y = pdf["y"].to_numpy(float)
+            pred = pdf["pred"].to_numpy(float) if "pred" in pdf.columns else None
+            rows = np.arange(len(pdf))
+            keys_all, n_all, s_all = [], [], []
+            for t in spec["trees"]:
+                feat, binv, left, right, front, fsel = t["arrays"]
+                idx = np.zeros(len(pdf), np.int64)
+                for _ in range(t["depth"] + 1):
+                    f = feat[idx]
+                    internal = f >= 0
+                    if not internal.any():
+                        break
+                    go = x[rows, np.where(internal, f, 0)] <= binv[idx]
+                    idx = np.where(internal, np.where(go, left[idx], right[idx]), idx)
+                slot = front[idx]
+                if t["weight"] == "bootstrap":
+                    w = np.searchsorted(cdf, unit(t["seed"], t["tree"], rid), side="right").astype(float)
+                elif t["weight"] == "subsample":
+                    w = (unit(t["seed"], t["tree"], rid) < t["fraction"]).astype(float)
+                else:
+                    w = np.ones(len(pdf))
+                if "mt" in pdf.columns:
+                    w = np.where(pdf["mt"].to_numpy(np.int64) == t["mt"], w, 0.0)
+                if t["holdout"] is not None:
+                    w = np.where(pdf["fold"].to_numpy(np.int64) == t["holdout"], 0.0, w)
+                g = y - pred if t["target"] == "residual" else y
+                keep = (slot >= 0) & (w > 0)
+                if not keep.any():
+                    continue
+                r = rows[keep]
+                sl = slot[keep]
+                node = idx[keep]
+                for j in range(fsel.shape[1]):
+                    fj = fsel[sl, j]
+                    ok = fj >= 0
+                    if not ok.any():
+                        continue
+                    rr, ff, nn = r[ok], fj[ok], node[ok]
+                    key = ((t["mt"] * spec["max_nodes"] + nn) * d + ff) * nb + x[rr, ff]
+                    keys_all.append(key)
+                    n_all.append(w[rr])
+                    s_all.append(w[rr] * g[rr])
+            if not keys_all:
+                continue
+            key = np.concatenate(keys_all)
+            uniq, inv = np.unique(key, return_inverse=True)
+            n = np.bincount(inv, weights=np.concatenate(n_all))
+            s = np.bincount(inv, weights=np.concatenate(s_all))
+            b = uniq % nb
+            rest = uniq // nb
+            f = rest % d
+            rest = rest // d
+            yield pd.DataFrame({
+                "mt": (rest // spec["max_nodes"]).astype(np.int32),
+                "node": (rest % spec["max_nodes"]).astype(np.int32),
+                "f": f.astype(np.int32), "bin": b.astype(np.int32), "n": n, "s": s,
+            })
+
+    return run
+
+
+def _task_rows(spec: dict):
+    """Per-task function emitting (mt, root, depth0, w, g, bins) for rows that reach a node marked local."""
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        def mix(x):
+            x = x ^ (x >> np.uint64(30))
+            x = x * np.uint64(0xBF58476D1CE4E5B9)
+            x = x ^ (x >> np.uint64(27))
+            x = x * np.uint64(0x94D049BB133111EB)
+            return x ^ (x >> np.uint64(31))
+
+        def unit(seed, tree, rid):
+            with np.errstate(over="ignore"):
+                x = mix(rid.astype(np.uint64) + np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15)
+                        + np.uint64(tree) * np.uint64(0xD1B54A32D192ED03))
+            return (x >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
+        d = spec["d"]
+        cdf = spec["poisson_cdf"]
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            rid = pdf["rid"].to_numpy(np.int64)
+            x = pdf[[f"b{i}" for i in range(d)]].to_numpy(np.int64)
+            y = pdf["y"].to_numpy(float)
+            pred = pdf["pred"].to_numpy(float) if "pred" in pdf.columns else None
+            rows = np.arange(len(pdf))
+            parts = []
+            for t in spec["trees"]:
+                feat, binv, left, right, local_depth = t["arrays"]
+                idx = np.zeros(len(pdf), np.int64)
+                for _ in range(t["depth"] + 1):
+                    f = feat[idx]
+                    internal = f >= 0
+                    if not internal.any():
+                        break
+                    go = x[rows, np.where(internal, f, 0)] <= binv[idx]
+                    idx = np.where(internal, np.where(go, left[idx], right[idx]), idx)
+                if t["weight"] == "bootstrap":
+                    w = np.searchsorted(cdf, unit(t["seed"], t["tree"], rid), side="right").astype(float)
+                elif t["weight"] == "subsample":
+                    w = (unit(t["seed"], t["tree"], rid) < t["fraction"]).astype(float)
+                else:
+                    w = np.ones(len(pdf))
+                if "mt" in pdf.columns:
+                    w = np.where(pdf["mt"].to_numpy(np.int64) == t["mt"], w, 0.0)
+                if t["holdout"] is not None:
+                    w = np.where(pdf["fold"].to_numpy(np.int64) == t["holdout"], 0.0, w)
+                g = y - pred if t["target"] == "residual" else y
+                keep = (local_depth[idx] >= 0) & (w > 0)
+                if not keep.any():
+                    continue
+                part = pd.DataFrame({f"b{i}": x[keep, i].astype(np.int32) for i in range(d)})
+                part.insert(0, "g", g[keep])
+                part.insert(0, "w", w[keep])
+                part.insert(0, "depth0", local_depth[idx[keep]].astype(np.int32))
+                part.insert(0, "root", idx[keep].astype(np.int32))
+                part.insert(0, "mt", np.full(int(keep.sum()), t["mt"], np.int32))
+                parts.append(part)
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return run
+
+
+def poisson_cdf(k: int = 16) -> np.ndarray:
+    pmf = [np.exp(-1.0)]
+    for i in range(1, k):
+        pmf.append(pmf[-1] / i)
+    return np.cumsum(pmf)
+
+
+def best_splits_spark(spark: SparkSession, hist: DataFrame, members: dict[int, Member], depth: int) -> pd.DataFrame:
+    """Best split per node computed on the executors; returns one row per (mt, node).
+
+    Running sums over bins come from a window per (mt, node, feature); the
+    per-tree parameters join from a table with one row per tree.
+    """
+    params = spark.createDataFrame(
+        [
+            (
+                mt, CRITERIA[m.params.criterion], float(m.params.min_leaf), float(m.params.min_split),
+                m.params.max_depth if m.params.max_depth is not None else NO_DEPTH_LIMIT, float(m.params.l2),
+            )
+            for mt, m in members.items()
+        ],
+        "mt int, _crit int, _min_leaf double, _min_split double, _max_depth int, _l2 double",
+    )
+    upto = Window.partitionBy("mt", "node", "f").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("mt", "node", "f")
+    h = hist.join(F.broadcast(params), "mt").select(
+        "*",
+        F.sum("n").over(upto).alias("nl"),
+        F.sum("s").over(upto).alias("sl"),
+        F.sum("n").over(whole).alias("nt"),
+        F.sum("s").over(whole).alias("st"),
+    )
+    nl, sl, nt, st, l2 = F.col("nl"), F.col("sl"), F.col("nt"), F.col("st"), F.col("_l2")
+    nr, sr = nt - nl, st - sl
+
+    def sq(a, b):
+        return F.coalesce(F.try_divide(a * a, b), F.lit(0.0))
+
+    def xlogx(a, b):
+        return F.when((a > 0) & (b > 0), a * F.log(F.try_divide(a, b))).otherwise(F.lit(0.0))
+
+    gain = (
+        F.when(F.col("_crit") == 0, sq(sl, nl) + sq(sr, nr) - sq(st, nt))
+        .when(F.col("_crit") == 1, xlogx(sl, nl) + xlogx(sr, nr) - xlogx(st, nt))
+        .otherwise(sq(sl, nl + l2) + sq(sr, nr + l2) - sq(st, nt + l2))
+    )
+    valid = (
+        (nl >= F.col("_min_leaf")) & (nr >= F.col("_min_leaf")) & (nt >= F.col("_min_split"))
+        & (F.lit(depth) < F.col("_max_depth")) & ((F.col("_crit") != 1) | ((sl > 0) & (sr > 0)))
+    )
+    good = valid & (gain > (F.abs(sq(st, nt + l2)) + F.lit(1.0)) * F.lit(1e-11))
+    scored = h.select("mt", "node", "f", "bin", "nl", "nt", "st", good.alias("good"),
+                      F.when(good, gain).alias("gain"))
+    pick = Window.partitionBy("mt", "node").orderBy(
+        F.col("good").desc(), F.col("gain").desc_nulls_last(), F.col("f").asc(), F.col("bin").asc()
+    )
+    best = scored.withColumn("_r", F.row_number().over(pick)).filter(F.col("_r") == 1).drop("_r").toPandas()
+    best["gain"] = best["gain"].fillna(-np.inf)
+    return best
+
+
+def _params_for_local(members: dict[int, Member]) -> dict:
+    return {
+        mt: {
+            "crit": CRITERIA[m.params.criterion], "min_leaf": float(m.params.min_leaf),
+            "min_split": float(m.params.min_split),
+            "max_depth": m.params.max_depth if m.params.max_depth is not None else NO_DEPTH_LIMIT,
+            "l2": float(m.params.l2), "scale": float(m.params.leaf_scale), "features": list(m.features),
+            "k": m.params.max_features, "seed": int(m.seed),
+        }
+        for mt, m in members.items()
+    }
+
+
+def _spec_tree(mt, t, w, depth, target, arrays):
+    return {
+        "mt": mt, "arrays": arrays, "depth": depth, "weight": w.get("kind", "none"), "seed": int(w.get("seed", 0)),
+        "tree": int(w.get("tree", 0)), "fraction": float(w.get("fraction", 1.0)), "holdout": w.get("holdout"),
+        "target": target,
+    }
+
+
+def grow_level_wise(
+    spark: SparkSession,
+    data: DataFrame,
+    d: int,
+    n_bins: int,
+    members: dict[int, Member],
+    weight: dict[int, dict],
+    target: str = "label",
+    driver_cells: int = 200_000,
+    local_rows: int = 100_000,
+) -> dict[int, pd.DataFrame]:
+    """Grow one tree per member over ``data`` (rid, y, [pred], [mt], [fold], b0..b{d-1}).
+
+    ``weight[mt]`` is ``{"kind": "bootstrap" | "subsample" | "none", "seed": ..,
+    "tree": .., "fraction": .., "holdout": fold or None}``. ``target`` is
+    "label" (fit y) or "residual" (fit y - pred).
+
+    Nodes holding more than ``local_rows`` (weighted) rows grow level by
+    level across the cluster. Histograms of at most ``driver_cells`` cells are
+    searched on the driver; larger ones in Spark (:func:`best_splits_spark`),
+    collecting only the best row per node. A node with at most
+    ``local_rows`` rows is finished in one task: its rows are grouped by
+    (tree, node) and its subtree is grown there (:mod:`ridecast.ml.local_build`),
+    so each group is bounded by ``local_rows`` rows.
+
+    Returns, per member, the node table (node, depth, feature, bin, left,
+    right, n, s, gain, value).
+    """
+    trees = {mt: _Tree() for mt in members}
+    local: dict[int, dict[int, int]] = {mt: {} for mt in members}
+    fsel: dict[tuple[int, int], list[int]] = {
+        (mt, 0): _sample_features(m.features, m.params.max_features, (m.seed, mt, 0, 0)) for mt, m in members.items()
+    }
+    groups = len(members) if "mt" in data.columns else 1
+    if data.count() / max(groups, 1) <= local_rows:
+        for mt, t in trees.items():
+            t.frontier = set()
+            local[mt][0] = 0
+    cdf = poisson_cdf()
+    depth = 0
+    max_nodes = 1 << 20
+    while any(t.frontier for t in trees.values()):
+        spec_trees = []
+        for mt, m in members.items():
+            t = trees[mt]
+            if not t.frontier:
+                continue
+            feat, binv, left, right = t.arrays()
+            front = np.full(len(feat), -1, np.int64)
+            fr = sorted(t.frontier)
+            width = max(len(fsel[(mt, n)]) for n in fr)
+            table = np.full((len(fr), width), -1, np.int64)
+            for i, n in enumerate(fr):
+                front[n] = i
+                table[i, : len(fsel[(mt, n)])] = fsel[(mt, n)]
+            spec_trees.append(_spec_tree(mt, t, weight[mt], depth, target, (feat, binv, left, right, front, table)))
+        spec = {"d": d, "bins": n_bins, "poisson_cdf": cdf, "trees": spec_trees, "max_nodes": max_nodes}
+        hist_df = (
+            data.mapInPandas(_task_histograms(spec), HIST_SCHEMA)
+            .groupBy("mt", "node", "f", "bin")
+            .agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        )
+        cells = sum(int((t["arrays"][4] >= 0).sum()) * t["arrays"][5].shape[1] for t in spec_trees) * n_bins
+        if cells <= driver_cells:
+            hist = hist_df.toPandas()
+            best = _best_splits(hist, members, depth) if not hist.empty else hist
+        else:
+            best = best_splits_spark(spark, hist_df, members, depth)
+        seen = set()
+        for r in best.itertuples(index=False):
+            mt, node = int(r.mt), int(r.node)
+            seen.add((mt, node))
+            m = members[mt]
+            p = m.params
+            t = trees[mt]
+            if p.criterion == "newton":
+                value = p.leaf_scale * r.st / (r.nt + p.l2)
+            else:
+                value = r.st / r.nt if r.nt > 0 else 0.0
+            rec = {"node": node, "depth": depth, "feature": -1, "bin": -1, "left": -1, "right": -1,
+                   "n": float(r.nt), "s": float(r.st), "gain": 0.0, "value": float(value)}
+            if r.good:
+                left = len(t.feature)
+                right = left + 1
+                t.feature += [-1, -1]
+                t.bin += [-1, -1]
+                t.left += [-1, -1]
+                t.right += [-1, -1]
+                t.feature[node], t.bin[node], t.left[node], t.right[node] = int(r.f), int(r.bin), left, right
+                rec.update(feature=int(r.f), bin=int(r.bin), left=left, right=right, gain=float(r.gain))
+                for child, n_child in ((left, float(r.nl)), (right, float(r.nt - r.nl))):
+                    fsel[(mt, child)] = _sample_features(m.features, p.max_features, (m.seed, mt, depth + 1, child))
+                    if n_child <= local_rows:
+                        local[mt][child] = depth + 1
+            t.records.append(rec)
+        for mt, t in trees.items():
+            nxt = set()
+            for n in t.frontier:
+                if (mt, n) not in seen:
+                    t.records.append({"node": n, "depth": depth, "feature": -1, "bin": -1, "left": -1, "right": -1,
+                                      "n": 0.0, "s": 0.0, "gain": 0.0, "value": 0.0})
+                elif t.feature[n] >= 0:
+                    nxt |= {c for c in (t.left[n], t.right[n]) if c not in local[mt]}
+            t.frontier = nxt
+            if len(t.feature) >= max_nodes - 2:
+                raise ValueError("tree exceeds the supported node count")
+        depth += 1
+    if any(local.values()):
+        _finish_locally(spark, data, d, n_bins, members, weight, target, trees, local, cdf)
+    return {mt: pd.DataFrame(t.records) for mt, t in trees.items()}
+
+
+LOCAL_ROW_SCHEMA = "mt int, root int, depth0 int, w double, g double"
+
+
+def _finish_locally(spark, data, d, n_bins, members, weight, target, trees, local, cdf) -> None:
+    """Grow every subtree below the nodes marked local, one task per (tree, node), and merge them in."""
+    spec_trees = []
+    for mt in members:
+        if not local[mt]:
+            continue
+        t = trees[mt]
+        feat, binv, left, right = t.arrays()
+        marks = np.full(len(feat), -1, np.int64)
+        for node, dep in local[mt].items():
+            marks[node] = dep
+        max_depth = max(r["depth"] for r in t.records) + 1 if t.records else 0
+        spec_trees.append(_spec_tree(mt, t, weight[mt], max_depth, target, (feat, binv, left, right, marks)))
+    spec = {"d": d, "poisson_cdf": cdf, "trees": spec_trees}
+    schema = LOCAL_ROW_SCHEMA + ", " + ", ".join(f"b{i} int" for i in range(d))
+    params = _params_for_local(members)
+
+    def build(pdf):
+        return grow_local(pdf, d, n_bins, params)
+
+    nodes = (
+        data.mapInPandas(_task_rows(spec), schema)
+        .groupBy("mt", "root")
+        .applyInPandas(build, LOCAL_SCHEMA)
+        .toPandas()
+    )
+    done = set()
+    for (mt, root), grp in nodes.groupby(["mt", "root"], sort=True):
+        mt, root = int(mt), int(root)
+        t = trees[mt]
+        done.add((mt, root))
+        ids = {0: root}
+        for lid in sorted(int(v) for v in grp["lid"] if v != 0):
+            ids[lid] = len(t.feature)
+            t.feature.append(-1)
+            t.bin.append(-1)
+            t.left.append(-1)
+            t.right.append(-1)
+        for r in grp.itertuples(index=False):
+            g = ids[int(r.lid)]
+            rec = {"node": g, "depth": int(r.depth), "feature": int(r.feature), "bin": int(r.bin),
+                   "left": ids[int(r.left)] if r.left >= 0 else -1, "right": ids[int(r.right)] if r.right >= 0 else -1,
+                   "n": float(r.n), "s": float(r.s), "gain": float(r.gain), "value": float(r.value)}
+            t.feature[g], t.bin[g], t.left[g], t.right[g] = rec["feature"], rec["bin"], rec["left"], rec["right"]
+            t.records.append(rec)
+    for mt in members:
+        for node, dep in local[mt].items():
+            if (mt, node) not in done:
+                trees[mt].records.append({"node": node, "depth": dep, "feature": -1, "bin": -1, "left": -1,
+                                          "right": -1, "n": 0.0, "s": 0.0, "gain": 0.0, "value": 0.0})
+
+
+def tree_update_function(tables: dict[int, pd.DataFrame], d: int):
+    """A per-task function adding each row's leaf value (one tree per ``mt``) to ``pred``."""
+    packed = {}
+    for mt, t in tables.items():
+        t = t.sort_values("node")
+        n = int(t["node"].max()) + 1
+        arr = {k: np.full(n, -1 if k != "value" else 0.0, np.int64 if k != "value" else float)
+               for k in ("feature", "bin", "left", "right", "value")}
+        for k in arr:
+            arr[k][t["node"].to_numpy(int)] = t[k].to_numpy()
+        arr["depth"] = int(t["depth"].max())
+        packed[mt] = arr
+
+    def run(batches):
+        import numpy as np
+
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf
+                continue
+            x = pdf[[f"b{i}" for i in range(d)]].to_numpy(np.int64)
+            mts = pdf["mt"].to_numpy(np.int64)
+            rows = np.arange(len(pdf))
+            add = np.zeros(len(pdf))
+            for mt, a in packed.items():
+                sel = mts == mt
+                if not sel.any():
+                    continue
+                idx = np.zeros(int(sel.sum()), np.int64)
+                xs = x[sel]
+                rs = np.arange(len(idx))
+                for _ in range(a["depth"] + 1):
+                    f = a["feature"][idx]
+                    internal = f >= 0
+                    if not internal.any():
+                        break
+                    go = xs[rs, np.where(internal, f, 0)] <= a["bin"][idx]
+                    idx = np.where(internal, np.where(go, a["left"][idx], a["right"][idx]), idx)
+                add[rows[sel]] = a["value"][idx]
+            pdf = pdf.copy()
+            pdf["pred"] = pdf["pred"].to_numpy(float) + add
+            yield pdf
+
+    return run
+
+
+__all__ = ["bin_columns", "grow_level_wise", "poisson_cdf", "tree_update_function", "NO_DEPTH_LIMIT"]

@@ -1,0 +1,95 @@
+"""Finishing small subtrees inside one task.
+
+Once a node holds few enough rows, its rows are grouped into one task and
+the rest of its subtree is grown there with the same binned histograms,
+criteria, constraints and tie-breaking as the distributed levels.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+LOCAL_SCHEMA = (
+    "mt int, root int, lid int, parent_depth int, depth int, feature int, bin int, left int, right int, "
+    "n double, s double, gain double, value double"
+)
+
+
+def sample_features(allowed, k, key):
+    if k is None or k >= len(allowed):
+        return list(allowed)
+    rng = np.random.default_rng(abs(hash(key)) % (1 << 63))
+    return sorted(int(v) for v in rng.choice(allowed, size=k, replace=False))
+
+
+def best_split_local(b: np.ndarray, w: np.ndarray, wg: np.ndarray, feats, n_bins: int, p: dict, depth: int):
+    """(gain, feature, bin) of the best valid split of one node's rows, or None."""
+    nt, st = w.sum(), wg.sum()
+    if depth >= p["max_depth"] or nt < p["min_split"]:
+        return None, nt, st
+    best = None
+    l2 = p["l2"]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for f in feats:
+            col = b[:, f]
+            nh = np.bincount(col, weights=w, minlength=n_bins)
+            sh = np.bincount(col, weights=wg, minlength=n_bins)
+            nl, sl = np.cumsum(nh), np.cumsum(sh)
+            nr, sr = nt - nl, st - sl
+            if p["crit"] == 1:
+                def f_(sv, nv):
+                    return np.where((sv > 0) & (nv > 0), sv * np.log(np.where(sv > 0, sv, 1) / np.where(nv > 0, nv, 1)), 0.0)
+                gain = f_(sl, nl) + f_(sr, nr) - f_(np.array(st), np.array(nt))
+                ok = (sl > 0) & (sr > 0)
+            else:
+                lam = l2 if p["crit"] == 2 else 0.0
+                def q_(sv, nv):
+                    return np.where(nv > 0, sv * sv / np.where(nv > 0, nv, 1), 0.0)
+                gain = q_(sl, nl + lam) + q_(sr, nr + lam) - q_(np.array(st), np.array(nt + lam))
+                ok = np.ones(n_bins, bool)
+            lam = l2 if p["crit"] == 2 else 0.0
+            scale = abs(st * st / (nt + lam)) + 1.0 if nt + lam > 0 else 1.0
+            ok &= (nl >= p["min_leaf"]) & (nr >= p["min_leaf"]) & (nh > 0) & (gain > scale * 1e-11)
+            if not ok.any():
+                continue
+            g = np.where(ok, gain, -np.inf)
+            j = int(np.argmax(g))
+            if best is None or g[j] > best[0]:
+                best = (float(g[j]), int(f), j)
+    return best, nt, st
+
+
+def grow_local(pdf: pd.DataFrame, d: int, n_bins: int, params: dict) -> pd.DataFrame:
+    """Grow the subtree of one (mt, root) group; returns its nodes with local ids (0 = the root)."""
+    mt = int(pdf["mt"].iloc[0])
+    root = int(pdf["root"].iloc[0])
+    depth0 = int(pdf["depth0"].iloc[0])
+    p = params[mt]
+    b = pdf[[f"b{i}" for i in range(d)]].to_numpy(np.int64)
+    w = pdf["w"].to_numpy(float)
+    wg = w * pdf["g"].to_numpy(float)
+    out = []
+    stack = [(0, np.arange(len(pdf)), depth0)]
+    next_id = 1
+    while stack:
+        lid, idx, depth = stack.pop()
+        feats = sample_features(p["features"], p["k"], (p["seed"], mt, -1 - root, lid))
+        best, nt, st = best_split_local(b[idx], w[idx], wg[idx], feats, n_bins, p, depth)
+        if p["crit"] == 2:
+            value = p["scale"] * st / (nt + p["l2"]) if nt + p["l2"] > 0 else 0.0
+        else:
+            value = st / nt if nt > 0 else 0.0
+        rec = [mt, root, lid, depth0, depth, -1, -1, -1, -1, float(nt), float(st), 0.0, float(value)]
+        if best is not None:
+            gain, f, bn = best
+            left, right = next_id, next_id + 1
+            next_id += 2
+            rec[5:9] = [f, bn, left, right]
+            rec[11] = gain
+            go = b[idx, f] <= bn
+            stack.append((right, idx[~go], depth + 1))
+            stack.append((left, idx[go], depth + 1))
+        out.append(rec)
+    cols = ["mt", "root", "lid", "parent_depth", "depth", "feature", "bin", "left", "right", "n", "s", "gain", "value"]
+    return pd.DataFrame(out, columns=cols)

@@ -20,7 +20,8 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", app: str = "ridecast", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume."""
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
+    quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for key, value in {**RECOMMENDED_CONF, **quiet, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
@@ -44,8 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def dataset_key(data_dir: str) -> str:
-    """Stable short key for an input folder, used to keep derived artefacts apart."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """Short key for an input folder and its current files, used to keep derived artefacts apart.
+
+    Local folders contribute each file's name, size and modification time, so
+    replaced inputs get fresh artefacts; other file systems contribute the path.
+    """
+    h = hashlib.sha1(os.path.abspath(data_dir).encode())
+    if os.path.isdir(data_dir):
+        for name in sorted(os.listdir(data_dir)):
+            st = os.stat(os.path.join(data_dir, name))
+            h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
+    return h.hexdigest()[:12]
 
 
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
