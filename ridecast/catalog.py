@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from ridecast.plans import reports, requests, tables
+from ridecast.plans import jobs, modelling, reports, requests, tables
+from ridecast.streaming import jobs as streaming
 
 JOBS = {
     "ingest_ridership": tables.ingest_ridership,
@@ -52,4 +53,27 @@ JOBS = {
     "search_stops": requests.search_stops,
     "expand_requests": requests.expand_requests,
     "request_match_report": requests.request_match_report,
+    "refresh_modelling_tables": jobs.refresh_modelling_tables,
+    "upsert_daily_ridership": jobs.upsert_daily_ridership,
+    "stream_daily_ridership": streaming.stream_daily_ridership,
+    "stream_station_day_weather": streaming.stream_station_day_weather,
+    "stream_forecast_requests": streaming.stream_forecast_requests,
+    "assign_folds": modelling.assign_folds,
+    "standardize_features": modelling.standardize_features,
+    "pca_components": modelling.pca_components,
+    "elastic_net_coefficients": modelling.elastic_net_coefficients,
+    "fit_elastic_net": modelling.fit_elastic_net,
+    "fit_poisson_tree": modelling.fit_poisson_tree,
+    "fit_poisson_forest": modelling.fit_poisson_forest,
+    "fit_gradient_boosting": modelling.fit_gradient_boosting,
+    "fit_regularized_boosting": modelling.fit_regularized_boosting,
+    "fit_final_model": modelling.fit_final_model,
+    "feature_importance": modelling.feature_importance,
+    "residual_table": modelling.residual_table,
+    "tree_node_table": modelling.tree_node_table,
+    "daily_fit": modelling.daily_fit,
+    "score_feature_table": modelling.score_feature_table,
+    "extra_error_metrics": modelling.extra_error_metrics,
+    "forecast_boardings": modelling.forecast_boardings,
+    "forecast_boardings_without_weather": modelling.forecast_boardings_without_weather,
 }
