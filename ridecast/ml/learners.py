@@ -56,35 +56,48 @@ class ForestSpec:
     max_features: str | int | None = None
 
 
-def fit_forests(spark: SparkSession, rows: DataFrame, binning: Binning, feature_sets: dict[str, list[str]],
-                spec: ForestSpec, seed: int = 42, holdout: int | None = None) -> dict[str, TreeEnsemble]:
-    """One forest (or single tree) per feature set, all trees grown in the same level passes.
-
-    Bootstrap samples are Poisson(1) row multiplicities drawn from a hash of
-    (seed, tree, row), so no sample is ever materialised.
+def fit_forest_batch(spark: SparkSession, rows: DataFrame, binning: Binning, jobs: list[dict],
+                     seed: int = 42) -> dict:
+    """Grow many forests in the same level passes.
+
+    ``jobs`` holds dicts with ``key``, ``features`` (names), ``spec``
+    (:class:`ForestSpec`) and optional ``holdout`` (a fold whose rows get
+    weight 0). Bootstrap samples are Poisson(1) row multiplicities drawn from
+    a hash of (seed, tree, row), so no sample is ever materialised. Returns
+    ``{key: TreeEnsemble}``.
     """
-    names = list(feature_sets)
-    members, weights = {}, {}
-    for g, name in enumerate(names):
-        allowed = _feature_index(binning, feature_sets[name])
+    members, weights, index = {}, {}, []
+    mt = 0
+    for job in jobs:
+        spec = job["spec"]
+        allowed = _feature_index(binning, job["features"])
         k = max_features_count(spec.max_features, len(allowed))
         p = TreeParams(**{**spec.params.__dict__, "max_features": k})
+        ids = []
         for t in range(spec.trees):
-            mt = g * spec.trees + t
             members[mt] = Member(p, allowed, seed + t)
             weights[mt] = {"kind": "bootstrap" if spec.bootstrap else "none", "seed": seed, "tree": t,
-                           "holdout": holdout}
+                           "holdout": job.get("holdout")}
+            ids.append(mt)
+            mt += 1
+        index.append((job, ids))
     tables = grow_level_wise(spark, rows, len(binning.features), n_bins(binning), members, weights, "label")
     out = {}
-    for g, name in enumerate(names):
-        trees = [tables[g * spec.trees + t] for t in range(spec.trees)]
-        out[name] = TreeEnsemble.from_nodes(
-            binning.features, binning.thresholds, trees, kind="mean",
-            meta={"family": "forest", "trees": spec.trees, "feature_set": name},
+    for job, ids in index:
+        out[job["key"]] = TreeEnsemble.from_nodes(
+            binning.features, binning.thresholds, [tables[i] for i in ids], kind="mean",
+            meta={"family": "forest", "trees": len(ids), "key": str(job["key"])},
         )
     return out
 
 
+def fit_forests(spark: SparkSession, rows: DataFrame, binning: Binning, feature_sets: dict[str, list[str]],
+                spec: ForestSpec, seed: int = 42) -> dict[str, TreeEnsemble]:
+    """One forest (or single tree) per feature set, all trees grown together."""
+    jobs = [{"key": name, "features": cols, "spec": spec} for name, cols in feature_sets.items()]
+    return fit_forest_batch(spark, rows, binning, jobs, seed)
+
+
 @dataclass
 class BoostSpec:
     rounds: int = 100
@@ -97,36 +110,60 @@ class BoostSpec:
     max_features: str | int | None = None
 
 
-def fit_boosting(spark: SparkSession, rows: DataFrame, binning: Binning, feature_sets: dict[str, list[str]],
-                 spec: BoostSpec, seed: int = 42, checkpoint_every: int = 10) -> dict[str, TreeEnsemble]:
-    """Second-order boosting for squared loss, starting from the mean label.
-
-    Each round fits one tree per feature set to the current residuals with
-    gain G_L^2/(n_L+l2) + G_R^2/(n_R+l2) - G^2/(n+l2) and leaf value
-    rate * G/(n+l2); with l2 = 0 this is plain gradient boosting with
-    squared-error trees. ``subsample`` draws each round's rows without
-    replacement (a hash of seed, round and row decides). Each row's running
-    prediction is stored after every round and checkpointed every
+def fit_boosting_batch(spark: SparkSession, rows: DataFrame, binning: Binning, jobs: list[dict],
+                       seed: int = 42, checkpoint_every: int = 10) -> dict:
+    """Second-order boosting for squared loss, many models advancing round by round together.
+
+    ``jobs`` holds dicts with ``key``, ``features``, ``spec`` (:class:`BoostSpec`)
+    and optional ``holdout`` (a fold left out of that model's rows). Each model
+    starts from the mean label of its rows; each round fits one tree per model
+    to the current residuals with gain G_L^2/(n_L+l2) + G_R^2/(n_R+l2) -
+    G^2/(n+l2) and leaf value rate * G/(n+l2) (with l2 = 0, plain gradient
+    boosting with squared-error trees). ``subsample`` draws each round's rows
+    without replacement from a hash of (seed, round, row). The running
+    predictions are stored after every round and checkpointed every
     ``checkpoint_every`` rounds.
     """
-    names = list(feature_sets)
     d = len(binning.features)
-    base = float(rows.agg(F.avg("y")).first()[0])
-    members = {}
-    for g, name in enumerate(names):
-        allowed = _feature_index(binning, feature_sets[name])
+    has_fold = "fold" in rows.columns
+    if has_fold:
+        per_fold = {r["fold"]: (r["n"], r["s"]) for r in rows.groupBy("fold").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("y").alias("s")).collect()}
+    total_n = rows.count() if not has_fold else sum(v[0] for v in per_fold.values())
+    total_s = rows.agg(F.sum("y")).first()[0] if not has_fold else sum(v[1] for v in per_fold.values())
+    members, specs, bases, parts = {}, {}, {}, []
+    for mt, job in enumerate(jobs):
+        spec = job["spec"]
+        allowed = _feature_index(binning, job["features"])
         k = max_features_count(spec.max_features, len(allowed))
-        members[g] = Member(
+        members[mt] = Member(
             TreeParams("newton", spec.max_depth, spec.min_split, spec.min_leaf, k, spec.l2, spec.rate), allowed, seed
         )
-    mts = F.array(*[F.lit(mt) for mt in members])
-    cur = rows.select(F.explode(mts).alias("mt"), "*", F.lit(base).alias("pred")).persist()
-    trees: dict[int, list[pd.DataFrame]] = {mt: [] for mt in members}
+        specs[mt] = spec
+        hold = job.get("holdout")
+        n, s = total_n, total_s
+        if hold is not None:
+            n, s = n - per_fold.get(hold, (0, 0.0))[0], s - per_fold.get(hold, (0, 0.0))[1]
+        bases[mt] = float(s / n) if n else 0.0
+        part = rows if hold is None else rows.filter(F.col("fold") != hold)
+        parts.append(part.select(F.lit(mt).alias("mt"), "*", F.lit(bases[mt]).alias("pred")))
+    cur = parts[0]
+    for p in parts[1:]:
+        cur = cur.unionByName(p)
+    cur = cur.persist()
     schema = cur.schema
-    for rnd in range(spec.rounds):
-        kind = "subsample" if spec.subsample < 1.0 else "none"
-        rmembers = {mt: Member(m.params, m.features, seed + 7919 * rnd) for mt, m in members.items()}
-        weights = {mt: {"kind": kind, "seed": seed, "tree": rnd, "fraction": spec.subsample} for mt in members}
+    trees: dict[int, list[pd.DataFrame]] = {mt: [] for mt in members}
+    rounds = max(sp.rounds for sp in specs.values())
+    for rnd in range(rounds):
+        live = [mt for mt in members if specs[mt].rounds > rnd]
+        if len(live) < len(members) and rnd > 0 and any(specs[mt].rounds == rnd for mt in members):
+            cur = cur.filter(F.col("mt").isin(live))
+        rmembers = {mt: Member(members[mt].params, members[mt].features, seed + 7919 * rnd) for mt in live}
+        weights = {
+            mt: {"kind": "subsample" if specs[mt].subsample < 1.0 else "none", "seed": seed, "tree": rnd,
+                 "fraction": specs[mt].subsample}
+            for mt in live
+        }
         tables = grow_level_wise(spark, cur, d, n_bins(binning), rmembers, weights, "residual")
         for mt, t in tables.items():
             trees[mt].append(t)
@@ -140,9 +177,16 @@ def fit_boosting(spark: SparkSession, rows: DataFrame, binning: Binning, feature
         cur = nxt
     cur.unpersist()
     out = {}
-    for g, name in enumerate(names):
-        out[name] = TreeEnsemble.from_nodes(
-            binning.features, binning.thresholds, trees[g], kind="sum", base=base,
-            meta={"family": "boosting", "rounds": spec.rounds, "feature_set": name},
+    for mt, job in enumerate(jobs):
+        out[job["key"]] = TreeEnsemble.from_nodes(
+            binning.features, binning.thresholds, trees[mt], kind="sum", base=bases[mt],
+            meta={"family": "boosting", "rounds": specs[mt].rounds, "key": str(job["key"])},
         )
     return out
+
+
+def fit_boosting(spark: SparkSession, rows: DataFrame, binning: Binning, feature_sets: dict[str, list[str]],
+                 spec: BoostSpec, seed: int = 42) -> dict[str, TreeEnsemble]:
+    """One boosting model per feature set (see :func:`fit_boosting_batch`)."""
+    jobs = [{"key": name, "features": cols, "spec": spec} for name, cols in feature_sets.items()]
+    return fit_boosting_batch(spark, rows, binning, jobs, seed)
