@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ridecast.plans import jobs, modelling, reports, requests, tables
+from ridecast.plans import jobs, modelling, reports, requests, tables, tuning
 from ridecast.streaming import jobs as streaming
 
 JOBS = {
@@ -76,4 +76,13 @@ JOBS = {
     "extra_error_metrics": modelling.extra_error_metrics,
     "forecast_boardings": modelling.forecast_boardings,
     "forecast_boardings_without_weather": modelling.forecast_boardings_without_weather,
+    "tune_elastic_net": tuning.tune_elastic_net,
+    "tune_regression_tree": tuning.tune_regression_tree,
+    "tune_random_forest": tuning.tune_random_forest,
+    "tune_gradient_boosting": tuning.tune_gradient_boosting,
+    "tune_regularized_boosting": tuning.tune_regularized_boosting,
+    "cv_candidate_scores": tuning.cv_candidate_scores,
+    "model_leaderboard": tuning.model_leaderboard,
+    "weather_ablation": tuning.weather_ablation,
+    "model_reload_check": tuning.model_reload_check,
 }
