@@ -74,30 +74,37 @@ def stop_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total boardings and alightings per weekday, Monday first."""
     return profile.weekday_totals(T.build_daily(spark, data_dir))
 
 
 def year_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total boardings and alightings per year and day of year, for year-over-year plots."""
     return profile.year_day_totals(T.build_daily(spark, data_dir))
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network boardings per day of year against the same day of the previous year."""
     return profile.year_over_year(profile.year_day_totals(T.build_daily(spark, data_dir)))
 
 
 def earliest_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five days of the network's daily boardings series."""
     return profile.earliest_days(T.build_daily(spark, data_dir), 5)
 
 
 def line_service_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily boardings per line and service type."""
     return profile.line_service_daily(T.build_daily(spark, data_dir))
 
 
 def top_stops_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest stops of each line by total boardings."""
     return profile.top_stops_per_line(T.build_daily(spark, data_dir), 10)
 
 
 def monthly_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly boardings per line and direction."""
     return profile.monthly_line_totals(T.build_daily(spark, data_dir))
 
 
@@ -105,22 +112,27 @@ def monthly_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coordinate_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stop and axis, whether the first available coordinate agrees with the published stop list."""
     return stops.source_agreement(T.build_coordinate_candidates(spark, data_dir))
 
 
 def one_coordinate_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly one coordinate row per stop, chosen deterministically among conflicting rows."""
     return stops.one_per_stop(T.build_stop_coordinates(spark, data_dir))
 
 
 def stops_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops seen in ridership that no coordinate source locates, with their boardings."""
     return stops.missing_coordinates(T.build_stop_coordinates(spark, data_dir), T.build_daily(spark, data_dir))
 
 
 def stop_coordinate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops whose coordinate rows disagree."""
     return stops.coordinate_conflicts(T.build_stop_coordinates(spark, data_dir))
 
 
 def region_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extent of the located stops and the station box around it, rounded outward."""
     return geo.extent(T.build_stop_coordinates(spark, data_dir))
 
 
@@ -133,26 +145,32 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stations_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather stations inside the region box."""
     return T.build_stations_in_box(spark, data_dir)
 
 
 def station_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per in-box station and day, one value per weather element."""
     return T.build_station_days(spark, data_dir)
 
 
 def station_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported days and missing TMAX, TMIN and PRCP counts per station."""
     return weather.null_profile(T.build_station_days(spark, data_dir))
 
 
 def reliable_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose TMAX and PRCP are each missing on fewer than 5% of reported days."""
     return T.build_reliable_stations(spark, data_dir)
 
 
 def densified_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every calendar day for each reliable station, null where nothing was reported."""
     return T.build_densified(spark, data_dir)
 
 
 def imputation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reliable station, how many weather values each fill rule supplied."""
     return weather.imputation_summary(T.build_densified(spark, data_dir))
 
 
@@ -163,6 +181,7 @@ def approx_global_weather_median(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def station_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported days per in-box station, year and element."""
     return weather.coverage_by_year(T.build_station_days(spark, data_dir))
 
 
@@ -170,18 +189,22 @@ def station_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, nulls, mean, deviation, extremes and exact quartiles of every feature column."""
     return profile.describe(T.build_feature_table(spark, data_dir))
 
 
 def approx_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature summary with approximate quartiles, for tables too large to sort."""
     return profile.describe(T.build_feature_table(spark, data_dir), approx_accuracy=10000)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation between every pair of feature columns."""
     return profile.correlations(T.build_feature_table(spark, data_dir))
 
 
 def ridership_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily boardings per line on wet and dry days at each stop's nearest station."""
     return profile.ridership_by_rain(T.build_feature_table(spark, data_dir))
 
 
