@@ -14,7 +14,7 @@ from ridecast import config
 from ridecast.operators import conform, features, geo, ridership, stops, weather
 from ridecast.plans.store import save
 from ridecast.schemas import RIDERSHIP
-from ridecast.session import work_path
+from ridecast.session import checkpoint_root, work_path
 from ridecast.sources.calendar import service_calendar as _service_calendar
 from ridecast.sources.tables import read_table
 
@@ -79,11 +79,20 @@ def build_nearest_station(spark: SparkSession, data_dir: str, coords: DataFrame
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, daily=None, coords=None, climate=None) -> DataFrame:
+    """The modelling table; small shared inputs are checkpointed once and reused.
+
+    The reliable stations (one row per station) and the stop coordinates (a
+    few rows per stop) feed the climate build and every round of the
+    nearest-station search; checkpointing them keeps the weather observations
+    and raw boarding records from being rescanned for each use.
+    """
+    checkpoint_root(spark)
     daily = daily if daily is not None else build_daily(spark, data_dir)
-    coords = coords if coords is not None else build_stop_coordinates(spark, data_dir)
+    coords = coords if coords is not None else build_stop_coordinates(spark, data_dir).checkpoint(eager=True)
     if climate is None:
-        climate = build_daily_climate(spark, data_dir)
-        sites = build_reliable_stations(spark, data_dir)
+        days = build_station_days(spark, data_dir)
+        sites = build_reliable_stations(spark, data_dir, days).checkpoint(eager=True)
+        climate = weather.daily_climate(weather.densify(days, sites), sites)
     else:
         sites = climate.select("station_id", "latitude", "longitude").distinct()
     points = stops.located_points(coords)
