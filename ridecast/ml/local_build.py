@@ -16,80 +16,131 @@ LOCAL_SCHEMA = (
 )
 
 
-def sample_features(allowed, k, key):
+_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def _mix64(x: np.ndarray) -> np.ndarray:
+    """The splitmix64 finaliser: a well-spread 64-bit hash of each value."""
+    with np.errstate(over="ignore"):
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return x ^ (x >> np.uint64(31))
+
+
+def sample_feature_table(allowed: list[int], k: int | None, seed: int, mt: int, root: int,
+                         lids: np.ndarray) -> np.ndarray:
+    """(nodes, k) sorted feature indices tried at each node: the k allowed features of smallest hash.
+
+    The hash of (seed, tree, subtree root, node, feature) makes each node's
+    draw independent of the order in which nodes are processed.
+    """
+    allowed = np.asarray(allowed, np.int64)
     if k is None or k >= len(allowed):
-        return list(allowed)
-    rng = np.random.default_rng(abs(hash(key)) % (1 << 63))
-    return sorted(int(v) for v in rng.choice(allowed, size=k, replace=False))
-
-
-def best_split_local(b: np.ndarray, w: np.ndarray, wg: np.ndarray, feats, n_bins: int, p: dict, depth: int):
-    """(gain, feature, bin) of the best valid split of one node's rows, or None."""
-    nt, st = w.sum(), wg.sum()
-    if depth >= p["max_depth"] or nt < p["min_split"]:
-        return None, nt, st
-    best = None
-    l2 = p["l2"]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        for f in feats:
-            col = b[:, f]
-            nh = np.bincount(col, weights=w, minlength=n_bins)
-            sh = np.bincount(col, weights=wg, minlength=n_bins)
-            nl, sl = np.cumsum(nh), np.cumsum(sh)
-            nr, sr = nt - nl, st - sl
-            if p["crit"] == 1:
-                def f_(sv, nv):
-                    return np.where((sv > 0) & (nv > 0), sv * np.log(np.where(sv > 0, sv, 1) / np.where(nv > 0, nv, 1)), 0.0)
-                gain = f_(sl, nl) + f_(sr, nr) - f_(np.array(st), np.array(nt))
-                ok = (sl > 0) & (sr > 0)
-            else:
-                lam = l2 if p["crit"] == 2 else 0.0
-                def q_(sv, nv):
-                    return np.where(nv > 0, sv * sv / np.where(nv > 0, nv, 1), 0.0)
-                gain = q_(sl, nl + lam) + q_(sr, nr + lam) - q_(np.array(st), np.array(nt + lam))
-                ok = np.ones(n_bins, bool)
-            lam = l2 if p["crit"] == 2 else 0.0
-            scale = abs(st * st / (nt + lam)) + 1.0 if nt + lam > 0 else 1.0
-            ok &= (nl >= p["min_leaf"]) & (nr >= p["min_leaf"]) & (nh > 0) & (gain > scale * 1e-11)
-            if not ok.any():
-                continue
-            g = np.where(ok, gain, -np.inf)
-            j = int(np.argmax(g))
-            if best is None or g[j] > best[0]:
-                best = (float(g[j]), int(f), j)
-    return best, nt, st
+        return np.broadcast_to(allowed, (len(lids), len(allowed)))
+    with np.errstate(over="ignore"):
+        base = _mix64(np.uint64(seed & 0xFFFFFFFF) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(mt & 0xFFFFFFFF))
+        base = _mix64(base ^ np.uint64(root & 0xFFFFFFFF))
+        node = _mix64(base ^ lids.astype(np.uint64))
+        keys = _mix64(node[:, None] ^ (allowed.astype(np.uint64)[None, :] * np.uint64(0xD6E8FEB86659FD93) & _MASK64))
+    pick = np.argsort(keys, axis=1, kind="stable")[:, :k]
+    return np.sort(allowed[pick], axis=1)
+
+
+def _gains(sl, nl, sr, nr, st, nt, crit: int, l2: float):
+    """Split gains for prefix sums; the valid-split mask for the Poisson case."""
+    if crit == 1:
+        def f_(sv, nv):
+            return np.where((sv > 0) & (nv > 0), sv * np.log(np.where(sv > 0, sv, 1) / np.where(nv > 0, nv, 1)), 0.0)
+        return f_(sl, nl) + f_(sr, nr) - f_(st, nt), (sl > 0) & (sr > 0)
+    lam = l2 if crit == 2 else 0.0
+
+    def q_(sv, nv):
+        return np.where(nv > 0, sv * sv / np.where(nv > 0, nv, 1), 0.0)
+    return q_(sl, nl + lam) + q_(sr, nr + lam) - q_(st, nt + lam), None
 
 
 def grow_local(pdf: pd.DataFrame, d: int, n_bins: int, params: dict) -> pd.DataFrame:
-    """Grow the subtree of one (mt, root) group; returns its nodes with local ids (0 = the root)."""
+    """Grow the subtree of one (mt, root) group; returns its nodes with local ids (0 = the root).
+
+    The subtree grows level by level: one ``bincount`` builds the histograms
+    of every node of a level over its sampled features, so the Python work
+    per level is constant and the array work is proportional to the rows.
+    Within a node, ties go to the earlier feature, then the lower bin.
+    """
     mt = int(pdf["mt"].iloc[0])
     root = int(pdf["root"].iloc[0])
     depth0 = int(pdf["depth0"].iloc[0])
     p = params[mt]
-    b = pdf[[f"b{i}" for i in range(d)]].to_numpy(np.int64)
-    w = pdf["w"].to_numpy(float)
-    wg = w * pdf["g"].to_numpy(float)
-    out = []
-    stack = [(0, np.arange(len(pdf)), depth0)]
+    crit, l2 = p["crit"], p["l2"]
+    lam = l2 if crit == 2 else 0.0
+    bt = np.ascontiguousarray(pdf[[f"b{i}" for i in range(d)]].to_numpy(np.int64).T)
+    w_all = pdf["w"].to_numpy(float)
+    wg_all = w_all * pdf["g"].to_numpy(float)
+    rows = np.arange(len(pdf))
+    slot = np.zeros(len(pdf), np.int64)
+    lids = np.zeros(1, np.int64)
+    depth = depth0
     next_id = 1
-    while stack:
-        lid, idx, depth = stack.pop()
-        feats = sample_features(p["features"], p["k"], (p["seed"], mt, -1 - root, lid))
-        best, nt, st = best_split_local(b[idx], w[idx], wg[idx], feats, n_bins, p, depth)
-        if p["crit"] == 2:
-            value = p["scale"] * st / (nt + p["l2"]) if nt + p["l2"] > 0 else 0.0
+    out = []
+    while len(lids):
+        m = len(lids)
+        w, wg = w_all[rows], wg_all[rows]
+        nt = np.bincount(slot, weights=w, minlength=m)
+        st = np.bincount(slot, weights=wg, minlength=m)
+        if crit == 2:
+            value = np.where(nt + l2 > 0, p["scale"] * st / np.where(nt + l2 > 0, nt + l2, 1), 0.0)
         else:
-            value = st / nt if nt > 0 else 0.0
-        rec = [mt, root, lid, depth0, depth, -1, -1, -1, -1, float(nt), float(st), 0.0, float(value)]
-        if best is not None:
-            gain, f, bn = best
-            left, right = next_id, next_id + 1
-            next_id += 2
-            rec[5:9] = [f, bn, left, right]
-            rec[11] = gain
-            go = b[idx, f] <= bn
-            stack.append((right, idx[~go], depth + 1))
-            stack.append((left, idx[go], depth + 1))
-        out.append(rec)
+            value = np.where(nt > 0, st / np.where(nt > 0, nt, 1), 0.0)
+        split = np.zeros(m, bool)
+        feat = np.full(m, -1, np.int64)
+        bins = np.full(m, -1, np.int64)
+        gain_out = np.zeros(m)
+        can = (nt >= p["min_split"]) if depth < p["max_depth"] else np.zeros(m, bool)
+        if can.any():
+            ftab = sample_feature_table(p["features"], p["k"], p["seed"], mt, root, lids)
+            k = ftab.shape[1]
+            live = can[slot]
+            r, sl_, wr, wgr = rows[live], slot[live], w[live], wg[live]
+            cols = bt[ftab[sl_], r[:, None]]
+            key = ((sl_[:, None] * k + np.arange(k)[None, :]) * n_bins + cols).ravel()
+            size = m * k * n_bins
+            nh = np.bincount(key, weights=np.repeat(wr, k), minlength=size).reshape(m, k, n_bins)
+            sh = np.bincount(key, weights=np.repeat(wgr, k), minlength=size).reshape(m, k, n_bins)
+            nl, sl = np.cumsum(nh, axis=2), np.cumsum(sh, axis=2)
+            ntb, stb = nt[:, None, None], st[:, None, None]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain, ok = _gains(sl, nl, stb - sl, ntb - nl, stb, ntb, crit, l2)
+                if ok is None:
+                    ok = np.ones(gain.shape, bool)
+                scale = np.where(nt + lam > 0, np.abs(st * st / np.where(nt + lam > 0, nt + lam, 1)) + 1.0, 1.0)
+                ok &= (nl >= p["min_leaf"]) & ((ntb - nl) >= p["min_leaf"]) & (nh > 0)
+                ok &= gain > scale[:, None, None] * 1e-11
+            ok &= can[:, None, None]
+            flat = np.where(ok, gain, -np.inf).reshape(m, k * n_bins)
+            j = np.argmax(flat, axis=1)
+            split = ok.reshape(m, -1).any(axis=1)
+            fi, bn = np.divmod(j, n_bins)
+            feat = np.where(split, ftab[np.arange(m), np.minimum(fi, k - 1)], -1)
+            bins = np.where(split, bn, -1)
+            gain_out = np.where(split, flat[np.arange(m), j], 0.0)
+        n_split = int(split.sum())
+        left = np.full(m, -1, np.int64)
+        left[split] = next_id + 2 * np.arange(n_split)
+        right = np.where(split, left + 1, -1)
+        next_id += 2 * n_split
+        for i in range(m):
+            out.append([mt, root, int(lids[i]), depth0, depth, int(feat[i]), int(bins[i]), int(left[i]),
+                        int(right[i]), float(nt[i]), float(st[i]), float(gain_out[i]), float(value[i])])
+        if not n_split:
+            break
+        child_base = np.full(m, -1, np.int64)
+        child_base[split] = 2 * np.arange(n_split)
+        keep = split[slot]
+        rows, slot = rows[keep], slot[keep]
+        go_right = bt[feat[slot], rows] > bins[slot]
+        slot = child_base[slot] + go_right
+        lids = np.empty(2 * n_split, np.int64)
+        lids[0::2], lids[1::2] = left[split], right[split]
+        depth += 1
     cols = ["mt", "root", "lid", "parent_depth", "depth", "feature", "bin", "left", "right", "n", "s", "gain", "value"]
     return pd.DataFrame(out, columns=cols)
