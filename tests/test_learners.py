@@ -15,6 +15,7 @@ import pytest
 from ridecast.ml.binning import Binning
 from ridecast.ml.learners import BoostSpec, ForestSpec, binned_rows, fit_boosting, fit_forests
 from ridecast.ml.linear import fit_elastic_net, moments
+from ridecast.ml.local_build import sample_feature_table
 from ridecast.ml.trees import TreeParams
 from ridecast.ml.tuning import rank_candidates
 
@@ -102,6 +103,76 @@ def test_one_boosting_round_matches_exhaustive_search(spark, table):
     np.testing.assert_allclose(got["prediction"].to_numpy(float), want, rtol=1e-9, atol=1e-9)
 
 
+def _exact_poisson_tree(x: np.ndarray, y: np.ndarray, depth: int, max_depth: int, min_split: int, min_leaf: int):
+    """Exhaustive search with the Poisson-deviance gain; leaves predict the mean count."""
+    n, total = len(y), y.sum()
+    leaf = total / n
+
+    def xlogx(s, m):
+        return s * np.log(s / m) if s > 0 else 0.0
+
+    if depth >= max_depth or n < min_split:
+        return lambda z: np.full(len(z), leaf)
+    best = None
+    for j in range(x.shape[1]):
+        for t in np.unique(x[:, j])[:-1]:
+            left = x[:, j] <= t
+            nl = int(left.sum())
+            sl = y[left].sum()
+            if nl < min_leaf or n - nl < min_leaf or sl <= 0 or total - sl <= 0:
+                continue
+            gain = xlogx(sl, nl) + xlogx(total - sl, n - nl) - xlogx(total, n)
+            if best is None or gain > best[0] + 1e-12:
+                best = (gain, j, t, left)
+    if best is None or best[0] <= 1e-9:
+        return lambda z: np.full(len(z), leaf)
+    _, j, t, left = best
+    lo = _exact_poisson_tree(x[left], y[left], depth + 1, max_depth, min_split, min_leaf)
+    hi = _exact_poisson_tree(x[~left], y[~left], depth + 1, max_depth, min_split, min_leaf)
+
+    def predict(z):
+        go = z[:, j] <= t
+        out = np.empty(len(z))
+        if go.any():
+            out[go] = lo(z[go])
+        if (~go).any():
+            out[~go] = hi(z[~go])
+        return out
+
+    return predict
+
+
+def test_poisson_tree_matches_exhaustive_search(spark, table):
+    pdf, _ = table
+    counts = pdf.assign(y=np.floor(np.abs(pdf["y"]) * 3))
+    df = spark.createDataFrame(counts)
+    binning = Binning.fit(df, FEATURES)
+    rows = binned_rows(df, binning, "y")
+    spec = ForestSpec(TreeParams("poisson", 5, 14, 7), 1, False, None)
+    model = fit_forests(spark, rows, binning, {"all": FEATURES}, spec)["all"]
+    got = model.transform(df).toPandas()
+    x, y = got[FEATURES].to_numpy(float), got["y"].to_numpy(float)
+    want = _exact_poisson_tree(x, y, 0, 5, 14, 7)(x)
+    np.testing.assert_allclose(got["prediction"].to_numpy(float), want, rtol=1e-9, atol=1e-9)
+
+
+def test_feature_sampling_is_per_node_and_order_free():
+    allowed = [0, 2, 3, 5, 8, 9, 11]
+    lids = np.array([4, 0, 17, 3])
+    table = sample_feature_table(allowed, 3, 42, 1, 5, lids)
+    assert table.shape == (4, 3)
+    for row in table:
+        assert list(row) == sorted(set(row)) and set(row) <= set(allowed)
+    again = sample_feature_table(allowed, 3, 42, 1, 5, lids[::-1])
+    np.testing.assert_array_equal(table, again[::-1])
+    every = sample_feature_table(allowed, None, 42, 1, 5, lids)
+    assert all(list(r) == allowed for r in every)
+    many = sample_feature_table(allowed, 3, 42, 1, 5, np.arange(2000))
+    counts = np.bincount(many.ravel(), minlength=12)[allowed]
+    # each feature should be drawn about 3/7 of the time
+    assert counts.min() > 0.8 * 2000 * 3 / 7 and counts.max() < 1.2 * 2000 * 3 / 7
+
+
 def _brute_elastic_net(x: np.ndarray, y: np.ndarray, alpha: float, l1_ratio: float) -> np.ndarray:
     """Proximal gradient on standardised, principal-axis features; returns predictions."""
     mean, scale = x.mean(axis=0), x.std(axis=0)
