@@ -10,6 +10,7 @@ from ridecast.functions.calendar import roll_service_day as _roll
 from ridecast.functions.direction import recode_direction
 from ridecast.operators import conform, geo, profile, ridership, stops, weather
 from ridecast.plans import tables as T
+from ridecast.session import checkpoint_root
 from ridecast.sources.tables import read_table, table_path
 
 
@@ -212,7 +213,9 @@ def stop_ridership_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-stop demand with location, nearest station, lines served and name count."""
     conformed = T.build_conformed(spark, data_dir)
     daily = ridership.daily_totals(conformed)
-    coords = T.build_stop_coordinates(spark, data_dir)
+    # a few rows per stop, used by two joins and the nearest-station rounds
+    checkpoint_root(spark)
+    coords = T.build_stop_coordinates(spark, data_dir).checkpoint(eager=True)
     per_stop = daily.groupBy("stop_id").agg(
         F.sum("boardings").cast("bigint").alias("boardings"),
         F.sum("alightings").cast("bigint").alias("alightings"),

@@ -73,9 +73,17 @@ def build_daily_climate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_nearest_station(spark: SparkSession, data_dir: str, coords: DataFrame | None = None) -> DataFrame:
-    coords = coords if coords is not None else build_stop_coordinates(spark, data_dir)
+    """Each located stop coordinate with its nearest reliable station.
+
+    The search joins the stations once per grid round; the reliable stations
+    (one row per station) and the stop coordinates (a few rows per stop) are
+    checkpointed first so the rounds do not rescan the raw tables.
+    """
+    checkpoint_root(spark)
+    coords = coords if coords is not None else build_stop_coordinates(spark, data_dir).checkpoint(eager=True)
     points = stops.located_points(coords)
-    return geo.nearest_site(points, build_reliable_stations(spark, data_dir), ["stop_id", "latitude", "longitude"])
+    sites = build_reliable_stations(spark, data_dir).checkpoint(eager=True)
+    return geo.nearest_site(points, sites, ["stop_id", "latitude", "longitude"])
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, daily=None, coords=None, climate=None) -> DataFrame:
