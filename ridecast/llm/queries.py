@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridecast.llm.kneser_ney import classify_quality
 from ridecast.llm.ngram_join import ngram_jaccard_groups
+from ridecast.llm.quality_rules import judge_quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +17,16 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by sets of 4-word n-grams that are at least 85% alike."""
     return ngram_jaccard_groups(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of every document and whether it passes the base limits and the voted quality rules."""
+    judged = judge_quality(_table(spark, data_dir, "documents"), carry=["doc_id"])
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("accepted"))
+
+
+def trusted_text_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under the model of trusted texts, with the limit of its language."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    return classify_quality(docs, _table(spark, data_dir, "labels")).drop("text").withColumnRenamed("accepted", "kept")
