@@ -41,8 +41,8 @@ class Rule:
 RULES = (
     Rule("symbols", "n_symbols <= 0.02 * n_words", "n_symbols > 0.25 * n_words"),
     Rule("word_length", "word_chars between 3 * n_words and 9 * n_words and n_words >= 20", "n_words > 0 and word_chars not between 2 * n_words and 14 * n_words"),
-    Rule("repeated_lines", "n_lines >= 3 and n_dup_lines = 0", "n_dup_lines > 0.3 * n_lines"),
-    Rule("repeated_windows", "n_words >= 20 and n_repeat_words <= 0.1 * n_words", "n_repeat_words > 0.4 * n_words"),
+    Rule("repeated_lines", "n_lines >= 3 and n_dup_lines = 0", "n_dup_lines > 0.5 * n_lines"),
+    Rule("repeated_windows", "n_words >= 20 and n_repeat_words <= 0.1 * n_words", "n_repeat_words > 0.5 * n_words"),
     Rule("function_words", "n_function_words >= 3", "n_words >= 50 and n_function_words = 0"),
     Rule("exclamations", "n_words >= 20 and n_exclamations <= 0.02 * n_words", "n_exclamations > 0.5 * n_words"),
 )

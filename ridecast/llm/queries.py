@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.llm.kneser_ney import classify_quality
+from ridecast.llm.mixing import mix_sources
 from ridecast.llm.ngram_join import ngram_jaccard_groups
+from ridecast.llm.packing import pack_documents
 from ridecast.llm.quality_rules import judge_quality
 
 
@@ -30,3 +34,14 @@ def trusted_text_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under the model of trusted texts, with the limit of its language."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     return classify_quality(docs, _table(spark, data_dir, "labels")).drop("text").withColumnRenamed("accepted", "kept")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the training mix takes from every document, in the order of training."""
+    return mix_sources(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 2048."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(_table(spark, data_dir, "documents"), tokenizer)
