@@ -29,6 +29,8 @@ from ridecast.llm.words import mix, shingle_sets, word_batches
 #: Counters of the frequency table. Its size is fixed, so it can be sent to every task.
 COUNTERS = 1 << 22
 BLOCK = 1 << 14
+#: Bits of the table that tells which documents are candidates.
+BITS = 1 << 25
 #: How far above the mean counter an n-gram is indexed in pairs, and in triples.
 FREQUENT = ((100, 2), (10_000, 3))
 
@@ -51,50 +53,69 @@ def ngram_jaccard_groups(
     included).
 
     Null, empty and blank texts have an empty set and no link. Rows with a null
-    id get a null component and link with nothing. Repeated rows are copies of one
-    another. Other columns are ignored.
+    id get a null component and link with nothing. Rows that repeat an id belong to
+    one document, which has the links of all its texts. Other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "ngram-join")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     prints = scratch.save(texts.mapInArrow(_fingerprint(words), "id long, n long, set_id long"))
-    known = prints.where("n > 0 and id is not null")
+    owners = prints.where("n > 0 and id is not null").groupBy("set_id").agg(F.min("id").alias("id"))
     index = _index(texts.where("id is not null"), words, percent, frequent, scratch)
+    first = owners.select(F.col("set_id").alias("first_id"), F.col("id").alias("first"))
+    index = scratch.save(index.join(owners, "set_id").join(first, "first_id").select("signature", "id", "n", "first"))
+    members = scratch.save(texts.where(_among(index.select("id"))(F.col("id"))))
 
-    owners = known.groupBy("set_id").agg(F.min("id").alias("id"))
-    wanted = index.select("set_id").distinct().join(owners, "set_id").select("id")
-    members = texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets(words), "set_id long, shingles binary")
-    members = scratch.save(members.dropDuplicates(["set_id"]))
-
-    near = index.where("set_id != first_id").select(*_ordered("set_id", "first_id")).distinct()
-    links = scratch.save(_verified(near, members, percent))
+    near = index.where("id != first").select(*_ordered("id", "first")).distinct()
+    links = scratch.save(_verified(near, members, words, percent))
     groups = connected_components(links, scratch)
 
     # What the first members of the index entries have not joined is compared in full, but only between groups.
-    placed = index.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "signature", "set_id", "n", F.coalesce("component", "set_id").alias("group")
+    placed = index.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "signature", "id", "n", F.coalesce("component", "id").alias("group")
     )
     mixed = placed.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     placed = scratch.save(placed.join(mixed.where("low != high").select("signature"), "signature"))
-    other = placed.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "group")))
+    other = placed.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "group")))
     pairs = placed.join(other, "signature").where(
         (F.col("group") < F.col("other_group"))
         & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
     )
-    pairs = pairs.select(*_ordered("set_id", "other_set_id")).distinct().join(near, ["a", "b"], "left_anti")
-    more = _verified(pairs, members, percent)
-    groups = connected_components(links.union(more), scratch)
-
-    classes = owners.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    classes = classes.withColumn("component", F.coalesce("component", "set_id"))
-    least = classes.groupBy("component").agg(F.min("id").alias("component_id"))
-    classes = scratch.save(classes.join(least, "component").select("set_id", "component_id"))
-    return prints.join(classes, "set_id", "left").select(
+    pairs = pairs.select(*_ordered("id", "other_id")).distinct().join(near, ["a", "b"], "left_anti")
+    more = scratch.save(_verified(pairs, members, words, percent))
+    if not more.isEmpty():
+        groups = connected_components(links.union(more), scratch)
+
+    found = owners.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    found = found.select("set_id", F.coalesce("component", "id").alias("component_id"))
+    return prints.join(found, "set_id", "left").select(
         F.col("id").alias(id_column),
         F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
     )
 
 
+def _among(ids: DataFrame):
+    """A test that passes all of ``ids`` and few others, from a bitmap of fixed size."""
+    place = lambda i: F.pmod(F.xxhash64(i), F.lit(BITS))
+    places = ids.select((place(F.col("id")) + 1).alias("at"))  # these functions number from 1
+    blocks = places.groupBy(F.bitmap_bucket_number("at").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")
+    )
+    bits = np.zeros(BITS, bool)
+    for row in blocks.toLocalIterator():
+        found = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
+        start = (row.block - 1) * len(found)
+        bits[start : start + len(found)] = found
+    table = ids.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    @F.pandas_udf("boolean")
+    def test(at: pd.Series) -> pd.Series:
+        at = at.to_numpy(np.int64)
+        return pd.Series((table.value[at >> 3] >> (7 - (at & 7))) & 1 == 1)
+
+    return lambda i: test(place(i))
+
+
 def _ordered(a: str, b: str):
     return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
 
@@ -125,18 +146,6 @@ def _fingerprint(words: int):
     return run
 
 
-def _full_sets(words: int):
-    def run(batches):
-        for batch in batches:
-            rows = [(_set_id(s), s.tobytes()) for _, s in _each_set(iter([batch]), words)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
-                ["set_id", "shingles"],
-            )
-
-    return run
-
-
 def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
     """How many different sets of each task hold the n-grams of each counter, summed over all tasks."""
 
@@ -265,17 +274,21 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    side = lambda name: members.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_set"))
+def _verified(pairs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of ids whose whole texts are similar enough."""
+    side = lambda name: members.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
 
     def check(batches):
         for batch in batches:
             keep = []
-            for a, b in zip(batch.column("a_set"), batch.column("b_set"), strict=True):
-                x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                a, b = (
+                    [s for _, s in _each_set(iter([part.select([i, f"{i}_text"])]), words)] for i in ("a", "b")
+                )
+                for x, y in zip(a, b, strict=True):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(check, "a long, b long")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "a_text", "b", "b_text").mapInArrow(check, "a long, b long")
