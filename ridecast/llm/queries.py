@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.llm.html_text import extract_texts
 from ridecast.llm.kneser_ney import classify_quality
 from ridecast.llm.mixing import mix_sources
 from ridecast.llm.ngram_join import ngram_jaccard_groups
 from ridecast.llm.packing import pack_documents
 from ridecast.llm.quality_rules import judge_quality
+from ridecast.llm.url_filter import judge_urls
+from ridecast.llm.vector_join import link_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +48,22 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 2048."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(_table(spark, data_dir, "documents"), tokenizer)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url; a page's outcome is the quality label of the document that its url numbers."""
+    pages, labels = _table(spark, data_dir, "pages").select("page_id", "url"), _table(spark, data_dir, "labels")
+    number = F.expr(r"try_cast(regexp_extract(url, '://[^/?#]*/[^/?#]*/([0-9]+)', 1) as long)")
+    numbered = pages.select("page_id", number.alias("doc_id")).where("doc_id is not null")
+    outcomes = numbered.join(labels, "doc_id").select("page_id", F.col("quality").alias("good"))
+    return judge_urls(pages, outcomes)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_texts(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.9."""
+    return link_vectors(_table(spark, data_dir, "embeddings"))
