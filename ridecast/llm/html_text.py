@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridecast.llm.scratch import Scratch
 from ridecast.llm.url_filter import host_and_path
 
 #: Pages of each host from which its wrapper is learnt; all pages are read with it.
@@ -213,13 +214,15 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     # The smallest hashes of each part, then of each host: a large host is never gathered whole.
     chosen = spread.where("mark.page_id is not null").groupBy("host", "part").agg(F.min("mark").alias("mark"))
     chosen = chosen.groupBy("host").agg(least("mark").alias("marks")).select(F.explode("marks.page_id").alias("page_id"))
-    sample = hosted.join(chosen, "page_id", "left_semi").select("host", "page_id", "html")
+    # Both tables are saved, so their sizes are known and small ones are sent to the pages rather than the reverse.
+    scratch = Scratch(pages.sparkSession, "html")
+    sample = hosted.join(scratch.save(chosen), "page_id", "left_semi").select("host", "page_id", "html")
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         html = group.sort_values(["page_id", "html"])["html"].tolist()
         return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [induce_wrapper(html[:SAMPLE])]})
 
-    wrappers = sample.groupBy("host").applyInPandas(learn, "host string, wrapper string")
+    wrappers = scratch.save(sample.groupBy("host").applyInPandas(learn, "host string, wrapper string"))
 
     @F.pandas_udf("string")
     def read(html: pd.Series, wrapper: pd.Series) -> pd.Series:

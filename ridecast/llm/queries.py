@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.llm.attention_scores import score_texts
 from ridecast.llm.html_text import extract_texts
 from ridecast.llm.kneser_ney import classify_quality
 from ridecast.llm.mixing import mix_sources
@@ -67,3 +68,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of at least 0.9."""
     return link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under an attention model and under word frequencies, both learnt from six sevenths."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return score_texts(_table(spark, data_dir, "documents"), tokenizer)
