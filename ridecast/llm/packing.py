@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +20,19 @@ from pyspark.sql import functions as F
 
 from ridecast.llm.scratch import Scratch
 
-#: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words whose ids a Python worker remembers.
+REMEMBERED = 600_000
 #: Parts by which the pieces of one length are ranked.
 PARTS = 256
 
 _tokenizers: dict[str, tuple] = {}
 
 
-def _word_ids(path: str):
-    """A function from a text to its ids as little-endian 32-bit numbers.
+def _encode_texts(path: str, texts: list[str | None]) -> list[bytes]:
+    """The ids of each text as little-endian 32-bit numbers.
 
-    The tokenizer drops white space and never joins words, so each word is
-    encoded once and remembered.
+    The tokenizer drops white space and never joins words, so each word is encoded once. A worker
+    remembers the first ``REMEMBERED`` words that it meets, among them all frequent ones.
     """
     if path not in _tokenizers:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -39,18 +40,14 @@ def _word_ids(path: str):
 
         _tokenizers[path] = Tokenizer.from_file(path), {}
     tokenizer, known = _tokenizers[path]
-
-    def ids(text: str) -> bytes:
-        words = text.encode("utf-8", "replace").split()
-        new = list({w for w in words if w not in known})
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set(words))
-        encoded = tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-        return b"".join([known[w] for w in words])
-
-    return ids
+    split = [(t or "").encode("utf-8", "replace").split() for t in texts]
+    new = list({w for words in split for w in words if w not in known})
+    encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+    known.update((w, pack(f"<{len(ids)}I", *ids)) for w, ids in zip(new, (e.ids for e in encoded), strict=True))
+    found = [b"".join([known[w] for w in words]) for words in split]
+    for word in new[max(0, len(new) + REMEMBERED - len(known)) :]:
+        del known[word]
+    return found
 
 
 def token_pieces(
@@ -65,12 +62,12 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        encode = _word_ids(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []
-                for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = encode(text or "") + end
+                encoded = _encode_texts(tokenizer, part.column(1).to_pylist())
+                for key, ids in zip(part.column(0).to_pylist(), encoded, strict=True):
+                    ids += end
                     for i in range(0, len(ids), 4 * capacity):
                         piece = ids[i : i + 4 * capacity]
                         rows.append((key, i // (4 * capacity), i // 4, len(piece) // 4, piece))
