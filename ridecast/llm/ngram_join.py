@@ -11,6 +11,7 @@ result is exact whatever the frequency estimates are.
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.llm.components import connected_components
@@ -29,6 +30,8 @@ from ridecast.llm.words import mix, shingle_sets, word_batches
 #: Counters of the frequency table. Its size is fixed, so it can be sent to every task.
 COUNTERS = 1 << 22
 BLOCK = 1 << 14
+#: Random orders in which the documents of a signature meet.
+ORDERS = 8
 #: Bits of the table that tells which documents are candidates.
 BITS = 1 << 25
 #: How far above the mean counter an n-gram is indexed in pairs, and in triples.
@@ -61,29 +64,26 @@ def ngram_jaccard_groups(
     prints = scratch.save(texts.mapInArrow(_fingerprint(words), "id long, n long, set_id long"))
     owners = prints.where("n > 0 and id is not null").groupBy("set_id").agg(F.min("id").alias("id"))
     index = _index(texts.where("id is not null"), words, percent, frequent, scratch)
-    first = owners.select(F.col("set_id").alias("first_id"), F.col("id").alias("first"))
-    index = scratch.save(index.join(owners, "set_id").join(first, "first_id").select("signature", "id", "n", "first"))
+    index = scratch.save(index.join(owners, "set_id").select("signature", "id", "n"))
     members = scratch.save(texts.where(_among(index.select("id"))(F.col("id"))))
 
-    near = index.where("id != first").select(*_ordered("id", "first")).distinct()
-    links = scratch.save(_verified(near, members, words, percent))
-    groups = connected_components(links, scratch)
-
-    # What the first members of the index entries have not joined is compared in full, but only between groups.
-    placed = index.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "signature", "id", "n", F.coalesce("component", "id").alias("group")
-    )
-    mixed = placed.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    placed = scratch.save(placed.join(mixed.where("low != high").select("signature"), "signature"))
+    # First each document meets a few others of its signatures, which joins most of what is alike. What is left apart
+    # is compared in full, but only between groups: members of one group need no further links.
+    links = groups = None
+    for turn in itertools.count():
+        placed = scratch.save(_apart(index, groups))
+        if _open_pairs(placed) <= 2 * placed.count():
+            break
+        found = scratch.save(_verified(_neighbours(placed, turn, percent), members, words, percent))
+        if found.isEmpty():
+            break
+        links = links.union(found) if links else found
+        groups = connected_components(links, scratch)
     other = placed.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "group")))
-    pairs = placed.join(other, "signature").where(
-        (F.col("group") < F.col("other_group"))
-        & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
-    )
-    pairs = pairs.select(*_ordered("id", "other_id")).distinct().join(near, ["a", "b"], "left_anti")
-    more = scratch.save(_verified(pairs, members, words, percent))
-    if not more.isEmpty():
-        groups = connected_components(links.union(more), scratch)
+    pairs = placed.join(other, "signature").where("group < other_group").where(_sizes_fit("n", "other_n", percent))
+    found = scratch.save(_verified(pairs.select(*_ordered("id", "other_id")).distinct(), members, words, percent))
+    if groups is None or not found.isEmpty():
+        groups = connected_components(links.union(found) if links else found, scratch)
 
     found = owners.join(groups.withColumnRenamed("node", "id"), "id", "left")
     found = found.select("set_id", F.coalesce("component", "id").alias("component_id"))
@@ -116,6 +116,36 @@ def _among(ids: DataFrame):
     return lambda i: test(place(i))
 
 
+def _apart(index: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The index entries, with groups, of signatures whose documents are not all in one group."""
+    if groups is None:
+        return index.withColumn("group", F.col("id"))
+    placed = index.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    placed = placed.select("signature", "id", "n", F.coalesce("component", "id").alias("group"))
+    mixed = placed.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    return placed.join(mixed.where("low != high").select("signature"), "signature")
+
+
+def _open_pairs(placed: DataFrame) -> float:
+    """How many pairs of documents share a signature but no group, each counted once a signature."""
+    sizes = placed.groupBy("signature", "group").agg(F.count("*").cast("double").alias("c"))
+    pairs = sizes.groupBy("signature").agg(((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))) / 2).alias("p"))
+    return pairs.agg(F.sum("p")).first()[0] or 0.0
+
+
+def _neighbours(placed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pair each document with the next one of its signatures, in a few random orders that change with each turn."""
+    order = F.xxhash64(F.lit(turn), F.pmod("signature", F.lit(ORDERS)), "id")
+    following = Window.partitionBy("signature").orderBy(order, "id")
+    paired = placed.select("id", "n", "group", *(F.lead(c).over(following).alias(f"other_{c}") for c in ("id", "n", "group")))
+    paired = paired.where("group != other_group").where(_sizes_fit("n", "other_n", percent))
+    return paired.select(*_ordered("id", "other_id")).distinct()
+
+
+def _sizes_fit(a: str, b: str, percent: int):
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
 def _ordered(a: str, b: str):
     return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
 
@@ -220,7 +250,7 @@ class _Prefixes:
 
 
 def _index(texts: DataFrame, words: int, percent: int, frequent, scratch: Scratch) -> DataFrame:
-    """(signature, set_id, n, first_id) of all signatures that two or more different sets share."""
+    """(signature, set_id, n) of all signatures that two or more different sets share."""
     total = _frequencies(texts, words)
     rank = lambda count: np.minimum(255, np.round(8 * np.log2(1 + np.asarray(count, float)))).astype(np.uint8)
     classes = [(int(rank(2 * total.mean() + above)), k) for above, k in frequent]
@@ -248,7 +278,7 @@ def _index(texts: DataFrame, words: int, percent: int, frequent, scratch: Scratc
 
     entries = texts.mapInArrow(sign, "signature long, set_id long, n int")
     entries = entries.repartition("signature").sortWithinPartitions("signature", "n", "set_id")
-    return scratch.save(entries.mapInArrow(_shared, "signature long, set_id long, n int, first_id long"))
+    return scratch.save(entries.mapInArrow(_shared, "signature long, set_id long, n int"))
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,7 +300,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passed = bool(several[-1]) or (passed and len(begins) == 1)
         opening = [c[begins[-1]] for c in columns]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x[keep]) for x in (*columns, first)], ["signature", "set_id", "n", "first_id"]
+            [pa.array(c[keep]) for c in columns], ["signature", "set_id", "n"]
         )
 
 
