@@ -70,15 +70,19 @@ def ngram_jaccard_groups(
     # First each document meets a few others of its signatures, which joins most of what is alike. What is left apart
     # is compared in full, but only between groups: members of one group need no further links.
     links = groups = None
+    before = math.inf
     for turn in itertools.count():
         placed = scratch.save(_apart(index, groups))
-        if _open_pairs(placed) <= 2 * placed.count():
+        left = _open_pairs(placed)
+        if left <= 2 * placed.count() or left > 0.8 * before:  # few pairs are left, or few of them are alike
             break
+        before = left
         found = scratch.save(_verified(_neighbours(placed, turn, percent), members, words, percent))
         if found.isEmpty():
             break
         links = links.union(found) if links else found
         groups = connected_components(links, scratch)
+    placed = scratch.save(_distinct_memberships(placed))
     other = placed.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "group")))
     pairs = placed.join(other, "signature").where("group < other_group").where(_sizes_fit("n", "other_n", percent))
     found = scratch.save(_verified(pairs.select(*_ordered("id", "other_id")).distinct(), members, words, percent))
@@ -133,6 +137,12 @@ def _open_pairs(placed: DataFrame) -> float:
     return pairs.agg(F.sum("p")).first()[0] or 0.0
 
 
+def _distinct_memberships(placed: DataFrame) -> DataFrame:
+    """Keep one of the signatures that the same documents share."""
+    held = placed.groupBy("signature").agg(F.count("*").alias("c"), F.bit_xor(F.xxhash64("id")).alias("x"))
+    return placed.join(held.groupBy("c", "x").agg(F.min("signature").alias("signature")).select("signature"), "signature")
+
+
 def _neighbours(placed: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pair each document with the next one of its signatures, in a few random orders that change with each turn."""
     order = F.xxhash64(F.lit(turn), F.pmod("signature", F.lit(ORDERS)), "id")
