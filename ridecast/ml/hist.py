@@ -48,6 +48,22 @@ class _Tree:
                 np.array(self.left, np.int64), np.array(self.right, np.int64))
 
 
+def _with_own_trees(batches, trees: list[dict]):
+    """Pair rows with the trees that they train: those of their model, or all trees where rows name no model."""
+    by_model: dict[int, list[dict]] = {}
+    for t in trees:
+        by_model.setdefault(t["mt"], []).append(t)
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if "mt" not in pdf.columns:
+            yield pdf, trees
+            continue
+        for model, rows in pdf.groupby("mt", sort=False):
+            if model in by_model:
+                yield rows.reset_index(drop=True), by_model[model]
+
+
 def _task_histograms(spec: dict):
     """Build the per-task function; everything it needs travels in ``spec`` (picklable by value)."""
 
@@ -71,16 +87,14 @@ def _task_histograms(spec: dict):
         d = spec["d"]
         nb = spec["bins"]
         cdf = spec["poisson_cdf"]
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf, trees in _with_own_trees(batches, spec["trees"]):
             rid = pdf["rid"].to_numpy(np.int64)
             x = pdf[[f"b{i}" for i in range(d)]].to_numpy(np.int64)
             y = pdf["y"].to_numpy(float)
             pred = pdf["pred"].to_numpy(float) if "pred" in pdf.columns else None
             rows = np.arange(len(pdf))
             keys_all, n_all, s_all = [], [], []
-            for t in spec["trees"]:
+            for t in trees:
                 feat, binv, left, right, front, fsel = t["arrays"]
                 idx = np.zeros(len(pdf), np.int64)
                 for _ in range(t["depth"] + 1):
@@ -97,8 +111,6 @@ def _task_histograms(spec: dict):
                     w = (unit(t["seed"], t["tree"], rid) < t["fraction"]).astype(float)
                 else:
                     w = np.ones(len(pdf))
-                if "mt" in pdf.columns:
-                    w = np.where(pdf["mt"].to_numpy(np.int64) == t["mt"], w, 0.0)
                 if t["holdout"] is not None:
                     w = np.where(pdf["fold"].to_numpy(np.int64) == t["holdout"], 0.0, w)
                 g = y - pred if t["target"] == "residual" else y
@@ -159,16 +171,13 @@ def _task_rows(spec: dict):
 
         d = spec["d"]
         cdf = spec["poisson_cdf"]
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf, trees in _with_own_trees(batches, spec["trees"]):
             rid = pdf["rid"].to_numpy(np.int64)
             x = pdf[[f"b{i}" for i in range(d)]].to_numpy(np.int64)
             y = pdf["y"].to_numpy(float)
             pred = pdf["pred"].to_numpy(float) if "pred" in pdf.columns else None
             rows = np.arange(len(pdf))
-            parts = []
-            for t in spec["trees"]:
+            for t in trees:
                 feat, binv, left, right, local_depth = t["arrays"]
                 idx = np.zeros(len(pdf), np.int64)
                 for _ in range(t["depth"] + 1):
@@ -184,8 +193,6 @@ def _task_rows(spec: dict):
                     w = (unit(t["seed"], t["tree"], rid) < t["fraction"]).astype(float)
                 else:
                     w = np.ones(len(pdf))
-                if "mt" in pdf.columns:
-                    w = np.where(pdf["mt"].to_numpy(np.int64) == t["mt"], w, 0.0)
                 if t["holdout"] is not None:
                     w = np.where(pdf["fold"].to_numpy(np.int64) == t["holdout"], 0.0, w)
                 g = y - pred if t["target"] == "residual" else y
@@ -198,9 +205,7 @@ def _task_rows(spec: dict):
                 part.insert(0, "depth0", local_depth[idx[keep]].astype(np.int32))
                 part.insert(0, "root", idx[keep].astype(np.int32))
                 part.insert(0, "mt", np.full(int(keep.sum()), t["mt"], np.int32))
-                parts.append(part)
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+                yield part
 
     return run
 

@@ -318,7 +318,8 @@ def forecast_boardings(spark: SparkSession, data_dir: str, output: str | None =
 def forecast_boardings_without_weather(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One floored prediction per request and route position from the no-weather boosting model; written."""
     model = base_tree_models(spark, data_dir, "regularized_boosting")["no_weather"]
-    scored = score(model, request_plans.expand_requests(spark, data_dir)).select(
+    expanded = request_plans.build_expanded(spark, data_dir, one_place=True)[2]
+    scored = score(model, expanded).select(
         "request_id", "date", "stop_name", "stop_id", "line", "service", "direction", "sequence",
         F.col("predicted").alias("boardings"),
     )

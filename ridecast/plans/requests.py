@@ -25,12 +25,18 @@ def search_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.search_stops(_requests(spark, data_dir), names)
 
 
-def build_expanded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(matches, located points, expanded rows) for the requests of ``data_dir``."""
+def build_expanded(
+    spark: SparkSession, data_dir: str, one_place: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(matches, located points, expanded rows) for the requests of ``data_dir``.
+
+    ``one_place`` keeps one coordinate pair per stop, so that a route position gives one row.
+    """
     conformed = T.build_conformed(spark, data_dir)
     reqs = _requests(spark, data_dir)
     matches = R.search_stops(reqs, ridership.stop_names(conformed))
-    located = stops.located_points(T.build_stop_coordinates(spark, data_dir))
+    coordinates = T.build_stop_coordinates(spark, data_dir)
+    located = stops.located_points(stops.one_per_stop(coordinates) if one_place else coordinates)
     routes = ridership.route_stops(conformed)
     expanded = R.expand_requests(matches, located, routes, R.normalize_requests(reqs))
     return matches, located, expanded

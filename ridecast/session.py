@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -44,20 +43,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def dataset_key(data_dir: str) -> str:
+def dataset_key(spark: SparkSession, data_dir: str) -> str:
     """Short key for an input folder and its current files, used to keep derived artefacts apart.
 
-    Local folders contribute each file's name, size and modification time, so
-    replaced inputs get fresh artefacts; other file systems contribute the path.
+    Every file's name, size and modification time count, on any file system
+    that Spark reads, so replaced inputs get fresh artefacts.
     """
-    h = hashlib.sha1(os.path.abspath(data_dir).encode())
-    if os.path.isdir(data_dir):
-        for name in sorted(os.listdir(data_dir)):
-            st = os.stat(os.path.join(data_dir, name))
-            h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
-    return h.hexdigest()[:12]
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [str(fs.makeQualified(folder))]
+    if fs.exists(folder):
+        files = fs.listFiles(folder, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Path under the shared work folder for artefacts derived from ``data_dir``."""
-    return "/".join([checkpoint_root(spark), "ridecast", dataset_key(data_dir), *parts])
+    return "/".join([checkpoint_root(spark), "ridecast", dataset_key(spark, data_dir), *parts])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pandas as pd
 
+from ridecast.operators import profile
 from ridecast.plans import jobs, tables
+from ridecast.session import dataset_key
 from ridecast.streaming import jobs as streaming
 
 KEYS = ["line", "service", "direction", "sequence", "stop_id", "date"]
@@ -37,3 +39,24 @@ def test_monthly_upsert_equals_full_build_and_is_idempotent(spark, sf0001, tmp_p
     pd.testing.assert_frame_equal(once, want, check_dtype=False)
     twice = _sorted(jobs.upsert_daily_ridership(spark, sf0001, "2017-06", output=root))
     pd.testing.assert_frame_equal(twice, want, check_dtype=False)
+
+
+def test_months_loaded_into_one_table_are_counted_once(spark, sf0001, tmp_path):
+    whole = tables.daily_ridership(spark, sf0001).agg({"boardings": "sum"}).first()[0]
+    for month in ("2017-06", "2017-07", "2017-06"):
+        merged = jobs.upsert_daily_ridership(spark, sf0001, month, output=str(tmp_path))
+        assert merged.agg({"boardings": "sum"}).first()[0] == whole
+
+
+def test_constant_columns_have_no_correlation(spark):
+    frame = spark.createDataFrame([(1, 2, 5), (2, 4, 5), (3, 6, 5)], "a int, b int, c int")
+    got = {(r.x, r.y): r.r for r in profile.correlations(frame, ("a", "b", "c")).collect()}
+    assert got["a", "b"] == got["a", "a"] == 1.0
+    assert got["a", "c"] is None and got["c", "c"] is None
+
+
+def test_replaced_inputs_get_another_key_through_a_uri(spark, tmp_path):
+    (tmp_path / "t.parquet").write_text("one")
+    before = dataset_key(spark, f"file://{tmp_path}")
+    (tmp_path / "t.parquet").write_text("other")
+    assert dataset_key(spark, f"file://{tmp_path}") != before
