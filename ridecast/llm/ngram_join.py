@@ -11,7 +11,6 @@ result is exact whatever the frequency estimates are.
 
 from __future__ import annotations
 
-import itertools
 import math
 import zlib
 from collections.abc import Iterator
@@ -30,8 +29,8 @@ from ridecast.llm.words import mix, shingle_sets, word_batches
 #: Counters of the frequency table. Its size is fixed, so it can be sent to every task.
 COUNTERS = 1 << 22
 BLOCK = 1 << 14
-#: Random orders in which the documents of a signature meet.
-ORDERS = 8
+#: Documents of a signature, and n-grams in their sets, that are compared in one part.
+PART, PART_SHINGLES = 1024, 1 << 24
 #: Bits of the table that tells which documents are candidates.
 BITS = 1 << 25
 #: How far above the mean counter an n-gram is indexed in pairs, and in triples.
@@ -65,29 +64,18 @@ def ngram_jaccard_groups(
     owners = prints.where("n > 0 and id is not null").groupBy("set_id").agg(F.min("id").alias("id"))
     index = _index(texts.where("id is not null"), words, percent, frequent, scratch)
     index = scratch.save(index.join(owners, "set_id").select("signature", "id", "n"))
-    members = scratch.save(texts.where(_among(index.select("id"))(F.col("id"))))
-
-    # First each document meets a few others of its signatures, which joins most of what is alike. What is left apart
-    # is compared in full, but only between groups: members of one group need no further links.
-    links = groups = None
-    before = math.inf
-    for turn in itertools.count():
-        placed = scratch.save(_apart(index, groups))
-        left = _open_pairs(placed)
-        if left <= 2 * placed.count() or left > 0.8 * before:  # few pairs are left, or few of them are alike
-            break
-        before = left
-        found = scratch.save(_verified(_neighbours(placed, turn, percent), members, words, percent))
-        if found.isEmpty():
-            break
-        links = links.union(found) if links else found
-        groups = connected_components(links, scratch)
-    placed = scratch.save(_distinct_memberships(placed))
-    other = placed.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "group")))
-    pairs = placed.join(other, "signature").where("group < other_group").where(_sizes_fit("n", "other_n", percent))
-    found = scratch.save(_verified(pairs.select(*_ordered("id", "other_id")).distinct(), members, words, percent))
-    if groups is None or not found.isEmpty():
-        groups = connected_components(links.union(found) if links else found, scratch)
+    members = texts.where(_among(index.select("id"))(F.col("id")))
+    members = scratch.save(members.mapInArrow(_sketch(words), "id long, size int, sketch binary, text string"))
+
+    # Pairs that are alike by their sketches are linked first, as few as hold each group together. Then every pair that
+    # may be alike is compared, but only between groups: members of one group need no further links.
+    near = _candidates(index.withColumn("group", F.col("id")), members, percent, spanning=True)
+    links = scratch.save(_verified(near, members, words, percent))
+    groups = connected_components(links, scratch)
+    rest = _candidates(scratch.save(_apart(index, groups)), members, percent, spanning=False)
+    found = scratch.save(_verified(rest, members, words, percent))
+    if not found.isEmpty():
+        groups = connected_components(links.union(found), scratch)
 
     found = owners.join(groups.withColumnRenamed("node", "id"), "id", "left")
     found = found.select("set_id", F.coalesce("component", "id").alias("component_id"))
@@ -120,44 +108,125 @@ def _among(ids: DataFrame):
     return lambda i: test(place(i))
 
 
-def _apart(index: DataFrame, groups: DataFrame | None) -> DataFrame:
+def _apart(index: DataFrame, groups: DataFrame) -> DataFrame:
     """The index entries, with groups, of signatures whose documents are not all in one group."""
-    if groups is None:
-        return index.withColumn("group", F.col("id"))
     placed = index.join(groups.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.select("signature", "id", "n", F.coalesce("component", "id").alias("group"))
     mixed = placed.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     return placed.join(mixed.where("low != high").select("signature"), "signature")
 
 
-def _open_pairs(placed: DataFrame) -> float:
-    """How many pairs of documents share a signature but no group, each counted once a signature."""
-    sizes = placed.groupBy("signature", "group").agg(F.count("*").cast("double").alias("c"))
-    pairs = sizes.groupBy("signature").agg(((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))) / 2).alias("p"))
-    return pairs.agg(F.sum("p")).first()[0] or 0.0
+def _candidates(placed: DataFrame, members: DataFrame, percent: int, spanning: bool) -> DataFrame:
+    """Pairs (a, b) of documents of different groups that share a signature and may be alike by their sketches.
 
+    With ``spanning``, only pairs that are probably alike, and only as many as connect them. The documents of a frequent
+    signature are dealt into parts of bounded size, and each two parts meet in a task of their own.
+    """
+    held = placed.groupBy("signature").agg(
+        F.ceil(F.greatest(F.count("*") / PART, F.sum("n") / PART_SHINGLES)).cast("int").alias("parts"),
+        F.count("*").alias("c"),
+        F.bit_xor(F.xxhash64("id")).alias("x"),
+    )
+    # Of signatures that the same documents share, one is enough.
+    held = held.groupBy("c", "x").agg(F.min_by(F.struct("signature", "parts"), "signature").alias("s")).select("s.*")
+    own, other = F.pmod(F.xxhash64("id"), F.col("parts")), F.explode(F.expr("sequence(0, parts - 1)"))
+    dealt = placed.join(held, "signature").withColumn("own", own).withColumn("other", other)
+    dealt = dealt.where("parts = 1 or own != other")
+    key = F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other"))
+    sketched = dealt.select(key.alias("key"), "id", "group").join(members.select("id", "size", "sketch"), "id")
+    sketched = sketched.select("key", "id", "group", "size", "sketch").repartition("key").sortWithinPartitions("key", "id")
+
+    def compare(batches):
+        for run in _runs(batches):
+            ids, group, size = (run.column(c).to_numpy() for c in ("id", "group", "size"))
+            a, b = _alike(group, size, run.column("sketch").to_pylist(), percent, spanning)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], ["a", "b"])
+
+    return sketched.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each key, from batches in the order of keys."""
+    open_rows: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch.column(0).to_numpy()
+        if open_rows and open_rows[0].column(0)[0].as_py() != key[0]:
+            yield pa.Table.from_batches(open_rows)
+            open_rows = []
+        bounds = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(key)]
+        for at, end in zip(bounds[:-1], bounds[1:], strict=True):
+            open_rows.append(batch.slice(at, end - at))
+            if end < len(key):
+                yield pa.Table.from_batches(open_rows)
+                open_rows = []
+    if open_rows:
+        yield pa.Table.from_batches(open_rows)
+
+
+def _sketch(words: int):
+    """Add the size of each text's set and its sketch: for each of 2 to 4 times as many bits, whether an odd number of n-grams has it.
+
+    The bits in which two sketches differ are never more than the n-grams in which the sets differ.
+    """
 
-def _distinct_memberships(placed: DataFrame) -> DataFrame:
-    """Keep one of the signatures that the same documents share."""
-    held = placed.groupBy("signature").agg(F.count("*").alias("c"), F.bit_xor(F.xxhash64("id")).alias("x"))
-    return placed.join(held.groupBy("c", "x").agg(F.min("signature").alias("signature")).select("signature"), "signature")
-
-
-def _neighbours(placed: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pair each document with the next one of its signatures, in a few random orders that change with each turn."""
-    order = F.xxhash64(F.lit(turn), F.pmod("signature", F.lit(ORDERS)), "id")
-    following = Window.partitionBy("signature").orderBy(order, "id")
-    paired = placed.select("id", "n", "group", *(F.lead(c).over(following).alias(f"other_{c}") for c in ("id", "n", "group")))
-    paired = paired.where("group != other_group").where(_sizes_fit("n", "other_n", percent))
-    return paired.select(*_ordered("id", "other_id")).distinct()
-
+    def run(batches):
+        for batch in batches:
+            sizes, sketches = [], []
+            for _, shingles in _each_set(iter([batch]), words):
+                bits = max(64, 2 << max(0, len(shingles) - 1).bit_length())
+                odd = np.bincount((shingles >> np.uint64(8)).astype(np.int64) & (bits - 1), minlength=bits) & 1
+                sizes.append(len(shingles))
+                sketches.append(np.packbits(odd.astype(bool)).tobytes())
+            columns = [batch.column(0), pa.array(sizes, pa.int32()), pa.array(sketches, pa.binary()), batch.column(1)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "sketch", "text"])
 
-def _sizes_fit(a: str, b: str, percent: int):
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    return run
 
 
-def _ordered(a: str, b: str):
-    return F.least(a, b).alias("a"), F.greatest(a, b).alias("b")
+def _alike(group: np.ndarray, size: np.ndarray, sketches: list[bytes], percent: int, spanning: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs of different groups whose sketches differ no more than those of similar sets can."""
+    width = np.array([len(s) for s in sketches])
+    found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for w in np.unique(width):  # similar sets have sketches of one width, or one has twice the width of the other
+        rows, wide = np.flatnonzero(width == w), np.flatnonzero(width == 2 * w)
+        own = np.frombuffer(b"".join(sketches[i] for i in rows), np.uint64).reshape(len(rows), -1)
+        folded = np.frombuffer(b"".join(sketches[i] for i in wide), np.uint64).reshape(len(wide), 2, own.shape[1])
+        others, theirs = np.concatenate([rows, wide]), np.concatenate([own, folded[:, 0] ^ folded[:, 1]])
+        step = max(1, (1 << 21) // theirs.size)
+        for at in range(0, len(rows), step):
+            mine = rows[at : at + step, None]
+            differ = np.bitwise_count(own[at : at + step, None] ^ theirs).sum(axis=2, dtype=np.int64)
+            if spanning:  # the likely number of n-grams behind so many odd bits
+                bits = 8.0 * w
+                differ = -bits / 2 * np.log(np.maximum(1 - 2 * differ / bits, 1e-9))
+            total = size[mine] + size[others].astype(np.int64)
+            near = np.maximum(differ, np.abs(size[mine] - size[others])) * (100 + percent) <= total * (100 - percent)
+            a, b = np.nonzero(near & (group[mine] != group[others]) & ((mine < others) | (width[others] != w)))
+            found_a.append(rows[at + a])
+            found_b.append(others[b])
+    a, b = np.concatenate(found_a), np.concatenate(found_b)
+    return _spanning_forest(a, b, len(size)) if spanning and len(a) > 1 else (a, b)
+
+
+def _spanning_forest(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """As few of the pairs as connect what all of them connect, around the first members."""
+    a, b = np.concatenate([a, b]), np.concatenate([b, a])
+    order = np.argsort(a, kind="stable")
+    b, begins = b[order], np.searchsorted(a[order], np.arange(n + 1))
+    left, pairs = np.ones(n, bool), []
+    for start in range(n):
+        waiting = [start] if left[start] else []
+        left[start] = False
+        while waiting:
+            at = waiting.pop()
+            around = b[begins[at] : begins[at + 1]]
+            new = around[left[around]]
+            left[new] = False
+            pairs += [(at, i) for i in new.tolist()]
+            waiting += new.tolist()
+    return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
 
 
 def _set_id(shingles: np.ndarray) -> int:
