@@ -114,6 +114,9 @@ def estimate_accuracies(
     texts have them. Rules are written so as to spare good texts: the fit starts
     there, and lets no rule be wrong on more than ``1 - CAUTION`` of them. Bad texts
     come in kinds, each of which few rules notice, so accuracy on them may be low.
+    Texts without a vote against them count as good in the fit; otherwise a kind that
+    one rule alone notices would draw them over to the bad texts. For the same reason the share of good
+    texts is at least a half: no text is rejected without a vote against it.
     """
     share, good, bad = 0.9, [0.995] * n_rules, [0.3] * n_rules
     for _ in range(rounds):
@@ -123,7 +126,7 @@ def estimate_accuracies(
             odds = _logit(share)
             for v, g, b in zip(votes, good, bad, strict=True):
                 odds += math.log(g / (1 - b)) if v == 1 else math.log((1 - g) / b) if v == -1 else 0.0
-            p = 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
+            p = 1 / (1 + math.exp(-max(-500.0, min(500.0, odds)))) if -1 in votes else 1.0
             all_good, total = all_good + p * count, total + count
             for s, v in zip(sums, votes, strict=True):
                 if v:
@@ -131,7 +134,7 @@ def estimate_accuracies(
                     s[1] += p * count
                     s[2] += (1 - p) * count * (v == -1)
                     s[3] += (1 - p) * count
-        share = min(0.999, max(0.001, all_good / total))
+        share = min(0.999, max(0.5, all_good / total))
         good = [min(0.999, max(CAUTION, s[0] / s[1])) for s in sums]
         bad = [min(0.999, max(0.02, s[2] / s[3])) for s in sums]
     return share, good, bad
