@@ -122,13 +122,16 @@ def _candidates(placed: DataFrame, members: DataFrame, percent: int, spanning: b
     With ``spanning``, only pairs that are probably alike, and only as many as connect them. The documents of a frequent
     signature are dealt into parts of bounded size, and each two parts meet in a task of their own.
     """
+    # Both halves of the hashes are summed: unlike in an xor, an id that comes twice, with two texts, does not cancel itself.
+    print_of = F.xxhash64("id")
     held = placed.groupBy("signature").agg(
         F.ceil(F.greatest(F.count("*") / PART, F.sum("n") / PART_SHINGLES)).cast("int").alias("parts"),
         F.count("*").alias("c"),
-        F.bit_xor(F.xxhash64("id")).alias("x"),
+        F.sum(F.shiftrightunsigned(print_of, 32)).alias("high"),
+        F.sum(print_of.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"),
     )
     # Of signatures that the same documents share, one is enough.
-    held = held.groupBy("c", "x").agg(F.min_by(F.struct("signature", "parts"), "signature").alias("s")).select("s.*")
+    held = held.groupBy("c", "high", "low").agg(F.min_by(F.struct("signature", "parts"), "signature").alias("s")).select("s.*")
     own, other = F.pmod(F.xxhash64("id"), F.col("parts")), F.explode(F.expr("sequence(0, parts - 1)"))
     dealt = placed.join(held, "signature").withColumn("own", own).withColumn("other", other)
     dealt = dealt.where("parts = 1 or own != other")
@@ -361,12 +364,19 @@ def _index(texts: DataFrame, words: int, percent: int, frequent, scratch: Scratc
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop signatures that only one set has; the rows come in the order of signatures."""
+    """Drop repeated rows, and signatures that only one set has; the rows come in the order of signatures and sets."""
     opening, passed = None, False  # the first row of the signature that may go on, and whether it was passed on
+    last = None
     for batch in batches:
         if not batch.num_rows:
             continue
         columns = [batch.column(i).to_numpy() for i in range(3)]
+        signature, key, _ = columns
+        new = np.append(last != (signature[0], key[0]), (signature[1:] != signature[:-1]) | (key[1:] != key[:-1]))
+        last = signature[-1], key[-1]
+        if not new.any():
+            continue
+        columns = [c[new] for c in columns]
         if opening is not None:
             columns = [np.append(np.array([x], c.dtype), c) for x, c in zip(opening, columns, strict=True)]
         signature, key, _ = columns

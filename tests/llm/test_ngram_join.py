@@ -59,6 +59,23 @@ def test_groups_equal_those_of_all_pairs(spark, prose, width, percent, frequent)
     assert len(got) == len(rows)
 
 
+@pytest.mark.parametrize("copies", [2, 4])
+def test_near_copies_are_linked_whatever_the_number_of_their_exact_copies(spark, copies):
+    rng, once, often = random.Random(copies), [], []
+    common = [[f"common{i}x{j}" for j in range(30)] for i in range(40)]
+    for i in range(0, 120, 3):
+        text = [f"w{i}x{j}" for j in range(200)]
+        near = [*text[:180], *(f"near{i}x{j}" for j in range(22))]
+        unlike = [*text[180:], *(w for part in rng.sample(common, 10) for w in part)]  # has the passage that the near copy lacks
+        once.append((i, " ".join(text)))
+        often += [(i + 1, " ".join(near)), (i + 2, " ".join(unlike))]
+    parts = [once, *([(i + 1000 * copy, text) for i, text in often] for copy in range(copies))]
+    rows = spark.sparkContext.parallelize(parts, len(parts)).flatMap(lambda part: part)  # each copy in a partition of its own
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = ngram_jaccard_groups(docs).collect()
+    assert {r.doc_id: r.component_id for r in got} == {r.doc_id: r.doc_id % 1000 - (r.doc_id % 1000 % 3 == 1) for r in got}
+
+
 def test_odd_rows_and_empty_tables(spark):
     schema = "doc_id long, text string, id string, set_id string, n int"
     rows = [(1, "a b c d", "x", "y", 1), (1, "a b c d", "x", "y", 1), (None, "a b c d", None, None, None), (7, None, "", "", 2)]
