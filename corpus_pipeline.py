@@ -27,10 +27,16 @@ def keep_well_formed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = ngram_jaccard_groups(docs, words=5, percent=80)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and all rows without an id.
+
+    Rows that share an id but not their text are documents of their own, so no text is lost by a repeated id.
+    """
+    keyed = docs.withColumn("key_", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = ngram_jaccard_groups(keyed, "key_", words=5, percent=80).select("key_", "component_id").distinct()
+    ids = keyed.select("key_", "doc_id").distinct()
+    first = ids.join(groups, "key_").groupBy("component_id").agg(F.min(F.struct("doc_id", "key_")).alias("first"))
+    kept = keyed.join(first.select("first.key_"), "key_", "left_semi").dropDuplicates(["key_"])
+    return kept.unionByName(keyed.where("key_ is null")).select(docs.columns)
 
 
 def order_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

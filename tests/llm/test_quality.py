@@ -81,6 +81,17 @@ def test_empty_tables(spark):
     assert classify_quality(one, labels).first().accepted
 
 
+def test_pipeline_keeps_unlike_texts_whatever_their_ids(spark, prose):
+    import corpus_pipeline
+
+    a, b, c, d = (" ".join(prose(i, 80)) for i in range(4))
+    rows = [(1, a), (2, f"{a} end"), (2, b), (3, c), (3, d), (3, d), (4, d), (None, a), (None, a), (None, None), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    want = [(1, a), (2, b), (3, c), (3, d), (None, a), (None, a), (None, None), (5, None), (6, "")]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_pipeline_drops_noise_and_copies(spark, tmp_path):
     import corpus_pipeline
