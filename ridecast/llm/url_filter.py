@@ -2,7 +2,7 @@
 
 Reputation is an empirical-Bayes estimate. The labelled pages of a host are seen
 against a prior from its registered domain, which in turn leans on its suffix, and that on all
-pages. Hosts with few labels stay near their domain, and a host is
+pages. Hosts with few or no labels stay near their domain, and a host is
 blocked only when even the upper bound of its share of good pages is low.
 """
 
@@ -40,21 +40,25 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
 
 
 def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 2.0) -> DataFrame:
-    """(host, n_labelled, good_share, upper) from (host, good), where good is 1 or 0.
+    """(host, n_labelled, good_share, upper) from (host, good), where good is 1, 0 or, without a label, null.
 
     ``strength`` is how many labelled pages the prior of each level counts for; ``upper`` lies ``z``
-    standard deviations of the beta posterior above its mean. Rows with a null are ignored.
+    standard deviations of the beta posterior above its mean. A host without labels has the prior of its domain. A suffix
+    counts each of its domains once, so one large domain does not speak for all others. Null hosts are ignored.
     """
     labels = F.split("host", r"\.")
-    hosts = outcomes.where("host is not null and good is not null").groupBy("host").agg(
-        F.count("*").alias("n"), F.sum("good").alias("g")
+    hosts = outcomes.where("host is not null").groupBy("host").agg(
+        F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("g")
     )
     hosts = hosts.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.element_at(labels, -1)})
     total = hosts.agg(F.sum("g"), F.sum("n")).first()
     overall = (total[0] + 1) / (total[1] + 2) if total[1] else 0.5
     share = lambda g, n, prior: (F.col(g) + strength * prior) / (F.col(n) + strength)
-    sums = lambda level: hosts.groupBy(*level).agg(F.sum("n").alias(f"{level[0]}_n"), F.sum("g").alias(f"{level[0]}_g"))
-    found = hosts.join(sums(["domain"]), "domain").join(sums(["suffix"]), "suffix")
+    domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("domain_n"), F.sum("g").alias("domain_g"))
+    suffixes = domains.where("domain_n > 0").groupBy("suffix").agg(
+        F.count("*").alias("suffix_n"), F.sum(F.col("domain_g") / F.col("domain_n")).alias("suffix_g")
+    )
+    found = hosts.join(domains.drop("suffix"), "domain").join(suffixes, "suffix", "left").fillna(0, ["suffix_n", "suffix_g"])
     found = found.withColumn("prior", share("suffix_g", "suffix_n", F.lit(overall)))
     found = found.withColumn("prior", share("domain_g", "domain_n", F.col("prior")))
     mean = share("g", "n", F.col("prior"))
@@ -66,11 +70,11 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, least: float
     """Add host, path, rule and verdict to (page_id, url).
 
     The verdict is that of the longest fitting rule. Without one, a page is blocked if the upper bound of its
-    host's good share is below ``least``; hosts without labelled pages are allowed. ``outcomes`` holds (page_id, good).
+    host's good share is below ``least``; pages without a host are allowed. ``outcomes`` holds (page_id, good).
     """
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
-    seen = split.join(outcomes.select("page_id", "good"), "page_id").where("host != ''").select("host", "good")
+    seen = split.join(outcomes.select("page_id", "good"), "page_id", "left").where("host != ''").select("host", "good")
     judged = split.join(host_reputation(seen), "host", "left").withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = F.coalesce(F.col("found.verdict"), F.when(F.col("upper") < least, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", F.col("found.rule").alias("rule"), verdict.alias("verdict"), "n_labelled", "good_share", "upper")

@@ -48,6 +48,15 @@ def test_longest_rule_wins_and_bad_hosts_are_blocked(spark):
     assert host_reputation(outcomes.limit(0).select(F.lit("a").alias("host"), "good")).count() == 0
 
 
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    hosts = [f"{name}.{domain}" for domain in ("bad.net", "good.net") for name in "ab" for _ in range(300)]
+    hosts += ["new.bad.net", "new.good.net", "unknown.net", "unknown.info"]
+    pages = spark.createDataFrame([(i, f"http://{h}/{i}") for i, h in enumerate(hosts)], "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, int(i >= 600)) for i in range(1200)], "page_id long, good int")
+    got = {r.host: (r.verdict, r.n_labelled) for r in judge_urls(pages, outcomes).where("page_id >= 1200").collect()}
+    assert got == {"new.bad.net": ("block", 0), "new.good.net": ("allow", 0), "unknown.net": ("allow", 0), "unknown.info": ("allow", 0)}
+
+
 def test_links_equal_those_of_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))
