@@ -74,6 +74,16 @@ def test_classifier_parts_unseen_prose_from_noise(spark):
     assert all(r.accepted for r in got if r.doc_id is not None and r.doc_id >= 2000)
 
 
+def test_rare_language_has_a_limit_of_its_own(spark):
+    rng = random.Random(5)
+    words = "kvyzh ojxu wqapf zzimk ugvjy xohwk pyqz jkuvx".split()  # made up, unlike those of the frequent language
+    rows = [(i, readable(rng, 12), "en", "a") for i in range(3000)]
+    rows += [(i, " ".join(rng.choice(words) for _ in range(150)), "rare", "a") for i in range(3000, 3160, 2)]
+    labels = spark.createDataFrame([(r[0], 1) for r in rows], "doc_id long, quality int")
+    got = classify_quality(spark.createDataFrame(rows, SCHEMA), labels, trusted_documents=60).collect()
+    assert len(got) == len(rows) and all(r.accepted for r in got if r.lang == "rare")
+
+
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, quality int")
     assert judge_quality(docs).count() == classify_quality(docs, labels).count() == 0
