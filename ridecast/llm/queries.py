@@ -11,11 +11,14 @@ from ridecast.llm.attention_scores import score_texts
 from ridecast.llm.html_text import extract_texts
 from ridecast.llm.kneser_ney import classify_quality
 from ridecast.llm.mixing import mix_sources
+from ridecast.llm.neighbours import nearest_neighbours
 from ridecast.llm.ngram_join import ngram_jaccard_groups
 from ridecast.llm.packing import pack_documents
+from ridecast.llm.phrases import mine_phrases
 from ridecast.llm.quality_rules import judge_quality
 from ridecast.llm.url_filter import judge_urls
 from ridecast.llm.vector_join import link_vectors
+from ridecast.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +77,19 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under an attention model and under word frequencies, both learnt from six sevenths."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return score_texts(_table(spark, data_dir, "documents"), tokenizer)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product found for every 20th embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most strikingly."""
+    return mine_phrases(_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, with unit variance on each."""
+    return whiten(_table(spark, data_dir, "embeddings"))
