@@ -1,14 +1,15 @@
 """Phrases whose words occur together more often than apart, found with a sample and one pass over all texts.
 
 After Toivonen (VLDB 1996): a sample proposes frequent phrases. One pass over all texts then counts, exactly, every proposed phrase
-and its negative border, the phrases whose first and last part are proposed but which are not themselves. A phrase of the border that
-turns out to be frequent could have frequent extensions; these are counted in further passes until none is left. So the sample decides
-how many passes are needed, never the result.
+and its negative border, the phrases whose first and last part are proposed but which are not themselves. If none of the border is frequent, the result
+is complete. Otherwise every frequent phrase that is still missing contains a frequent one of the border, and a second pass counts all phrases that do.
+So the sample decides whether that pass is needed, never the result.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from ridecast.llm.scratch import Scratch
 from ridecast.llm.words import mix
 
 #: Bytes of text counted at once; it bounds the working memory, not what is read.
-CHUNK = 2 << 20
+CHUNK = 1 << 20
 #: 64-bit slots of the filter that holds the proposed phrases: 8 MB for any number of phrases. A phrase that it takes for proposed by
 #: chance is counted like the others.
 SLOTS = 1 << 20
@@ -53,30 +54,34 @@ def mine_phrases(
     scratch = Scratch(spark, "phrases")
     texts = docs.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.col(text_column).alias("text")).where("text is not null")
     sample = scratch.save(texts.sample(share, 7))
-    proposed, _ = _frequent(spark, sample, np.zeros(SLOTS, np.uint64), longest - 1, max(2, int(0.4 * share * least)), scratch)
-    _, parts = _frequent(spark, texts, proposed, longest, least, scratch)
-    counted = parts[0]
-    for part in parts[1:]:
-        counted = counted.unionByName(part)
+    before, proposed, more = None, np.zeros(SLOTS, np.uint64), True
+    while more:  # one more word in each pass over the sample
+        filters = before, proposed, False
+        before, (_, proposed, more) = proposed, _count(spark, sample, filters, longest - 1, max(2, int(0.4 * share * least)), scratch)
+    counted, extended, more = _count(spark, texts, (None, proposed, False), longest, least, scratch)
+    if more:
+        missed, _, _ = _count(spark, texts, (proposed, extended, True), longest, least, scratch)
+        counted = counted.unionByName(missed)
     return _rank(counted, top, scratch)
 
 
-def _frequent(
-    spark: SparkSession, texts: DataFrame, known: np.ndarray, longest: int, least: int, scratch: Scratch
-) -> tuple[np.ndarray, list[DataFrame]]:
-    """Count phrases until every frequent one is in the filter ``known``; return the filter and the counts of each pass."""
-    before, parts = None, []
-    while True:
-        filters = spark.sparkContext.broadcast((known, before))
-        counts = texts.mapInArrow(_counter(filters, longest), COUNTS).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
-        parts.append(scratch.save(counts.where(F.col("a") >= least)))
-        found = parts[-1].where("phrase != ''").mapInArrow(_new_bits(filters, longest), "slot int, bits long, extend boolean")
-        added = found.groupBy("slot").agg(F.bit_or("bits").alias("bits"), F.max("extend").alias("extend")).toArrow()
-        filters.destroy()
-        before, known = known, known.copy()
-        known[added["slot"].to_numpy()] |= added["bits"].to_numpy().view(np.uint64)
-        if not any(added["extend"].to_pylist()):
-            return known, parts
+def _count(
+    spark: SparkSession, texts: DataFrame, filters: tuple[np.ndarray | None, np.ndarray, bool], longest: int, least: int, scratch: Scratch
+) -> tuple[DataFrame, np.ndarray, bool]:
+    """Count the phrases that the second filter opens and the first, where there is one, has left out.
+
+    With the third of ``filters``, phrases that are new in the second filter open all of their extensions at once.
+    Returns those that occur ``least`` times or more, the filter with them added, and whether any new one could have extensions.
+    """
+    sent = spark.sparkContext.broadcast(filters)
+    counts = texts.mapInArrow(_counter(sent, longest), COUNTS).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    frequent = scratch.save(counts.where(F.col("a") >= least))
+    found = frequent.where("phrase != ''").mapInArrow(_new_bits(sent, longest), "slot int, bits long, extend boolean")
+    added = found.groupBy("slot").agg(F.bit_or("bits").alias("bits"), F.max("extend").alias("extend")).toArrow()
+    sent.destroy()
+    known = filters[1].copy()
+    known[added["slot"].to_numpy()] |= added["bits"].to_numpy().view(np.uint64)
+    return frequent, known, any(added["extend"].to_pylist())
 
 
 def _rank(counted: DataFrame, top: int, scratch: Scratch) -> DataFrame:
@@ -158,35 +163,42 @@ def _holds(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return ((known[s] & b) != 0) & ((known[t] & c) != 0)
 
 
+def _stretches(texts: pa.Array) -> Iterator[bytes]:
+    """All texts in stretches of about the same size; long texts are cut where phrases end."""
+    turn = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // CHUNK
+    cuts = [0, *np.flatnonzero(np.diff(turn)) + 1, len(texts)]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        data, at = "\n".join(texts.slice(a, b - a).to_pylist()).encode(), 0
+        while at < len(data):
+            stop = _BREAK.search(data, at + CHUNK)
+            end = stop.end() if stop else len(data)
+            yield data[at:end]
+            at = end
+
+
 def _counter(filters, longest: int):
-    """Count the words and the phrases whose parts are known, leaving out what an earlier pass has counted."""
+    """Occurrences of words and phrases in each stretch of text; the empty phrase occurs once a word."""
 
     def count(batches):
-        known, before = filters.value
         for batch in batches:
             langs = batch.column("lang")
             for lang in langs.unique().to_pylist():
-                texts = batch.column("text").filter(pc.equal(langs, lang)).to_pylist()
-                data, at = "\n".join(texts).encode(), 0
-                while at < len(data):
-                    stop = _BREAK.search(data, at + CHUNK)
-                    end = stop.end() if stop else len(data)
-                    yield from _count_piece(_Spans(data[at:end]), lang, known, before, longest)
-                    at = end
+                for data in _stretches(batch.column("text").filter(pc.equal(langs, lang))):
+                    yield from _count_stretch(_Spans(data), lang, *filters.value, longest)
 
     return count
 
 
-def _count_piece(spans: _Spans, lang: str, known: np.ndarray, before: np.ndarray | None, longest: int):
+def _count_stretch(spans: _Spans, lang: str, before: np.ndarray | None, known: np.ndarray, extend: bool, longest: int):
+    """A phrase is counted where its first and last part are open: held by the filter or, with ``extend``, around a phrase that is new in it."""
     n, seed = len(spans.start), _seed(lang)
     if before is None and n:
         yield _batch(lang, pa.array([""]), np.array([n]))
-    now = old = np.ones(n, bool)  # words and phrases counted in this pass, and in the one before it
+    now, new, old = np.ones(n, bool), np.zeros(n, bool), np.ones(n, bool)
     for words in range(1, longest + 1):
         if words > 1:
-            whole = spans.piece[words - 1 :] == spans.piece[: n - words + 1] if n >= words else np.zeros(0, bool)
-            now = whole & now[:-1] & now[1:]
-            old = whole & old[:-1] & old[1:]
+            whole = spans.piece[words - 1 :] == spans.piece[: max(n - words + 1, 0)]
+            now, new, old = whole & now[:-1] & now[1:], new[:-1] | new[1:], whole & old[:-1] & old[1:]
         at = np.flatnonzero(now)
         if not len(at):
             return
@@ -195,10 +207,14 @@ def _count_piece(spans: _Spans, lang: str, known: np.ndarray, before: np.ndarray
         _, first, counts = np.unique(hashes[fresh], return_index=True, return_counts=True)
         if len(first):
             yield _batch(lang, spans.strings(at[fresh][first], words), counts)
-        now, old = np.zeros(len(now), bool), old.copy()
-        now[at] = _holds(known, hashes)
+        held = _holds(known, hashes)
         if before is not None:
-            old[at] &= _holds(before, hashes)
+            known_before = _holds(before, hashes)
+            old[at] &= known_before
+            if extend:
+                new[at] |= held & ~known_before
+                held |= new[at]
+        now[at] = held
 
 
 def _batch(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
@@ -210,7 +226,7 @@ def _new_bits(filters, longest: int):
     """The marks of phrases that the filter lacks, and whether they are short enough to have extensions."""
 
     def mark(batches):
-        known = filters.value[0]
+        known = filters.value[1]
         for batch in batches:
             langs = batch.column("lang")
             for lang in langs.unique().to_pylist():
