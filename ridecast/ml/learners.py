@@ -1,43 +1,40 @@
-"""Forests and boosting built on the level-wise grower.
+"""Forests and boosting over shared row blocks.
 
-Several models train in one pass when they share rows: the weather and
-no-weather variants are the same rows with different allowed features, so
-both grow in the same levels.
+All models of a batch grow together: feature sets, cross-validation candidates and folds differ only in what their trees may see. Models with a
+held-out fold are scored on it from their running predictions and never stored; the others return as :class:`TreeEnsemble`.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.ml.binning import Binning
-from ridecast.ml.hist import grow_level_wise, tree_update_function
-from ridecast.ml.trees import Member, TreeEnsemble, TreeParams
+from ridecast.ml.grow import Tree, TreeParams
+from ridecast.ml.levels import NODES, STATE, Grower, to_blocks
+from ridecast.ml.trees import TreeEnsemble
+from ridecast.session import checkpoint_root
 
+#: Rounds between two stored states; a lost executor repeats at most that many.
+STORE_EVERY = 10
 
-def binned_rows(df: DataFrame, binning: Binning, label: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """(rid, y, b0..b{d-1}, extra...) with a stable row id, stored in the checkpoint folder."""
-    binned = binning.transform(df.select(*binning.features, label, *extra))
-    d = len(binning.features)
-    rows = binned.select(
-        F.monotonically_increasing_id().alias("rid"),
-        F.col(label).cast("double").alias("y"),
-        *[F.col("bins")[i].alias(f"b{i}") for i in range(d)],
-        *extra,
-    )
-    return rows.checkpoint(eager=True)
-
-
-def n_bins(binning: Binning) -> int:
-    return max(len(t) for t in binning.thresholds) + 2
 
+def binned_rows(df: DataFrame, binning: Binning, label: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The training rows as stored blocks; ``extra`` may name a ``fold`` column.
 
-def _feature_index(binning: Binning, subset: list[str]) -> list[int]:
-    return [binning.features.index(f) for f in subset]
+    Rows are drawn into samples by a hash of all their columns, so fits do not depend on how the table is partitioned.
+    """
+    keyed = binning.transform(df.withColumn("key_", F.xxhash64(*df.columns)))
+    fold = F.col("fold") if "fold" in extra else F.lit(-1)
+    bins = [F.col("bins")[i].alias(f"b{i}") for i in range(len(binning.features))]
+    rows = keyed.select(F.col("key_").alias("key"), F.col(label).cast("double").alias("y"), fold.cast("int").alias("fold"), *bins)
+    checkpoint_root(df.sparkSession)
+    return to_blocks(rows, len(binning.features)).checkpoint(eager=True)
 
 
 def max_features_count(spec: str | int | None, n: int) -> int | None:
@@ -56,48 +53,6 @@ class ForestSpec:
     max_features: str | int | None = None
 
 
-def fit_forest_batch(spark: SparkSession, rows: DataFrame, binning: Binning, jobs: list[dict],
-                     seed: int = 42) -> dict:
-    """Grow many forests in the same level passes.
-
-    ``jobs`` holds dicts with ``key``, ``features`` (names), ``spec``
-    (:class:`ForestSpec`) and optional ``holdout`` (a fold whose rows get
-    weight 0). Bootstrap samples are Poisson(1) row multiplicities drawn from
-    a hash of (seed, tree, row), so no sample is ever materialised. Returns
-    ``{key: TreeEnsemble}``.
-    """
-    members, weights, index = {}, {}, []
-    mt = 0
-    for job in jobs:
-        spec = job["spec"]
-        allowed = _feature_index(binning, job["features"])
-        k = max_features_count(spec.max_features, len(allowed))
-        p = TreeParams(**{**spec.params.__dict__, "max_features": k})
-        ids = []
-        for t in range(spec.trees):
-            members[mt] = Member(p, allowed, seed + t)
-            weights[mt] = {"kind": "bootstrap" if spec.bootstrap else "none", "seed": seed, "tree": t,
-                           "holdout": job.get("holdout")}
-            ids.append(mt)
-            mt += 1
-        index.append((job, ids))
-    tables = grow_level_wise(spark, rows, len(binning.features), n_bins(binning), members, weights, "label")
-    out = {}
-    for job, ids in index:
-        out[job["key"]] = TreeEnsemble.from_nodes(
-            binning.features, binning.thresholds, [tables[i] for i in ids], kind="mean",
-            meta={"family": "forest", "trees": len(ids), "key": str(job["key"])},
-        )
-    return out
-
-
-def fit_forests(spark: SparkSession, rows: DataFrame, binning: Binning, feature_sets: dict[str, list[str]],
-                spec: ForestSpec, seed: int = 42) -> dict[str, TreeEnsemble]:
-    """One forest (or single tree) per feature set, all trees grown together."""
-    jobs = [{"key": name, "features": cols, "spec": spec} for name, cols in feature_sets.items()]
-    return fit_forest_batch(spark, rows, binning, jobs, seed)
-
-
 @dataclass
 class BoostSpec:
     rounds: int = 100
@@ -109,84 +64,167 @@ class BoostSpec:
     min_leaf: int = 1
     max_features: str | int | None = None
 
+    @property
+    def params(self) -> TreeParams:
+        return TreeParams("newton", self.max_depth, self.min_split, self.min_leaf, None, self.l2, self.rate)
+
 
-def fit_boosting_batch(spark: SparkSession, rows: DataFrame, binning: Binning, jobs: list[dict],
-                       seed: int = 42, checkpoint_every: int = 10) -> dict:
-    """Second-order boosting for squared loss, many models advancing round by round together.
+def fit_batch(
+    spark: SparkSession, blocks: DataFrame, binning: Binning, jobs: list[dict], seed: int = 42, local_rows: int | None = None
+) -> tuple[dict, dict]:
+    """Fit all ``jobs`` in the same passes: dicts with ``key``, ``features``, ``spec`` and optionally ``holdout``, a fold to leave out.
 
-    ``jobs`` holds dicts with ``key``, ``features``, ``spec`` (:class:`BoostSpec`)
-    and optional ``holdout`` (a fold left out of that model's rows). Each model
-    starts from the mean label of its rows; each round fits one tree per model
-    to the current residuals with gain G_L^2/(n_L+l2) + G_R^2/(n_R+l2) -
-    G^2/(n+l2) and leaf value rate * G/(n+l2) (with l2 = 0, plain gradient
-    boosting with squared-error trees). ``subsample`` draws each round's rows
-    without replacement from a hash of (seed, round, row). The running
-    predictions are stored after every round and checkpointed every
-    ``checkpoint_every`` rounds.
+    A forest (:class:`ForestSpec`) averages its trees, on bootstrap samples drawn as Poisson(1) weights. Boosting (:class:`BoostSpec`) starts from the mean
+    label, and each round adds a tree fitted to the residuals. Returns the models by key and, for jobs with a held-out fold, (rows, mean squared
+    error) on it. ``local_rows`` sets when a node counts as small; the models are the same for any value.
     """
-    d = len(binning.features)
-    has_fold = "fold" in rows.columns
-    if has_fold:
-        per_fold = {r["fold"]: (r["n"], r["s"]) for r in rows.groupBy("fold").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("y").alias("s")).collect()}
-    total_n = rows.count() if not has_fold else sum(v[0] for v in per_fold.values())
-    total_s = rows.agg(F.sum("y")).first()[0] if not has_fold else sum(v[1] for v in per_fold.values())
-    members, specs, bases, parts = {}, {}, {}, []
-    for mt, job in enumerate(jobs):
-        spec = job["spec"]
-        allowed = _feature_index(binning, job["features"])
-        k = max_features_count(spec.max_features, len(allowed))
-        members[mt] = Member(
-            TreeParams("newton", spec.max_depth, spec.min_split, spec.min_leaf, k, spec.l2, spec.rate), allowed, seed
-        )
-        specs[mt] = spec
-        hold = job.get("holdout")
-        n, s = total_n, total_s
-        if hold is not None:
-            n, s = n - per_fold.get(hold, (0, 0.0))[0], s - per_fold.get(hold, (0, 0.0))[1]
-        bases[mt] = float(s / n) if n else 0.0
-        part = rows if hold is None else rows.filter(F.col("fold") != hold)
-        parts.append(part.select(F.lit(mt).alias("mt"), "*", F.lit(bases[mt]).alias("pred")))
-    cur = parts[0]
-    for p in parts[1:]:
-        cur = cur.unionByName(p)
-    cur = cur.persist()
-    schema = cur.schema
-    trees: dict[int, list[pd.DataFrame]] = {mt: [] for mt in members}
-    rounds = max(sp.rounds for sp in specs.values())
-    for rnd in range(rounds):
-        live = [mt for mt in members if specs[mt].rounds > rnd]
-        if len(live) < len(members) and rnd > 0 and any(specs[mt].rounds == rnd for mt in members):
-            cur = cur.filter(F.col("mt").isin(live))
-        rmembers = {mt: Member(members[mt].params, members[mt].features, seed + 7919 * rnd) for mt in live}
-        weights = {
-            mt: {"kind": "subsample" if specs[mt].subsample < 1.0 else "none", "seed": seed, "tree": rnd,
-                 "fraction": specs[mt].subsample}
-            for mt in live
-        }
-        tables = grow_level_wise(spark, cur, d, n_bins(binning), rmembers, weights, "residual")
-        for mt, t in tables.items():
-            trees[mt].append(t)
-        nxt = cur.mapInPandas(tree_update_function(tables, d), schema)
-        if (rnd + 1) % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
+    totals = _fold_totals(blocks)
+    n, s = (sum(t[i] for t in totals.values()) for i in (0, 1))
+    slots, bases = [], []
+    for job in jobs:
+        held = totals.get(job.get("holdout"), (0, 0.0))
+        boosts = isinstance(job["spec"], BoostSpec)
+        bases.append((s - held[1]) / max(n - held[0], 1) if boosts else 0.0)
+        slots.append(boosts or job.get("holdout") is not None)
+    thresholds = np.full((len(binning.features), 256), np.inf)
+    for i, t in enumerate(binning.thresholds):
+        thresholds[i, : len(t)] = t
+    width = max(len(t) for t in binning.thresholds) + 2
+    grower = Grower(blocks, thresholds, width, n, seed, local_rows)
+    store = _NodeStore(spark)
+    cur = blocks.mapInArrow(_start(bases), STATE) if any(slots) else blocks
+    forests = [i for i, job in enumerate(jobs) if isinstance(job["spec"], ForestSpec)]
+    for scored in (True, False):
+        trees, owner = [], []
+        for i in forests:
+            if (jobs[i].get("holdout") is not None) == scored:
+                spec = jobs[i]["spec"]
+                first = _tree(jobs[i], binning, i, seed, not scored)
+                trees += [replace(first, seed=seed + t, sample=(t, None) if spec.bootstrap else None, share=1 / spec.trees) for t in range(spec.trees)]
+                owner += [(i, t) for t in range(spec.trees)]
+        if trees:
+            state, finished, top = grower.grow(cur, trees, scored)
+            if scored:
+                cur = state.checkpoint(eager=True)
+                if finished:
+                    finished.unpersist()
+            else:
+                store.add(finished, top, owner)
+                store.write()
+    rounds = max((job["spec"].rounds for job in jobs if isinstance(job["spec"], BoostSpec)), default=0)
+    held, cur = [], cur.persist() if rounds else cur
+    for r in range(rounds):
+        live = [i for i, job in enumerate(jobs) if isinstance(job["spec"], BoostSpec) and job["spec"].rounds > r]
+        trees = []
+        for i in live:
+            share = jobs[i]["spec"].subsample
+            first = _tree(jobs[i], binning, i, seed, jobs[i].get("holdout") is None)
+            trees.append(replace(first, seed=seed + 7919 * r, sample=(r, share) if share < 1 else None))
+        state, finished, top = grower.grow(cur, trees, True)
+        if any(t.keep for t in trees):
+            store.add(finished, top, [(i, r) for i in live])
+        held += [cur, finished] if finished else [cur]
+        if (r + 1) % STORE_EVERY == 0 or r + 1 == rounds:
+            cur = state.checkpoint(eager=True)
+            store.write()
+            for df in held:
+                df.unpersist()
+            held = []
         else:
-            nxt = nxt.persist()
-            nxt.count()
-        cur.unpersist()
-        cur = nxt
-    cur.unpersist()
-    out = {}
-    for mt, job in enumerate(jobs):
-        out[job["key"]] = TreeEnsemble.from_nodes(
-            binning.features, binning.thresholds, trees[mt], kind="sum", base=bases[mt],
-            meta={"family": "boosting", "rounds": specs[mt].rounds, "key": str(job["key"])},
-        )
-    return out
-
-
-def fit_boosting(spark: SparkSession, rows: DataFrame, binning: Binning, feature_sets: dict[str, list[str]],
-                 spec: BoostSpec, seed: int = 42) -> dict[str, TreeEnsemble]:
-    """One boosting model per feature set (see :func:`fit_boosting_batch`)."""
-    jobs = [{"key": name, "features": cols, "spec": spec} for name, cols in feature_sets.items()]
-    return fit_boosting_batch(spark, rows, binning, jobs, seed)
+            cur = state.persist()
+    errors = _held_out_errors(cur, {i: job["holdout"] for i, job in enumerate(jobs) if job.get("holdout") is not None})
+    models = {}
+    for i, job in enumerate(jobs):
+        if job.get("holdout") is None:
+            spec = job["spec"]
+            kind, trees = ("sum", spec.rounds) if isinstance(spec, BoostSpec) else ("mean", spec.trees)
+            nodes = store.read().where(F.col("model") == i).drop("model")
+            models[job["key"]] = TreeEnsemble(binning.features, nodes, trees, kind, bases[i])
+    return models, {jobs[i]["key"]: e for i, e in errors.items()}
+
+
+def _tree(job: dict, binning: Binning, slot: int, seed: int, keep: bool) -> Tree:
+    features = tuple(binning.features.index(f) for f in job["features"])
+    params = replace(job["spec"].params, max_features=max_features_count(job["spec"].max_features, len(features)))
+    return Tree(params, features, seed, None, job.get("holdout"), slot, 1.0, keep)
+
+
+class _NodeStore:
+    """The nodes of all kept trees of a batch, written by the executors."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.path, self.waiting = spark, f"{checkpoint_root(spark)}/ridecast/trees-{uuid.uuid4().hex[:12]}", []
+        self.schema = "model int, " + NODES
+
+    def add(self, finished: DataFrame | None, top, owner: list[tuple[int, int]]) -> None:
+        """``owner`` names the model and the tree number of each tree."""
+        names = [c.split()[0] for c in NODES.split(", ")[1:]]
+        pick = lambda k: F.get(F.lit([o[k] for o in owner]), F.col("owner")).cast("int")
+        if finished:
+            self.waiting.append(finished.where("owner is not null").select(pick(0).alias("model"), pick(1).alias("tree"), *names))
+        self.waiting.append(self.spark.createDataFrame([(*owner[r[0]], *r[1:]) for r in top()], self.schema))
+
+    def write(self) -> None:
+        if self.waiting:
+            both = self.waiting[0]
+            for df in self.waiting[1:]:
+                both = both.unionByName(df)
+            both.write.mode("append").parquet(self.path)
+            self.waiting = []
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+
+def _start(bases: list[float]):
+    def run(batches):
+        for batch in batches:
+            pred = [np.repeat(np.array(bases), n).tobytes() for n in batch.column("n").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("pred"), "pred", pa.array(pred, pa.binary()))
+
+    return run
+
+
+def _fold_totals(blocks: DataFrame) -> dict[int, tuple[int, float]]:
+    """Rows and label sum of each fold."""
+
+    def run(batches):
+        for batch in batches:
+            for y, fold in zip(batch.column("y").to_pylist(), batch.column("fold").to_pylist()):
+                y, fold = np.frombuffer(y, float), np.frombuffer(fold, np.int8)
+                k = np.unique(fold)
+                sums = [float(y[fold == f].sum()) for f in k]
+                yield pa.RecordBatch.from_arrays([pa.array(k.astype(np.int32)), pa.array([int((fold == f).sum()) for f in k]), pa.array(sums)], ["fold", "n", "s"])
+
+    sums = blocks.mapInArrow(run, "fold int, n long, s double").groupBy("fold").agg(F.sum("n"), F.sum("s"))
+    return {f: (n, s) for f, n, s in sums.collect()}
+
+
+def _held_out_errors(state: DataFrame, holdouts: dict[int, int]) -> dict[int, tuple[int, float]]:
+    """Rows and mean squared error of each model on the fold that it has not seen."""
+    if not holdouts:
+        return {}
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for y, fold, pred in zip(*(batch.column(c).to_pylist() for c in ("y", "fold", "pred"))):
+                y, fold = np.frombuffer(y, float), np.frombuffer(fold, np.int8)
+                pred = np.frombuffer(pred, float).reshape(-1, len(y))
+                inside = {f: fold == f for f in set(holdouts.values())}
+                out += [(i, int(inside[f].sum()), float(((y - pred[i])[inside[f]] ** 2).sum())) for i, f in holdouts.items()]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["model", "n", "sse"])
+
+    sums = state.mapInArrow(run, "model long, n long, sse double").groupBy("model").agg(F.sum("n"), F.sum("sse"))
+    return {i: (n, sse / n) for i, n, sse in sums.collect() if n}
+
+
+def fit_forests(
+    spark: SparkSession, blocks: DataFrame, binning: Binning, feature_sets: dict[str, list[str]], spec: ForestSpec | BoostSpec, seed: int = 42
+) -> dict[str, TreeEnsemble]:
+    """One model per feature set, all grown together."""
+    return fit_batch(spark, blocks, binning, [{"key": name, "features": cols, "spec": spec} for name, cols in feature_sets.items()], seed)[0]
+
+
+fit_boosting = fit_forests

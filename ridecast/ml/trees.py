@@ -1,477 +1,124 @@
-"""Level-wise histogram tree learning on Spark.
-
-Many trees grow together: the trees of a forest, boosting models of several
-feature sets, or cross-validation candidates and folds. The state is one row
-per (tree, training row) holding the row's current node. Each level runs one
-aggregate - weight ``n`` and weighted target sum ``s`` per
-(tree, node, feature, bin) - and finds every node's best split with window
-functions in Spark. Only one row per node reaches the driver, which records
-the node and numbers its children; rows then move to their children through
-a join with that level's split table.
-
-Split criteria (gain = f(left) + f(right) - f(parent)):
-
-* ``squared``: f = s^2 / n, the reduction in squared error; leaf value s / n.
-* ``poisson``: f = s * ln(s / n), half the Poisson-deviance reduction; each
-  child needs s > 0; leaf value s / n (labels must be non-negative).
-* ``newton``: f = s^2 / (n + l2) over residual sums, second-order boosting
-  for squared loss; leaf value leaf_scale * s / (n + l2).
-
-Ties go to the lower feature index, then the lower bin.
-"""
+"""Fitted trees as a table of nodes, and scoring rows with them."""
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-CRITERIA = {"squared": 0, "poisson": 1, "newton": 2}
-NO_DEPTH_LIMIT = 1 << 30
-
-
-@dataclass(frozen=True)
-class TreeParams:
-    criterion: str = "squared"
-    max_depth: int | None = None
-    min_split: int = 2
-    min_leaf: int = 1
-    max_features: int | None = None
-    l2: float = 0.0
-    leaf_scale: float = 1.0
-
-
-@dataclass
-class Member:
-    """One tree of a batch: its parameters and the feature indices it may split on."""
-
-    params: TreeParams
-    features: list[int]
-    seed: int = 0
-
-
-def poisson_weight(seed: int, tree, rid) -> F.Column:
-    """Bootstrap multiplicity of a row in a tree: a Poisson(1) draw from a hash of (seed, tree, row)."""
-    u = (F.abs(F.xxhash64(F.lit(seed), tree, rid)) % F.lit(1 << 30)) / F.lit(float(1 << 30))
-    cdf = np.cumsum([np.exp(-1.0) / np.prod(np.arange(1, k + 1)) for k in range(12)])
-    w = F.lit(0)
-    for c in cdf:
-        w = w + F.when(u > F.lit(float(c)), 1).otherwise(0)
-    return w.cast("double")
-
-
-def uniform(seed: int, *cols) -> F.Column:
-    """A uniform [0, 1) draw from a hash of the seed and ``cols``."""
-    return (F.abs(F.xxhash64(F.lit(seed), *cols)) % F.lit(1 << 30)) / F.lit(float(1 << 30))
-
-
-def _sample_features(allowed: list[int], k: int | None, key: tuple) -> list[int]:
-    if k is None or k >= len(allowed):
-        return list(allowed)
-    rng = np.random.default_rng(abs(hash(key)) % (1 << 63))
-    return sorted(int(v) for v in rng.choice(allowed, size=k, replace=False))
-
-
-def _best_splits(hist: pd.DataFrame, members: dict[int, Member], depth: int) -> pd.DataFrame:
-    """Best split of every node from its histogram, vectorised over all nodes of all trees.
-
-    ``hist`` has one row per (mt, node, f, bin) with weight ``n`` and
-    weighted target sum ``s``. Returns one row per (mt, node) with the node
-    totals and, where a valid split exists, its feature, bin and gain.
-    """
-    h = hist.sort_values(["mt", "node", "f", "bin"], kind="stable").reset_index(drop=True)
-    grp = h.groupby(["mt", "node", "f"], sort=False)
-    nl = grp["n"].cumsum().to_numpy()
-    sl = grp["s"].cumsum().to_numpy()
-    nt = grp["n"].transform("sum").to_numpy()
-    st = grp["s"].transform("sum").to_numpy()
-    mt = h["mt"].to_numpy()
-    keys = sorted(members)
-    pos = np.searchsorted(np.array(keys), mt)
-    crit = np.array([CRITERIA[members[k].params.criterion] for k in keys])[pos]
-    min_leaf = np.array([members[k].params.min_leaf for k in keys], float)[pos]
-    min_split = np.array([members[k].params.min_split for k in keys], float)[pos]
-    max_depth = np.array(
-        [members[k].params.max_depth if members[k].params.max_depth is not None else NO_DEPTH_LIMIT for k in keys]
-    )[pos]
-    l2 = np.array([members[k].params.l2 for k in keys], float)[pos]
-    nr, sr = nt - nl, st - sl
-    with np.errstate(divide="ignore", invalid="ignore"):
-        def xlogx(sv, nv):
-            return np.where((sv > 0) & (nv > 0), sv * np.log(np.where(sv > 0, sv, 1) / np.where(nv > 0, nv, 1)), 0.0)
-
-        def sq(sv, nv):
-            return np.where(nv > 0, sv * sv / np.where(nv > 0, nv, 1), 0.0)
 
-        squared = sq(sl, nl) + sq(sr, nr) - sq(st, nt)
-        poisson = xlogx(sl, nl) + xlogx(sr, nr) - xlogx(st, nt)
-        newton = sq(sl, nl + l2) + sq(sr, nr + l2) - sq(st, nt + l2)
-    gain = np.where(crit == 0, squared, np.where(crit == 1, poisson, newton))
-    valid = (nl >= min_leaf) & (nr >= min_leaf) & (nt >= min_split) & (depth < max_depth)
-    valid &= (crit != 1) | ((sl > 0) & (sr > 0))
-    scale = np.abs(sq(st, nt + l2)) + 1.0
-    valid &= gain > scale * 1e-11
-    h = h.assign(nl=nl, nt=nt, st=st, gain=np.where(valid, gain, -np.inf), good=valid)
-    h = h.sort_values(["mt", "node", "good", "gain", "f", "bin"], ascending=[True, True, False, False, True, True],
-                      kind="stable")
-    return h.groupby(["mt", "node"], sort=False).head(1).reset_index(drop=True)
+from ridecast.ml.grow import TreeParams
 
-
-def grow(
-    spark: SparkSession,
-    state: DataFrame,
-    members: dict[int, Member],
-    carry: tuple[str, ...] = (),
-    keep_rows: bool = False,
-    materialize_every: int = 1,
-    checkpoint_every: int = 4,
-) -> tuple[dict[int, pd.DataFrame], DataFrame | None]:
-    """Grow one tree per member; ``state`` has columns mt, rid, w, g, bins (plus ``carry``).
-
-    Per level, the histogram aggregate runs on the executors and only the
-    histogram - bounded by nodes x features x bins, independent of the row
-    count - is collected; the split search is vectorised on the driver. Rows
-    move to their children through a join with that level's small split
-    table. The state is stored every ``materialize_every`` levels (and
-    checkpointed every ``checkpoint_every`` stores); in between the plan stays
-    a short chain of broadcast joins over the last stored state.
-
-    Returns the node table of each member (columns node, depth, feature, bin,
-    left, right, n, s, gain, value) and, with ``keep_rows``, the final state
-    whose ``node`` is each row's leaf.
-    """
-    root_sel = spark.createDataFrame(
-        [(mt, _sample_features(m.features, m.params.max_features, (m.seed, mt, 0, 0))) for mt, m in members.items()],
-        "mt int, fsel array<int>",
-    )
-    cur = state.join(F.broadcast(root_sel), "mt").withColumn("node", F.lit(0)).withColumn("done", F.lit(False))
-    cols = ["mt", "rid", "w", "g", "bins", *carry]
-    records: dict[int, list[dict]] = {mt: [] for mt in members}
-    next_id = {mt: 1 for mt in members}
-    depth = 0
-    stored: list[DataFrame] = []
-    stores = 0
-    while True:
-        active = cur.filter(~F.col("done"))
-        hist = (
-            active.select("mt", "node", "w", "g", "bins", F.explode("fsel").alias("f"))
-            .select(
-                "mt", "node", "f", F.element_at("bins", F.col("f") + 1).alias("bin"), "w",
-                (F.col("w") * F.col("g")).alias("wg"),
-            )
-            .groupBy("mt", "node", "f", "bin")
-            .agg(F.sum("w").alias("n"), F.sum("wg").alias("s"))
-            .toPandas()
-        )
-        if hist.empty:
-            break
-        best = _best_splits(hist, members, depth)
-        moves = []
-        for r in best.itertuples(index=False):
-            m = members[int(r.mt)]
-            p = m.params
-            if p.criterion == "newton":
-                value = p.leaf_scale * r.st / (r.nt + p.l2)
-            else:
-                value = r.st / r.nt if r.nt > 0 else 0.0
-            rec = {
-                "node": int(r.node), "depth": depth, "feature": -1, "bin": -1, "left": -1, "right": -1,
-                "n": float(r.nt), "s": float(r.st), "gain": 0.0, "value": float(value),
-            }
-            if r.good:
-                left, right = next_id[int(r.mt)], next_id[int(r.mt)] + 1
-                next_id[int(r.mt)] += 2
-                rec.update(feature=int(r.f), bin=int(r.bin), left=left, right=right, gain=float(r.gain))
-                moves.append(
-                    (
-                        int(r.mt), int(r.node), int(r.f), int(r.bin), left, right,
-                        _sample_features(m.features, p.max_features, (m.seed, int(r.mt), depth + 1, left)),
-                        _sample_features(m.features, p.max_features, (m.seed, int(r.mt), depth + 1, right)),
-                    )
-                )
-            records[int(r.mt)].append(rec)
-        if not moves:
-            break
-        mv = spark.createDataFrame(
-            moves,
-            "mt int, node int, _f int, _b int, _l int, _r int, _lsel array<int>, _rsel array<int>",
-        )
-        goes_left = F.element_at("bins", F.col("_f") + 1) <= F.col("_b")
-        if keep_rows:
-            joined = cur.join(F.broadcast(mv), ["mt", "node"], "left")
-            moved = F.col("_l").isNotNull()
-            nxt = joined.select(
-                *cols,
-                F.when(~moved, F.col("node")).when(goes_left, F.col("_l")).otherwise(F.col("_r")).alias("node"),
-                F.when(~moved, F.col("fsel")).when(goes_left, F.col("_lsel")).otherwise(F.col("_rsel")).alias("fsel"),
-                (~moved).alias("done"),
-            )
-        else:
-            joined = cur.filter(~F.col("done")).join(F.broadcast(mv), ["mt", "node"])
-            nxt = joined.select(
-                *cols,
-                F.when(goes_left, F.col("_l")).otherwise(F.col("_r")).alias("node"),
-                F.when(goes_left, F.col("_lsel")).otherwise(F.col("_rsel")).alias("fsel"),
-                F.lit(False).alias("done"),
-            )
-        depth += 1
-        if depth % materialize_every == 0:
-            stores += 1
-            if stores % checkpoint_every == 0:
-                nxt = nxt.checkpoint(eager=True)
-            else:
-                nxt = nxt.persist()
-                nxt.count()
-            for old in stored:
-                old.unpersist()
-            stored = [nxt]
-        cur = nxt
-    tables = {mt: pd.DataFrame(recs) for mt, recs in records.items()}
-    if keep_rows:
-        return tables, cur
-    for old in stored:
-        old.unpersist()
-    return tables, None
-
-
-def _node_expr(records: list[dict], frontier: set[int]) -> F.Column:
-    """Node of a row in a partly grown tree: a frontier node id, or -1 at a finished leaf."""
-    by_id = {r["node"]: r for r in records}
-
-    def build(node: int) -> F.Column:
-        r = by_id.get(node)
-        if r is None:
-            return F.lit(node if node in frontier else -1)
-        if r["feature"] < 0:
-            return F.lit(-1)
-        test = F.element_at("bins", F.lit(r["feature"] + 1)) <= F.lit(r["bin"])
-        return F.when(test, build(r["left"])).otherwise(build(r["right"]))
-
-    return build(0)
-
-
-def leaf_value_expr(records: list[dict]) -> F.Column:
-    """Value of the leaf a row reaches in a finished tree, over the ``bins`` column."""
-    by_id = {r["node"]: r for r in records}
-
-    def build(node: int) -> F.Column:
-        r = by_id[node]
-        if r["feature"] < 0:
-            return F.lit(float(r["value"]))
-        test = F.element_at("bins", F.lit(r["feature"] + 1)) <= F.lit(r["bin"])
-        return F.when(test, build(r["left"])).otherwise(build(r["right"]))
-
-    return build(0)
-
-
-def grow_shallow(spark: SparkSession, rows: DataFrame, members: dict[int, Member]) -> dict[int, pd.DataFrame]:
-    """Grow one shallow tree per member without moving rows between levels.
-
-    ``rows`` (columns mt, w, g, bins) should be stored once by the caller.
-    Each level computes every row's node with a CASE expression built from
-    the splits found so far, so a level is a single histogram aggregate. For
-    bounded-depth trees (boosting) the expression stays small.
-    """
-    records: dict[int, list[dict]] = {mt: [] for mt in members}
-    frontier: dict[int, set[int]] = {mt: {0} for mt in members}
-    fsel: dict[tuple[int, int], list[int]] = {
-        (mt, 0): _sample_features(m.features, m.params.max_features, (m.seed, mt, 0, 0)) for mt, m in members.items()
-    }
-    next_id = {mt: 1 for mt in members}
-    depth = 0
-    while any(frontier.values()):
-        node = None
-        for mt in members:
-            if not frontier[mt]:
-                continue
-            e = _node_expr(records[mt], frontier[mt])
-            node = F.when(F.col("mt") == mt, e) if node is None else node.when(F.col("mt") == mt, e)
-        node = node.otherwise(F.lit(-1))
-        sel_rows = [(mt, n, fs) for (mt, n), fs in fsel.items() if n in frontier[mt]]
-        sel = spark.createDataFrame(sel_rows, "mt int, node int, fsel array<int>")
-        hist = (
-            rows.select("mt", node.alias("node"), "w", "g", "bins")
-            .filter(F.col("node") >= 0)
-            .join(F.broadcast(sel), ["mt", "node"])
-            .select("mt", "node", "w", "g", "bins", F.explode("fsel").alias("f"))
-            .select(
-                "mt", "node", "f", F.element_at("bins", F.col("f") + 1).alias("bin"), "w",
-                (F.col("w") * F.col("g")).alias("wg"),
-            )
-            .groupBy("mt", "node", "f", "bin")
-            .agg(F.sum("w").alias("n"), F.sum("wg").alias("s"))
-            .toPandas()
-        )
-        new_frontier: dict[int, set[int]] = {mt: set() for mt in members}
-        if not hist.empty:
-            best = _best_splits(hist, members, depth)
-            seen = set()
-            for r in best.itertuples(index=False):
-                mt = int(r.mt)
-                m = members[mt]
-                p = m.params
-                seen.add((mt, int(r.node)))
-                if p.criterion == "newton":
-                    value = p.leaf_scale * r.st / (r.nt + p.l2)
-                else:
-                    value = r.st / r.nt if r.nt > 0 else 0.0
-                rec = {
-                    "node": int(r.node), "depth": depth, "feature": -1, "bin": -1, "left": -1, "right": -1,
-                    "n": float(r.nt), "s": float(r.st), "gain": 0.0, "value": float(value),
-                }
-                if r.good:
-                    left, right = next_id[mt], next_id[mt] + 1
-                    next_id[mt] += 2
-                    rec.update(feature=int(r.f), bin=int(r.bin), left=left, right=right, gain=float(r.gain))
-                    new_frontier[mt] |= {left, right}
-                    for child in (left, right):
-                        fsel[(mt, child)] = _sample_features(m.features, p.max_features, (m.seed, mt, depth + 1, child))
-                records[mt].append(rec)
-        for mt in members:
-            for n in frontier[mt]:
-                if (mt, n) not in {(a, b) for a, b in seen} if not hist.empty else True:
-                    records[mt].append({
-                        "node": n, "depth": depth, "feature": -1, "bin": -1, "left": -1, "right": -1,
-                        "n": 0.0, "s": 0.0, "gain": 0.0, "value": 0.0,
-                    })
-        frontier = new_frontier
-        depth += 1
-    return {mt: pd.DataFrame(recs) for mt, recs in records.items()}
+#: Up to so many nodes (about 100 MB) a whole model is sent to the tasks that score. Of larger ones only the top levels are.
+SENT_NODES, TOP_DEPTH = 2_000_000, 8
 
 
 @dataclass
 class TreeEnsemble:
-    """Fitted trees over raw feature values: x[feature] <= threshold goes left.
+    """Trees over raw feature values: x[feature] <= threshold goes left.
 
-    ``kind`` is 'mean' (forests: average of trees) or 'sum' (boosting: base
-    plus the sum of trees).
+    ``nodes`` has one row per (tree, node), and every tree starts at node 0. ``kind`` is 'mean' (forests: average of trees) or 'sum' (boosting: base plus
+    the sum of trees).
     """
 
     features: list[str]
-    trees: list[pd.DataFrame]
+    nodes: DataFrame
+    trees: int
     kind: str = "mean"
     base: float = 0.0
-    meta: dict | None = None
 
-    @classmethod
-    def from_nodes(cls, features, thresholds, tables, kind="mean", base=0.0, meta=None) -> "TreeEnsemble":
-        trees = []
-        for t in tables:
-            t = t.sort_values("node").reset_index(drop=True)
-            thr = [
-                thresholds[int(f)][int(b)] if f >= 0 else np.nan for f, b in zip(t["feature"], t["bin"])
-            ]
-            t = t.assign(threshold=np.asarray(thr, dtype=float))
-            trees.append(t)
-        return cls(list(features), trees, kind, float(base), meta or {})
+    def transform(self, df: DataFrame, output: str = "prediction", sent_nodes: int = SENT_NODES) -> DataFrame:
+        """Add the prediction of every row. Models of more than ``sent_nodes`` nodes are joined level by level below their top."""
+        if self.nodes.count() <= sent_nodes:
+            return df.withColumn(output, self._walk(self.nodes, "double"))
+        return self._transform_by_joins(df, output)
 
-    def packed(self) -> dict:
-        """All trees in flat arrays with global node indices, for vectorised scoring."""
-        feature, thr, left, right, value, roots = [], [], [], [], [], []
-        offset = 0
-        max_depth = 0
-        for t in self.trees:
-            index = {int(n): i for i, n in enumerate(t["node"])}
-            roots.append(offset + index[0])
-            feature.append(t["feature"].to_numpy(np.int64))
-            thr.append(t["threshold"].to_numpy(float))
-            left.append(np.array([offset + index[int(c)] if c >= 0 else -1 for c in t["left"]], np.int64))
-            right.append(np.array([offset + index[int(c)] if c >= 0 else -1 for c in t["right"]], np.int64))
-            value.append(t["value"].to_numpy(float))
-            max_depth = max(max_depth, int(t["depth"].max()))
-            offset += len(t)
-        cat = (lambda parts, dt: np.concatenate(parts).astype(dt) if parts else np.zeros(0, dt))
-        return {
-            "feature": cat(feature, np.int64), "threshold": cat(thr, float), "left": cat(left, np.int64),
-            "right": cat(right, np.int64), "value": cat(value, float), "roots": np.array(roots, np.int64),
-            "max_depth": max_depth, "kind": self.kind, "base": self.base,
-        }
-
-    def predict_column(self, spark: SparkSession, columns: list[str] | None = None) -> F.Column:
-        """A vectorised (Arrow-batched) prediction column over the model's feature columns."""
-        bc = spark.sparkContext.broadcast(self.packed())
-        cols = columns or self.features
+    def _walk(self, nodes: DataFrame, result: str) -> F.Column:
+        """The summed prediction of a row, or with ``array<long>`` the node that it reaches in each tree."""
+        packed = nodes.sparkSession.sparkContext.broadcast(_packed(nodes, self.trees))
+        kind, base = self.kind, self.base
 
         # Self-contained so that it is shipped to the Python workers by value.
-        @F.pandas_udf(T.DoubleType())
-        def predict(*series: pd.Series) -> pd.Series:
+        @F.pandas_udf(result)
+        def walk(*series: pd.Series) -> pd.Series:
             import numpy as np
             import pandas as pd
 
-            m = bc.value
+            m = packed.value
             x = np.column_stack([s.to_numpy(dtype=float) for s in series])
-            n = len(x)
-            total = np.zeros(n)
-            rows = np.arange(n)
+            rows, total, reached = np.arange(len(x)), np.zeros(len(x)), []
             for root in m["roots"]:
-                idx = np.full(n, root, dtype=np.int64)
-                for _ in range(m["max_depth"] + 1):
-                    f = m["feature"][idx]
-                    leaf = f < 0
-                    if leaf.all():
+                at = np.full(len(x), root)
+                while True:
+                    feature = m["feature"][at]
+                    inner = feature >= 0
+                    if not inner.any():
                         break
-                    xv = x[rows, np.where(leaf, 0, f)]
-                    go_left = xv <= m["threshold"][idx]
-                    idx = np.where(leaf, idx, np.where(go_left, m["left"][idx], m["right"][idx]))
-                total += m["value"][idx]
-            if m["kind"] == "mean":
-                return pd.Series(total / max(len(m["roots"]), 1))
-            return pd.Series(m["base"] + total)
-
-        return predict(*[F.col(c) for c in cols])
-
-    def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
-        return df.withColumn(output, self.predict_column(df.sparkSession))
+                    left = x[rows, np.maximum(feature, 0)] <= m["threshold"][at]
+                    at = np.where(inner, np.where(left, m["left"][at], m["right"][at]), at)
+                total += m["value"][at]
+                reached.append(m["node"][at])
+            if result != "double":
+                return pd.Series(list(np.column_stack(reached)))
+            return pd.Series(total / len(reached) if kind == "mean" else base + total)
+
+        return walk(*[F.col(c) for c in self.features])
+
+    def _transform_by_joins(self, df: DataFrame, output: str) -> DataFrame:
+        """Rows meet the nodes of large trees in joins, one level at a time; no task or driver holds a whole model."""
+        # Numbered once and stored, since every level joins back to these rows.
+        rows = df.withColumn("row_", F.monotonically_increasing_id()).checkpoint(eager=True)
+        top = self.nodes.where(F.col("depth") <= TOP_DEPTH)
+        below = top.withColumn("feature", F.when(F.col("depth") < TOP_DEPTH, F.col("feature")).otherwise(-1))
+        x = F.array(*[F.col(c).cast("double") for c in self.features]).alias("x")
+        at = rows.select("row_", x, F.posexplode(self._walk(below, "array<long>")).alias("tree", "node"))
+        parts, going = [], at.checkpoint(eager=True)
+        while True:
+            met = going.join(self.nodes.select("tree", "node", "feature", "threshold", "left", "right", "value"), ["tree", "node"]).checkpoint(eager=True)
+            parts.append(met.where("feature < 0").select("row_", "value"))
+            inner = met.where("feature >= 0")
+            if inner.isEmpty():
+                break
+            side = F.when(F.get("x", F.col("feature")) <= F.col("threshold"), F.col("left")).otherwise(F.col("right"))
+            going = inner.select("row_", "x", "tree", side.alias("node"))
+        values = parts[0]
+        for part in parts[1:]:
+            values = values.unionByName(part)
+        total = F.sum("value") / self.trees if self.kind == "mean" else F.sum("value") + self.base
+        return rows.join(values.groupBy("row_").agg(total.alias(output)), "row_", "left").drop("row_")
 
     def feature_importances(self) -> pd.DataFrame:
         """Gain per feature summed over all splits of all trees, normalised to sum to 1."""
         total = np.zeros(len(self.features))
-        for t in self.trees:
-            split = t[t["feature"] >= 0]
-            np.add.at(total, split["feature"].to_numpy(int), split["gain"].to_numpy(float))
-        s = total.sum()
-        share = total / s if s > 0 else total
-        return pd.DataFrame({"feature": self.features, "importance": share})
+        for f, gain in self.nodes.where("feature >= 0").groupBy("feature").agg(F.sum("gain")).collect():
+            total[f] = gain
+        return pd.DataFrame({"feature": self.features, "importance": total / total.sum() if total.sum() > 0 else total})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        nodes = pd.concat([t.assign(tree=i) for i, t in enumerate(self.trees)], ignore_index=True)
-        spark.createDataFrame(nodes).write.mode("overwrite").parquet(f"{path}/nodes")
-        meta = {"features": self.features, "kind": self.kind, "base": self.base, "meta": self.meta}
+        meta = {"features": self.features, "trees": self.trees, "kind": self.kind, "base": self.base}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/meta")
+        self.nodes.write.mode("overwrite").parquet(f"{path}/nodes")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeEnsemble":
         meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-        nodes = spark.read.parquet(f"{path}/nodes").toPandas()
-        trees = [g.drop(columns="tree").sort_values("node").reset_index(drop=True) for _, g in nodes.groupby("tree")]
-        return cls(meta["features"], trees, meta["kind"], meta["base"], meta.get("meta"))
+        return cls(meta["features"], spark.read.parquet(f"{path}/nodes"), meta["trees"], meta["kind"], meta["base"])
 
 
-def score_matrix(m: dict, x: np.ndarray) -> np.ndarray:
-    """Predictions of packed trees ``m`` for the rows of ``x``."""
-    n = len(x)
-    total = np.zeros(n)
-    rows = np.arange(n)
-    for root in m["roots"]:
-        idx = np.full(n, root, dtype=np.int64)
-        for _ in range(m["max_depth"] + 1):
-            f = m["feature"][idx]
-            leaf = f < 0
-            if leaf.all():
-                break
-            xv = x[rows, np.where(leaf, 0, f)]
-            go_left = xv <= m["threshold"][idx]
-            idx = np.where(leaf, idx, np.where(go_left, m["left"][idx], m["right"][idx]))
-        total += m["value"][idx]
-    if m["kind"] == "mean":
-        return total / max(len(m["roots"]), 1)
-    return m["base"] + total
+def _packed(nodes: DataFrame, trees: int) -> dict[str, np.ndarray]:
+    """Nodes in flat arrays whose children are places in the same arrays."""
+    table = nodes.select("tree", "node", "feature", "threshold", "left", "right", "value").toArrow()
+    m = {c: table[c].to_numpy() for c in table.column_names}
+    order = np.lexsort((m["node"], m["tree"]))
+    m = {c: v[order] for c, v in m.items()}
+    bounds = np.searchsorted(m["tree"], np.arange(trees + 1))
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        for side in ("left", "right"):
+            m[side][a:b] = a + np.searchsorted(m["node"][a:b], m[side][a:b])
+    return m | {"roots": bounds[:-1]}
 
 
-def params_dict(p: TreeParams) -> dict:
-    return asdict(p)
+__all__ = ["TreeEnsemble", "TreeParams"]

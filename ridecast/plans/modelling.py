@@ -17,7 +17,7 @@ from ridecast import config
 from ridecast.functions.units import floor_count
 from ridecast.ml import linear
 from ridecast.ml.binning import Binning
-from ridecast.ml.learners import BoostSpec, ForestSpec, binned_rows, fit_boosting, fit_forests
+from ridecast.ml.learners import BoostSpec, ForestSpec, binned_rows, fit_forests
 from ridecast.ml.metrics import extra_metrics, regression_metrics
 from ridecast.ml.trees import TreeEnsemble, TreeParams
 from ridecast.plans import requests as request_plans
@@ -34,6 +34,9 @@ BASE_FOREST = ForestSpec(TreeParams("poisson", 10, 14, 7), trees=70, bootstrap=T
 BASE_TREE = ForestSpec(TreeParams("poisson", None, 2, 1), trees=1, bootstrap=False, max_features=None)
 BASE_GRADIENT_BOOSTING = BoostSpec(rounds=100, rate=0.1, max_depth=3, l2=0.0, min_split=2, min_leaf=1)
 BASE_REGULARIZED_BOOSTING = BoostSpec(rounds=100, rate=0.3, max_depth=6, l2=1.0, min_split=2, min_leaf=1)
+BASE_SPECS = {
+    "tree": BASE_TREE, "forest": BASE_FOREST, "gradient_boosting": BASE_GRADIENT_BOOSTING, "regularized_boosting": BASE_REGULARIZED_BOOSTING,
+}
 BASE_ELASTIC_NET = {"alpha": 1.0, "l1_ratio": 0.5, "components": None}
 # The chosen model: 50 Poisson trees, depth 100, sqrt features per split, split 14, leaf 7.
 FINAL_FOREST = ForestSpec(TreeParams("poisson", 100, 14, 7), trees=50, bootstrap=True, max_features="sqrt")
@@ -78,16 +81,7 @@ def base_tree_models(spark: SparkSession, data_dir: str, family: str) -> dict[st
         return loaded
     split = model_rows(spark, data_dir)
     binning, rows = _binned(split)
-    if family == "tree":
-        models = fit_forests(spark, rows, binning, FEATURE_SETS, BASE_TREE, seed=config.SEED)
-    elif family == "forest":
-        models = fit_forests(spark, rows, binning, FEATURE_SETS, BASE_FOREST, seed=config.SEED)
-    elif family == "gradient_boosting":
-        models = fit_boosting(spark, rows, binning, FEATURE_SETS, BASE_GRADIENT_BOOSTING, seed=config.SEED)
-    elif family == "regularized_boosting":
-        models = fit_boosting(spark, rows, binning, FEATURE_SETS, BASE_REGULARIZED_BOOSTING, seed=config.SEED)
-    else:
-        raise ValueError(f"unknown tree family {family}")
+    models = fit_forests(spark, rows, binning, FEATURE_SETS, BASE_SPECS[family], seed=config.SEED)
     _save_ensembles(spark, data_dir, family, "base", models)
     return models
 
@@ -275,26 +269,25 @@ def extra_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_node_table(spark: SparkSession, data_dir: str, max_depth: int = 4, picks: int = 3) -> DataFrame:
     """Top levels of trees i * n // 3 (i = 0, 1, 2) of the final model, with heap-numbered nodes."""
     model = final_model(spark, data_dir)
-    n = len(model.trees)
-    rows = []
-    for i in range(picks):
-        k = i * n // picks
-        t = model.trees[k].set_index("node")
-        root_n = float(t.loc[0, "n"]) or 1.0
-        stack = [(0, 0, 0)]
-        while stack:
-            node, heap, depth = stack.pop()
-            r = t.loc[node]
-            leaf = int(r["feature"]) < 0
-            feature = None if int(r["feature"]) < 0 else model.features[int(r["feature"])]
-            threshold = None if int(r["feature"]) < 0 else float(r["threshold"])
-            rows.append((k, heap, depth, feature, threshold, float(r["n"]) / root_n, float(r["value"])))
-            if not leaf and depth < max_depth:
-                stack.append((int(r["left"]), 2 * heap + 1, depth + 1))
-                stack.append((int(r["right"]), 2 * heap + 2, depth + 1))
-    return spark.createDataFrame(
-        rows, "tree int, node_id bigint, depth int, feature string, threshold double, row_share double, value double"
+    nodes = model.nodes.where(F.col("tree").isin([i * model.trees // picks for i in range(picks)]))
+    split = F.col("feature") >= 0
+    shown = nodes.select(
+        "tree", "node", "left", "right", "depth", "n", "value", F.when(split, F.get(F.lit(model.features), "feature")).alias("feature"),
+        F.when(split, F.col("threshold")).alias("threshold"),
     )
+    level = shown.where("node = 0").withColumns({"node_id": F.lit(0).cast("long"), "row_share": F.lit(1.0), "root_n": F.greatest("n", F.lit(1.0))})
+    levels = [level]
+    for depth in range(1, max_depth + 1):
+        sides = F.array(F.struct(F.col("left").alias("node"), F.lit(1).alias("side")), F.struct(F.col("right").alias("node"), F.lit(2).alias("side")))
+        below = level.where("feature is not null").select("tree", "node_id", "root_n", F.inline(sides))
+        level = shown.where(F.col("depth") == depth).join(below, ["tree", "node"])
+        level = level.withColumns({"node_id": 2 * F.col("node_id") + F.col("side"), "row_share": F.col("n") / F.col("root_n")})
+        levels.append(level)
+    columns = ["tree", "node_id", "depth", "feature", "threshold", "row_share", "value"]
+    out = levels[0].select(columns)
+    for level in levels[1:]:
+        out = out.unionByName(level.select(columns))
+    return out
 
 
 # ---------------------------------------------------------------- forecasts

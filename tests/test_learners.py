@@ -13,9 +13,9 @@ import pandas as pd
 import pytest
 
 from ridecast.ml.binning import Binning
-from ridecast.ml.learners import BoostSpec, ForestSpec, binned_rows, fit_boosting, fit_forests
+from ridecast.ml.grow import mix, tried_features
+from ridecast.ml.learners import BoostSpec, ForestSpec, binned_rows, fit_batch, fit_boosting, fit_forests
 from ridecast.ml.linear import fit_elastic_net, moments
-from ridecast.ml.local_build import sample_feature_table
 from ridecast.ml.trees import TreeParams
 from ridecast.ml.tuning import rank_candidates
 
@@ -157,17 +157,17 @@ def test_poisson_tree_matches_exhaustive_search(spark, table):
 
 
 def test_feature_sampling_is_per_node_and_order_free():
-    allowed = [0, 2, 3, 5, 8, 9, 11]
-    lids = np.array([4, 0, 17, 3])
-    table = sample_feature_table(allowed, 3, 42, 1, 5, lids)
+    allowed = np.array([0, 2, 3, 5, 8, 9, 11])
+    paths = mix(np.array([4, 0, 17, 3]))
+    table = tried_features(allowed, 3, paths)
     assert table.shape == (4, 3)
     for row in table:
         assert list(row) == sorted(set(row)) and set(row) <= set(allowed)
-    again = sample_feature_table(allowed, 3, 42, 1, 5, lids[::-1])
+    again = tried_features(allowed, 3, paths[::-1])
     np.testing.assert_array_equal(table, again[::-1])
-    every = sample_feature_table(allowed, None, 42, 1, 5, lids)
-    assert all(list(r) == allowed for r in every)
-    many = sample_feature_table(allowed, 3, 42, 1, 5, np.arange(2000))
+    every = tried_features(allowed, 7, paths)
+    assert all(list(r) == list(allowed) for r in every)
+    many = tried_features(allowed, 3, mix(np.arange(2000)))
     counts = np.bincount(many.ravel(), minlength=12)[allowed]
     # each feature should be drawn about 3/7 of the time
     assert counts.min() > 0.8 * 2000 * 3 / 7 and counts.max() < 1.2 * 2000 * 3 / 7
@@ -223,3 +223,59 @@ def test_rank_candidates_breaks_ties_by_grid_order():
     assert ranked.loc[2, "rank"] == 1 and bool(ranked.loc[2, "selected"])
     assert ranked.loc[0, "rank"] == 2 and ranked.loc[1, "rank"] == 3
     assert ranked.loc[1, "std_mse"] == pytest.approx(2.0)
+
+
+def _same_trees(models) -> None:
+    """Models have the same nodes, whatever numbers these have."""
+    columns = ["tree", "depth", "feature", "threshold", "n", "s", "gain", "value"]
+    first, *others = (m.nodes.select(columns).toPandas().sort_values(columns).reset_index(drop=True) for m in models)
+    for other in others:
+        pd.testing.assert_frame_equal(first, other)
+
+
+@pytest.mark.parametrize("spec", [
+    ForestSpec(TreeParams("poisson", 12, 6, 3), 3, True, "sqrt"),
+    BoostSpec(rounds=3, rate=0.3, max_depth=12, subsample=0.8, min_leaf=3, max_features="sqrt"),
+    BoostSpec(rounds=3, rate=0.3, max_depth=4, l2=1.0, subsample=0.8),
+])
+def test_trees_do_not_depend_on_partitions_or_on_where_nodes_are_grown(spark, table, spec):
+    pdf, _ = table
+    counts = pdf.assign(y=np.floor(np.abs(pdf["y"]) * 3))
+    models = []
+    for partitions, local_rows in ((1, 1), (5, 40), (3, 10_000)):
+        df = spark.createDataFrame(counts).repartition(partitions)
+        binning = Binning.fit(df, FEATURES)
+        job = {"key": "m", "features": FEATURES, "spec": spec}
+        models.append(fit_batch(spark, binned_rows(df, binning, "y"), binning, [job], local_rows=local_rows)[0]["m"])
+    _same_trees(models)
+
+
+@pytest.mark.parametrize("spec", [
+    ForestSpec(TreeParams("squared", 8, 4, 2), 4, True, None),
+    BoostSpec(rounds=4, rate=0.5, max_depth=12, min_leaf=4),
+    BoostSpec(rounds=12, rate=0.5, max_depth=3, l2=1.0),
+])
+def test_fold_errors_equal_those_of_separate_fits(spark, table, spec):
+    """A model that holds out a fold, grown among others, equals a fit on the other rows alone."""
+    _, df = table
+    from pyspark.sql import functions as F
+
+    df = df.withColumn("fold", (F.col("b") % 2).cast("int"))
+    binning = Binning.fit(df, FEATURES)
+    jobs = [{"key": k, "features": FEATURES[:3 - k], "spec": spec, "holdout": k} for k in (0, 1)] + [{"key": "all", "features": FEATURES, "spec": spec}]
+    models, errors = fit_batch(spark, binned_rows(df, binning, "y", extra=("fold",)), binning, jobs)
+    assert list(models) == ["all"] and set(errors) == {0, 1}
+    for k in (0, 1):
+        rest = binned_rows(df.where(F.col("fold") != k), binning, "y", extra=("fold",))
+        alone = fit_batch(spark, rest, binning, [{**jobs[k], "holdout": None}])[0][k]
+        held = alone.transform(df.where(F.col("fold") == k)).toPandas()
+        assert errors[k] == (len(held), pytest.approx(((held["y"] - held["prediction"]) ** 2).mean(), rel=1e-6))
+
+
+def test_large_models_score_the_same_by_joins(spark, table):
+    _, df = table
+    binning = Binning.fit(df, FEATURES)
+    model = fit_forests(spark, binned_rows(df, binning, "y"), binning, {"m": FEATURES}, ForestSpec(TreeParams("squared", None, 2, 1), 3, True))["m"]
+    assert model.nodes.where("depth > 9").count() > 0
+    sent, joined = (model.transform(df, sent_nodes=n).toPandas().sort_values([*FEATURES, "y"]) for n in (10**6, 0))
+    np.testing.assert_allclose(sent["prediction"], joined["prediction"], rtol=1e-12)
