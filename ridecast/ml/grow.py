@@ -112,12 +112,13 @@ def leaf_values(p: TreeParams, n: np.ndarray, s: np.ndarray) -> np.ndarray:
 def histograms(bins: np.ndarray, rows: np.ndarray, node: np.ndarray, w: np.ndarray, wg: np.ndarray, tried: np.ndarray, width: int) -> np.ndarray:
     """(2, nodes, tried, width) sums of weights and of weighted targets in every bin."""
     m, k = tried.shape
-    size = m * k * width
-    cell = bins[tried[node], rows[:, None]] + ((node * k)[:, None] + np.arange(k)) * width
-    out = np.empty((2, size))
-    for i, v in enumerate((w, wg)):
-        out[i] = np.bincount(cell.ravel(), np.repeat(v, k), size)
-    return out.reshape(2, m, k, width)
+    out, start = np.empty((2, m, k, width)), node * width
+    every, once = bool((tried == tried[:1]).all()), bool((w == 1).all())
+    for j in range(k):
+        cell = start + (bins[tried[0, j]].take(rows) if every else bins.ravel().take(tried[:, j].take(node) * bins.shape[1] + rows))
+        out[0, :, j] = np.bincount(cell, None if once else w, m * width).reshape(m, width)
+        out[1, :, j] = np.bincount(cell, wg, m * width).reshape(m, width)
+    return out
 
 
 def best_splits(hist: np.ndarray, tried: np.ndarray, p: TreeParams) -> dict[str, np.ndarray]:

@@ -34,6 +34,9 @@ def binned_rows(df: DataFrame, binning: Binning, label: str, extra: tuple[str, .
     bins = [F.col("bins")[i].alias(f"b{i}") for i in range(len(binning.features))]
     rows = keyed.select(F.col("key_").alias("key"), F.col(label).cast("double").alias("y"), fold.cast("int").alias("fold"), *bins)
     checkpoint_root(df.sparkSession)
+    parallel = df.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallel:
+        rows = rows.repartition(parallel)
     return to_blocks(rows, len(binning.features)).checkpoint(eager=True)
 
 

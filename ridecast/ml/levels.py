@@ -67,7 +67,7 @@ def _names(schema: str) -> list[str]:
 
 class _Block:
     def __init__(self, batch: pa.RecordBatch, i: int, spec: dict):
-        get = lambda name, kind: np.frombuffer(batch.column(name)[i].as_py(), kind)
+        get = lambda name, kind: np.frombuffer(batch.column(name)[i].as_buffer(), kind)
         self.number, self.n = batch.column("block")[i].as_py(), batch.column("n")[i].as_py()
         self.bins = get("bins", np.uint8).reshape(-1, self.n)
         self.y, self.keys, self.fold = get("y", float), get("keys", np.int64), get("fold", np.int8)
@@ -125,7 +125,7 @@ class _Top:
         value = leaf_values(self.tree.params, np.array(self.n), np.array(self.s))
         value[[*self.open, *self.small, *np.flatnonzero(np.array(self.feature) >= 0)]] = 0
         return {
-            "tree": self.tree, "feature": np.array(self.feature), "bin": np.array(self.bin), "left": np.array(self.left), "right": np.array(self.left) + 1, "value": value,
+            "tree": self.tree, "value": value, **_steps(np.array(self.feature), np.array(self.bin), np.array(self.left), np.array(self.left) + 1, max(self.depth)),
             "open": index(self.open), "small": index(self.small), "nodes": np.array(self.open), "small_nodes": np.array(self.small, np.int64),
             "paths": np.array(self.paths), "depth": np.array(self.depth),
         }
@@ -152,15 +152,21 @@ def _index(size: int, nodes: list[int]) -> np.ndarray:
     return out
 
 
+def _steps(feature: np.ndarray, cut: np.ndarray, left: np.ndarray, right: np.ndarray, depth: int) -> dict:
+    """A tree in which every way down takes ``depth`` steps, since leaves lead to themselves."""
+    leaf, own = feature < 0, np.arange(len(feature))
+    children = np.stack([np.where(leaf, own, left), np.where(leaf, own, right)], axis=1).ravel()
+    return {"feature": np.where(leaf, 0, feature), "cut": np.where(leaf, 255, cut).astype(np.uint8), "children": children, "steps": int(depth)}
+
+
 def _descend(route: dict, bins: np.ndarray) -> np.ndarray:
-    node, rows = np.zeros(bins.shape[1], np.int64), np.arange(bins.shape[1])
-    while True:
-        feature = route["feature"][node]
-        inner = feature >= 0
-        if not inner.any():
-            return node
-        right = bins[np.maximum(feature, 0), rows] > route["bin"][node]
-        node = np.where(inner, np.where(right, route["right"][node], route["left"][node]), node)
+    """The node that each row reaches."""
+    n, flat = bins.shape[1], bins.ravel()
+    node, rows = np.zeros(n, np.int64), np.arange(n)
+    for _ in range(route["steps"]):
+        right = flat.take(route["feature"].take(node) * n + rows) > route["cut"].take(node)
+        node = route["children"].take(2 * node + right)
+    return node
 
 
 def _tries(route: dict) -> np.ndarray:
@@ -348,10 +354,10 @@ def _whole_routes(trees: list[Tree], records: list[tuple], thresholds: np.ndarra
         by_tree[record[0]].append(record[1:])
     out = {}
     for i, nodes in by_tree.items():
-        number, _, feature, threshold, left, right, *_, value = (np.array(c) for c in zip(*sorted(nodes)))
+        number, depth, feature, threshold, left, right, *_, value = (np.array(c) for c in zip(*sorted(nodes)))
         cut = [np.searchsorted(thresholds[f], t) if f >= 0 else -1 for f, t in zip(feature, threshold)]
         left, right = np.searchsorted(number, left), np.searchsorted(number, right)
-        out[i] = {"tree": trees[i], "feature": feature, "bin": np.array(cut), "left": left, "right": right, "value": value}
+        out[i] = {"tree": trees[i], "value": value, **_steps(feature, np.array(cut), left, right, depth.max())}
     return out
 
 
@@ -360,7 +366,7 @@ class Grower:
 
     def __init__(self, blocks: DataFrame, thresholds: np.ndarray, width: int, rows: int, seed: int, local_rows: int | None = None):
         self.spark, self.thresholds, self.width, self.seed = blocks.sparkSession, thresholds, width, seed
-        self.local_rows = local_rows or max(8192, rows // 4096)
+        self.local_rows = local_rows or max(16_384, rows // 4096)
         self.parts = max(self.spark.sparkContext.defaultParallelism, rows // 1_000_000)
 
     def grow(self, blocks: DataFrame, trees: list[Tree], answers: bool) -> tuple[DataFrame | None, DataFrame, object]:

@@ -34,8 +34,8 @@ def parsed_ridership(raw: DataFrame) -> DataFrame:
     )
 
 
-def _quarantine_reason(p: DataFrame) -> Column:
-    """First failing rule of a parsed row, or null when the row conforms."""
+def _quarantine_reason(p: DataFrame, columns: list[str] | None = None) -> Column:
+    """First failing rule of a parsed row, or null when the row conforms; only rules on ``columns`` where these are given."""
     rules = [
         ("date_unparsable", F.col("_date").isNull()),
         ("stop_id_unparsable", F.col("_stop_id").isNull()),
@@ -50,6 +50,8 @@ def _quarantine_reason(p: DataFrame) -> Column:
     ]
     reason = None
     for name, failed in rules:
+        if columns is not None and name.rsplit("_", 1)[0] not in columns:
+            continue
         reason = F.when(failed, name) if reason is None else reason.when(failed, name)
     return reason
 
@@ -85,6 +87,12 @@ def conform_ridership(raw: DataFrame) -> DataFrame:
     return out
 
 
+def conform_columns(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Some typed columns of every raw row in which these conform, whatever the others hold."""
+    p = parsed_ridership(raw)
+    return _typed(p.where(_quarantine_reason(p, columns).isNull())).select(*columns)
+
+
 def quarantined_ridership(raw: DataFrame) -> DataFrame:
     """Raw rows that fail a check, unchanged, with the first failing rule as ``reason``."""
     q = with_quarantine_reason(raw)

@@ -97,6 +97,51 @@ def nearest_site(
     return out
 
 
+def nearest_site_by_day(points: DataFrame, sites: DataFrame, reports: DataFrame, base_cell: float = 0.05) -> DataFrame:
+    """For each point and day, the nearest of the stations that reported on it; ties go to the lowest station id.
+
+    ``points`` has stop_id, latitude and longitude, ``sites`` station_id and its coordinates, ``reports`` one row per station_id and date. A point
+    keeps the days that it still lacks as one array, and each station the days that it reported. In each round of the grid search (see above) a point meets
+    the stations around it once, and days found within one cell width are done. Stations far away are only met for days on which nearer ones were silent.
+    """
+    keys = ["stop_id", "latitude", "longitude"]
+    days = reports.groupBy("station_id").agg(F.array_sort(F.collect_set("date")).alias("days"))  # no longer than the calendar
+    sites = sites.join(days, "station_id").select(
+        "station_id", F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"), "days"
+    ).checkpoint(eager=True)
+    every = [r[0] for r in sites.select(F.explode("days")).distinct().orderBy("col").collect()]
+    a, b, c, d = points.select(F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon")).unionByName(sites.select("_slat", "_slon")).agg(
+        F.min("_slat"), F.max("_slat"), F.min("_slon"), F.max("_slon")
+    ).first()
+    todo = F.lit(every) if every else F.array().cast("array<date>")
+    pending = points.withColumn("todo", todo).where(F.size("todo") > 0).checkpoint(eager=True)
+    offsets = F.array(*[F.struct(F.lit(i).alias("_di"), F.lit(j).alias("_dj")) for i, j in _NEIGHBOURS])
+    size, parts = base_cell, []
+    while True:
+        last = not every or a is None or size > max(b - a, d - c)
+        cells = sites.select("*", _cell("_slat", size).alias("_ci"), _cell("_slon", size).alias("_cj"))
+        asks = pending.select("*", F.inline(offsets)).withColumns(
+            {"_ci": _cell("latitude", size) + F.col("_di"), "_cj": _cell("longitude", size) + F.col("_dj")}
+        )
+        near = asks.join(cells, ["_ci", "_cj"]).withColumn("distance", planar_distance(F.col("latitude"), F.col("longitude"), F.col("_slat"), F.col("_slon")))
+        near = near if last else near.where(F.col("distance") <= size * (1 - 1e-12))
+        met = near.select(*keys, "distance", "station_id", F.explode(F.array_intersect("todo", "days")).alias("date"))
+        best = met.groupBy(*keys, "date").agg(F.min(F.struct("distance", "station_id")).alias("best"))
+        parts.append(best.select(*keys, "date", "best.*").checkpoint(eager=True))
+        if last:
+            break
+        done = parts[-1].groupBy(*keys).agg(F.collect_list("date").alias("done"))
+        left = pending.join(done, keys, "left").withColumn("todo", F.when(F.col("done").isNull(), F.col("todo")).otherwise(F.array_except("todo", "done")))
+        pending = left.drop("done").where(F.size("todo") > 0).checkpoint(eager=True)
+        if pending.isEmpty():
+            break
+        size *= 2
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _empty(pts: DataFrame, keys: list[str], lat: str, lon: str, site_id: str) -> DataFrame:
     return pts.limit(0).select(
         *pts.columns, F.lit(None).cast("string").alias(site_id), F.lit(None).cast("double").alias("distance")

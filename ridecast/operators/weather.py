@@ -98,14 +98,45 @@ def densify(
     )
 
 
-def impute_month_median(df: DataFrame, columns: tuple[str, ...] = WEATHER_COLUMNS) -> DataFrame:
-    """Fill nulls with the exact median of the column for the same station, year and month.
+#: Parts of a year whose medians can fill gaps. The week is the ISO week number, so late December may fall into week 1 of its year.
+PERIODS = {"week": F.weekofyear, "month": F.month, "quarter": F.quarter}
+
+
+def impute_period_median(df: DataFrame, period: str = "month", columns: tuple[str, ...] = WEATHER_COLUMNS) -> DataFrame:
+    """Fill nulls with the exact median of the column for the same station, year and period.
 
     The median of an even count is the mean of the two middle values. Windows
-    hold at most 31 rows.
+    hold at most 92 rows.
+    """
+    group = Window.partitionBy("station_id", F.year("date"), PERIODS[period]("date"))
+    return df.withColumns({c: F.coalesce(F.col(c), F.median(c).over(group)) for c in columns})
+
+
+def imputation_error(densified: DataFrame, period: str) -> DataFrame:
+    """How well the medians of a period reproduce known values, per element.
+
+    Each known value is compared with the median of the other values of its station, year and period. In the sorted values of a group that median is found
+    by rank, without removing anything. Returns element, period, gaps, filled (gaps whose group has a value), tested and mean_abs_error.
     """
-    period = Window.partitionBy("station_id", F.year("date"), F.month("date"))
-    return df.withColumns({c: F.coalesce(F.col(c), F.median(c).over(period)) for c in columns})
+    values = F.array(*[F.struct(F.lit(c.upper()).alias("element"), F.col(c).alias("value")) for c in WEATHER_COLUMNS])
+    long = densified.select("station_id", F.year("date").alias("year"), PERIODS[period]("date").alias("part"), F.inline(values))
+    groups = long.groupBy("element", "station_id", "year", "part").agg(
+        F.count_if(F.col("value").isNull()).alias("gaps"), F.array_sort(F.collect_list("value")).alias("sorted")
+    )
+    known = F.size("sorted")
+
+    def of_others(i, rank):
+        """The value at ``rank`` once place ``i`` is left out."""
+        return F.get("sorted", rank + F.when(i <= rank, 1).otherwise(0))
+
+    low, high = F.floor((known - 2) / 2).cast("int"), F.floor((known - 1) / 2).cast("int")
+    errors = F.transform("sorted", lambda v, i: F.abs(v - (of_others(i, low) + of_others(i, high)) / 2))
+    scored = groups.select(
+        "element", "gaps", F.when(known > 0, F.col("gaps")).otherwise(0).alias("filled"), F.when(known > 1, known).otherwise(0).alias("tested"),
+        F.when(known > 1, F.aggregate(errors, F.lit(0.0), lambda a, x: a + x)).alias("error"),
+    )
+    total = scored.groupBy("element").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("gaps", "filled", "tested")], F.sum("error").alias("error"))
+    return total.select("element", F.lit(period).alias("period"), "gaps", "filled", "tested", F.try_divide("error", "tested").alias("mean_abs_error"))
 
 
 def impute_global_median(df: DataFrame, columns: tuple[str, ...] = ("tmax", "tmin")) -> DataFrame:
@@ -130,14 +161,14 @@ def fill_constant(df: DataFrame, column: str = "prcp", value: float = 0.0) -> Da
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
 
 
-def fill_weather(densified: DataFrame) -> DataFrame:
-    """The three fills in order: station-year-month median, all-station median, zero precipitation."""
-    return fill_constant(impute_global_median(impute_month_median(densified)), "prcp", 0.0)
+def fill_weather(densified: DataFrame, period: str = "month") -> DataFrame:
+    """The three fills in order: station-year-period median, all-station median, zero precipitation."""
+    return fill_constant(impute_global_median(impute_period_median(densified, period)), "prcp", 0.0)
 
 
-def daily_climate(densified: DataFrame, stations: DataFrame) -> DataFrame:
+def daily_climate(densified: DataFrame, stations: DataFrame, period: str = "month") -> DataFrame:
     """Gap-free daily weather per station, with the station's coordinates."""
-    filled = fill_weather(densified)
+    filled = fill_weather(densified, period)
     return filled.join(stations.select("station_id", "latitude", "longitude"), "station_id").select(
         "station_id", "date", "latitude", "longitude", *WEATHER_COLUMNS
     )
@@ -153,7 +184,7 @@ def imputation_summary(densified: DataFrame) -> DataFrame:
     orig = densified.select(
         "station_id", "date", *[F.col(c).alias(f"_o_{c}") for c in WEATHER_COLUMNS], *WEATHER_COLUMNS
     )
-    staged = impute_month_median(orig)
+    staged = impute_period_median(orig)
     aggs = []
     for c in WEATHER_COLUMNS:
         observed = F.col(f"_o_{c}").isNotNull()
@@ -192,8 +223,9 @@ __all__ = [
     "fill_constant",
     "fill_weather",
     "impute_global_median",
-    "impute_month_median",
+    "imputation_error",
     "imputation_summary",
+    "impute_period_median",
     "null_profile",
     "reliable_stations",
     "station_day_weather",

@@ -10,7 +10,8 @@ from ridecast.functions.calendar import roll_service_day as _roll
 from ridecast.functions.direction import recode_direction
 from ridecast.operators import conform, geo, profile, ridership, stops, weather
 from ridecast.plans import tables as T
-from ridecast.session import checkpoint_root
+from ridecast.plans.store import save
+from ridecast.session import checkpoint_root, work_path
 from ridecast.sources.tables import read_table, table_path
 
 
@@ -24,7 +25,7 @@ def conform_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_ivr_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (stop, raw IVR number) with its repaired IVR number."""
-    return stops.repaired_ivr_numbers(T.build_conformed(spark, data_dir))
+    return stops.repaired_ivr_numbers(T.build_columns(spark, data_dir, "stop_id", "ivr_number"))
 
 
 def recode_direction_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +176,32 @@ def imputation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.imputation_summary(T.build_densified(spark, data_dir))
 
 
+def imputation_period_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well weekly, monthly and quarterly medians reproduce known weather; writes the daily climate filled by each."""
+    days = T.build_station_days(spark, data_dir)
+    reliable = T.build_reliable_stations(spark, data_dir, days)
+    densified = save(weather.densify(days, reliable), work_path(spark, data_dir, "tables", "densified_station_days"))
+    parts = []
+    for period in weather.PERIODS:
+        save(weather.daily_climate(densified, reliable, period), work_path(spark, data_dir, "tables", f"daily_climate_by_{period}"))
+        parts.append(weather.imputation_error(densified, period))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def nearest_reported_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every located stop and day, the measured weather of the nearest station that reported all of it."""
+    checkpoint_root(spark)
+    complete = T.build_station_days(spark, data_dir).dropna().checkpoint(eager=True)
+    points = stops.located_points(T.build_stop_coordinates(spark, data_dir)).select("stop_id", "latitude", "longitude").distinct()
+    found = geo.nearest_site_by_day(points, T.build_stations_in_box(spark, data_dir), complete)
+    return found.join(complete, ["station_id", "date"]).select(
+        "stop_id", "latitude", "longitude", "date", "station_id", "distance", *weather.WEATHER_COLUMNS
+    )
+
+
 def approx_global_weather_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate all-station TMAX and TMIN medians after the month fill."""
-    month_filled = weather.impute_month_median(T.build_densified(spark, data_dir))
+    month_filled = weather.impute_period_median(T.build_densified(spark, data_dir))
     return weather.approx_global_median(month_filled)
 
 

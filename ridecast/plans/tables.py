@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from ridecast import config
 from ridecast.operators import conform, features, geo, ridership, stops, weather
 from ridecast.plans.store import save
-from ridecast.schemas import RIDERSHIP
+from ridecast.schemas import RAW_TABLES, RIDERSHIP
 from ridecast.session import checkpoint_root, work_path
 from ridecast.sources.calendar import service_calendar as _service_calendar
+from ridecast.sources.exports import read_exports, write_exports
 from ridecast.sources.tables import read_table
 
 
@@ -30,12 +31,17 @@ def build_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.conform_ridership(read_table(spark, data_dir, "ridership_raw"))
 
 
+def build_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Typed columns of all raw rows, also of those that fail a check in another column."""
+    return conform.conform_columns(read_table(spark, data_dir, "ridership_raw"), list(columns))
+
+
 def build_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridership.daily_totals(build_conformed(spark, data_dir))
 
 
 def build_coordinate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    keys = stops.stop_keys(build_conformed(spark, data_dir))
+    keys = stops.stop_keys(build_columns(spark, data_dir, "stop_id", "ivr_number"))
     return stops.coordinate_candidates(
         keys,
         read_table(spark, data_dir, "stop_survey_2020"),
@@ -187,9 +193,25 @@ def write_model_inputs(split: DataFrame, path: str) -> None:
 
 def route_stops(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every route position (line, direction, sequence, stop) of the unfiltered raw records."""
-    return save(ridership.route_stops(build_conformed(spark, data_dir)), _out(spark, data_dir, output, "route_stops"))
+    return save(ridership.route_stops(build_columns(spark, data_dir, "line", "direction", "sequence", "stop_id")), _out(spark, data_dir, output, "route_stops"))
 
 
 def stop_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every name under which each stop appears in the raw records."""
-    return save(ridership.stop_names(build_conformed(spark, data_dir)), _out(spark, data_dir, output, "stop_names"))
+    return save(ridership.stop_names(build_columns(spark, data_dir, "stop_id", "stop_name")), _out(spark, data_dir, output, "stop_names"))
+
+
+def load_exports(spark: SparkSession, paths: str | list[str], output: str) -> DataFrame:
+    """Load CSV exports of boarding records and hand the typed table on as CSV below ``output``.
+
+    Records that are cut off, do not parse or fail a range check go to ``output``/quarantine with their text and a reason.
+    """
+    records = read_exports(spark, paths, RAW_TABLES["ridership_raw"])
+    stored = save(records, f"{output}/records")
+    checked = conform.with_quarantine_reason(stored).withColumn("reason", F.coalesce("broken_reason", "reason"))
+    raw = F.coalesce("broken_text", F.to_csv(F.struct(*RAW_TABLES["ridership_raw"].names))).alias("record")
+    save(checked.where("reason is not null").select(raw, "reason"), f"{output}/quarantine")
+    good = conform.conform_ridership(stored.where("broken_reason is null").drop("broken_text", "broken_reason"))
+    typed = good.withColumns({c: F.col(c).cast("int") for c in ("boardings", "alightings")})
+    write_exports(typed, f"{output}/ridership")
+    return read_exports(spark, f"{output}/ridership", typed.schema).drop("broken_text", "broken_reason")
