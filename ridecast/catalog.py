@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ridecast.plans import jobs, modelling, reports, requests, tables, tuning
+from ridecast.plans import jobs, modelling, planning, reports, requests, tables, tuning
 from ridecast.streaming import jobs as streaming
 
 JOBS = {
@@ -85,4 +85,11 @@ JOBS = {
     "model_leaderboard": tuning.model_leaderboard,
     "weather_ablation": tuning.weather_ablation,
     "model_reload_check": tuning.model_reload_check,
+    "imputation_period_error": reports.imputation_period_error,
+    "nearest_reported_weather": reports.nearest_reported_weather,
+    "stop_forecast_error": planning.stop_forecast_error,
+    "holiday_ridership": planning.holiday_ridership,
+    "network_year_forecast": planning.network_year_forecast,
+    "forecast_follow_up": planning.forecast_follow_up,
+    "yearly_backtest": planning.yearly_backtest,
 }

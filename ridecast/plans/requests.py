@@ -21,7 +21,7 @@ def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops each request names: in its id list and matching its upper-cased pattern."""
-    names = ridership.stop_names(T.build_conformed(spark, data_dir))
+    names = ridership.stop_names(T.build_columns(spark, data_dir, "stop_id", "stop_name"))
     return R.search_stops(_requests(spark, data_dir), names)
 
 
@@ -32,12 +32,12 @@ def build_expanded(
 
     ``one_place`` keeps one coordinate pair per stop, so that a route position gives one row.
     """
-    conformed = T.build_conformed(spark, data_dir)
+    raw = T.build_lookup_records(spark, data_dir)
     reqs = _requests(spark, data_dir)
-    matches = R.search_stops(reqs, ridership.stop_names(conformed))
-    coordinates = T.build_stop_coordinates(spark, data_dir)
+    matches = R.search_stops(reqs, ridership.stop_names(T.build_columns(spark, data_dir, "stop_id", "stop_name", raw=raw)))
+    coordinates = T.build_stop_coordinates(spark, data_dir, raw)
     located = stops.located_points(stops.one_per_stop(coordinates) if one_place else coordinates)
-    routes = ridership.route_stops(conformed)
+    routes = ridership.route_stops(T.build_columns(spark, data_dir, "line", "direction", "sequence", "stop_id", raw=raw))
     expanded = R.expand_requests(matches, located, routes, R.normalize_requests(reqs))
     return matches, located, expanded
 

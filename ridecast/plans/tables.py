@@ -31,17 +31,26 @@ def build_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.conform_ridership(read_table(spark, data_dir, "ridership_raw"))
 
 
-def build_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def build_columns(spark: SparkSession, data_dir: str, *columns: str, raw: DataFrame | None = None) -> DataFrame:
     """Typed columns of all raw rows, also of those that fail a check in another column."""
-    return conform.conform_columns(read_table(spark, data_dir, "ridership_raw"), list(columns))
+    return conform.conform_columns(raw if raw is not None else read_table(spark, data_dir, "ridership_raw"), list(columns))
+
+
+def build_lookup_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct raw values behind all stop and route lookups, stored, so that several lookups scan the records once."""
+    checkpoint_root(spark)
+    raw = read_table(spark, data_dir, "ridership_raw")
+    used = ["line", "direction", "sequence", "stop_id", "ivr_number", "stop_name"]
+    rest = {f.name: F.lit(None).cast(f.dataType) for f in raw.schema if f.name not in used}
+    return raw.select(*used).distinct().checkpoint(eager=True).withColumns(rest)
 
 
 def build_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridership.daily_totals(build_conformed(spark, data_dir))
 
 
-def build_coordinate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    keys = stops.stop_keys(build_columns(spark, data_dir, "stop_id", "ivr_number"))
+def build_coordinate_candidates(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
+    keys = stops.stop_keys(build_columns(spark, data_dir, "stop_id", "ivr_number", raw=raw))
     return stops.coordinate_candidates(
         keys,
         read_table(spark, data_dir, "stop_survey_2020"),
@@ -50,8 +59,8 @@ def build_coordinate_candidates(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def build_stop_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stops.stop_coordinates(build_coordinate_candidates(spark, data_dir))
+def build_stop_coordinates(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
+    return stops.stop_coordinates(build_coordinate_candidates(spark, data_dir, raw))
 
 
 def build_stations_in_box(spark: SparkSession, data_dir: str) -> DataFrame:

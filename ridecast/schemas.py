@@ -94,6 +94,15 @@ FORECAST_REQUESTS = T.StructType(
     ]
 )
 
+SPECIAL_DAYS = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("holiday", T.BooleanType()),
+        T.StructField("special", T.BooleanType()),
+    ]
+)
+
 RAW_TABLES = {
     "ridership_raw": RIDERSHIP_RAW,
     "stop_survey_2020": STOP_SURVEY_2020,
@@ -102,6 +111,7 @@ RAW_TABLES = {
     "weather_stations": WEATHER_STATIONS,
     "weather_obs": WEATHER_OBS,
     "forecast_requests": FORECAST_REQUESTS,
+    "special_days": SPECIAL_DAYS,
 }
 
 # Conformed boarding records (one row per raw row that passes every check).
