@@ -141,8 +141,11 @@ def fit_batch(
         if job.get("holdout") is None:
             spec = job["spec"]
             kind, trees = ("sum", spec.rounds) if isinstance(spec, BoostSpec) else ("mean", spec.trees)
+            # A model names its own features only, so rows to score need no others.
+            own = F.lit([job["features"].index(f) if f in job["features"] else -1 for f in binning.features])
             nodes = store.read().where(F.col("model") == i).drop("model")
-            models[job["key"]] = TreeEnsemble(binning.features, nodes, trees, kind, bases[i])
+            nodes = nodes.withColumn("feature", F.when(F.col("feature") >= 0, F.get(own, "feature")).otherwise(-1))
+            models[job["key"]] = TreeEnsemble(list(job["features"]), nodes, trees, kind, bases[i])
     return models, {jobs[i]["key"]: e for i, e in errors.items()}
 
 

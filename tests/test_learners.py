@@ -279,3 +279,16 @@ def test_large_models_score_the_same_by_joins(spark, table):
     assert model.nodes.where("depth > 9").count() > 0
     sent, joined = (model.transform(df, sent_nodes=n).toPandas().sort_values([*FEATURES, "y"]) for n in (10**6, 0))
     np.testing.assert_allclose(sent["prediction"], joined["prediction"], rtol=1e-12)
+
+
+def test_a_model_needs_only_its_own_features(spark, table):
+    _, df = table
+    binning = Binning.fit(df, FEATURES)
+    spec = ForestSpec(TreeParams("squared", 4, 6, 3), 1)
+    both = fit_forests(spark, binned_rows(df, binning, "y"), binning, {"few": ["c", "b"], "all": FEATURES}, spec)
+    alone = Binning.fit(df, ["c", "b"])
+    want = fit_forests(spark, binned_rows(df, alone, "y"), alone, {"few": ["c", "b"]}, spec)["few"]
+    rows = df.select("b", "c").distinct()
+    got, want = (m.transform(rows).toPandas().sort_values(["b", "c"])["prediction"] for m in (both["few"], want))
+    np.testing.assert_allclose(got, want, rtol=1e-12)
+    assert set(both["few"].feature_importances()["feature"]) == {"b", "c"}
