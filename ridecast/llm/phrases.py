@@ -38,7 +38,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 def mine_phrases(
-    docs: DataFrame, longest: int = 5, least: int = 100, top: int = 2000, share: float = 0.125, lang_column: str = "lang", text_column: str = "text"
+    docs: DataFrame, longest: int = 5, least: int = 100, top: int = 2000, share: float = 0.05, lang_column: str = "lang", text_column: str = "text"
 ) -> DataFrame:
     """Return (lang, rank, phrase, a, l, r, n, score), the ``top`` phrases of each language by score.
 
@@ -57,7 +57,7 @@ def mine_phrases(
     before, proposed, more = None, np.zeros(SLOTS, np.uint64), True
     while more:  # one more word in each pass over the sample
         filters = before, proposed, False
-        before, (_, proposed, more) = proposed, _count(spark, sample, filters, longest - 1, max(2, int(0.6 * share * least)), scratch)
+        before, (_, proposed, more) = proposed, _count(spark, sample, filters, longest - 1, max(2, int(0.8 * share * least)), scratch)
     counted, extended, more = _count(spark, texts, (None, proposed, False), longest, least, scratch)
     if more:
         missed, _, _ = _count(spark, texts, (proposed, extended, True), longest, least, scratch)
