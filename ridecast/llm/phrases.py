@@ -21,7 +21,7 @@ from ridecast.llm.scratch import Scratch
 from ridecast.llm.words import mix
 
 #: Bytes of text counted at once; it bounds the working memory, not what is read.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 #: 64-bit slots of the filter that holds the proposed phrases: 8 MB for any number of phrases. A phrase that it takes for proposed by
 #: chance is counted like the others.
 SLOTS = 1 << 20
