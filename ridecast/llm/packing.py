@@ -9,46 +9,19 @@ their place by length and rank, so no task holds a sequence's candidates.
 
 from __future__ import annotations
 
-import os
 from collections import defaultdict
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridecast.llm.encoder import WordEncoder, slices
 from ridecast.llm.scratch import Scratch
 
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 600_000
 #: Parts by which the pieces of one length are ranked.
 PARTS = 256
 
-_tokenizers: dict[str, tuple] = {}
-
-
-def _encode_texts(path: str, texts: list[str | None]) -> list[bytes]:
-    """The ids of each text as little-endian 32-bit numbers.
-
-    The tokenizer drops white space and never joins words, so each word is encoded once. A worker
-    remembers the first ``REMEMBERED`` words that it meets, among them all frequent ones.
-    """
-    if path not in _tokenizers:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        _tokenizers[path] = Tokenizer.from_file(path), {}
-    tokenizer, known = _tokenizers[path]
-    split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-    new = list({w for words in split for w in words if w not in known})
-    encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-    known.update((w, pack(f"<{len(ids)}I", *ids)) for w, ids in zip(new, (e.ids for e in encoded), strict=True))
-    found = [b"".join([known[w] for w in words]) for words in split]
-    for word in new[max(0, len(new) + REMEMBERED - len(known)) :]:
-        del known[word]
-    return found
-
 
 def token_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = 2048, id_column: str = "doc_id", text_column: str = "text", end_id: int = 0
@@ -62,11 +35,11 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
+        encoder = WordEncoder(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part, rows = batch.slice(at, 500), []
-                encoded = _encode_texts(tokenizer, part.column(1).to_pylist())
-                for key, ids in zip(part.column(0).to_pylist(), encoded, strict=True):
+            for part in slices(batch, 1):
+                rows = []
+                for key, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1)), strict=True):
                     ids += end
                     for i in range(0, len(ids), 4 * capacity):
                         piece = ids[i : i + 4 * capacity]
