@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import cache
 from string import ascii_letters
 
 import numpy as np
@@ -13,6 +14,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text encoded at once; it bounds the working memory, not what is read.
 CHUNK = 1 << 24
+#: Words of letters whose ids a worker remembers, some 20 MB in all.
+REMEMBERED = 500_000
 #: Marks that often follow a word.
 MARKS = ".,;:!?"
 
@@ -20,9 +23,9 @@ MARKS = ".,;:!?"
 class WordEncoder:
     """Encodes texts with a tokenizers file that drops white space and never joins words.
 
-    Arrow finds the distinct words and puts their ids in the order of the texts. Words of ASCII letters with at most one mark behind them are encoded
+    Arrow finds the distinct words and puts their ids in the order of the texts. Words of letters with at most one mark behind them are encoded
     together, without their marks, where the tokenizer ends words with tokens of their own, lower-cases them and keeps marks apart. Other words are encoded
-    one by one. Nothing is remembered between slices.
+    one by one. The first ``REMEMBERED`` words that are encoded together, among them all frequent ones, are remembered in two Arrow arrays.
     """
 
     def __init__(self, path: str):
@@ -38,6 +41,7 @@ class WordEncoder:
         letters = " ".join(ascii_letters)
         self.joins = bool(suffix) and ids(letters) == ids(letters.lower()) and all(ids("a" + m) == ids("a") + ids(m) for m in MARKS)
         self.marks = pa.array([b"", *(np.array(ids(m), "<u4").tobytes() for m in MARKS)], pa.large_binary())
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers; a null text has none."""
@@ -56,30 +60,50 @@ class WordEncoder:
         lower = pc.ascii_lower(words)
         stems = pc.ascii_rtrim(lower, MARKS)
         behind = _lengths(lower) - _lengths(stems)
-        plain = pc.ascii_is_alpha(stems).to_numpy(zero_copy_only=False) & (behind <= 1) & self.joins
+        plain = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False) & (behind <= 1) & self.joins
         coded = stems.filter(pa.array(plain)).dictionary_encode()
-        found = self._joined(coded.dictionary)
-        if found is None:
-            plain[:] = False
-        else:
-            last = pc.binary_slice(words.filter(pa.array(plain)).cast(pa.binary()), -1).cast(pa.string())
-            mark = pc.fill_null(pc.index_in(last, pa.array(list(MARKS))), -1).to_numpy() + 1
-            found = pc.binary_join_element_wise(found.take(coded.indices), self.marks.take(pa.array(mark)), pa.scalar(b"", pa.large_binary()))
-        others = self.tokenizer.encode_batch_fast(words.filter(pa.array(~plain)).to_pylist(), add_special_tokens=False)
-        rest = pa.array([np.array(e.ids, "<u4").tobytes() for e in others], pa.large_binary())
+        last = pc.binary_slice(words.filter(pa.array(plain)).cast(pa.binary()), -1)
+        mark = pc.fill_null(pc.index_in(last, pa.array([m.encode() for m in MARKS])), -1).to_numpy() + 1
+        found = self._remembered(coded.dictionary).take(coded.indices)
+        found = pc.binary_join_element_wise(found, self.marks.take(pa.array(mark)), pa.scalar(b"", pa.large_binary()))
+        rest = pa.array(self._single(words.filter(pa.array(~plain)).to_pylist()), pa.large_binary())
         order = np.where(plain, np.cumsum(plain) - 1, plain.sum() + np.cumsum(~plain) - 1)
-        return (rest if found is None else pa.concat_arrays([found, rest])).take(pa.array(order))
-
-    def _joined(self, words: pa.Array) -> pa.Array | None:
-        """The ids of words that end with a token of their own, from few calls; none where a word has more ends than one."""
-        texts = [" ".join(words.slice(at, 1000).to_pylist()) for at in range(0, len(words), 1000)]
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in encoded)]).astype("<u4")
-        ends = np.flatnonzero(self.ends[ids]) + 1
-        if len(ends) != len(words):
-            return None
-        offsets = 4 * np.concatenate([[0], ends]).astype(np.int64)
-        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(ids.tobytes())])
+        return pa.concat_arrays([found, rest]).take(pa.array(order))
+
+    def _single(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        at = pc.index_in(words, self.words)
+        new = words.filter(at.is_null())
+        ids = pa.concat_arrays([self.ids, self._joined(new)])
+        is_new = at.is_null().to_numpy(zero_copy_only=False)
+        place = np.where(is_new, len(self.ids) + np.cumsum(is_new) - 1, at.fill_null(0).to_numpy())
+        if room := REMEMBERED - len(self.words):
+            self.words = pa.concat_arrays([self.words, new.slice(0, room)])
+            self.ids = pa.concat_arrays([self.ids, ids.slice(len(self.ids), room)])
+        return ids.take(pa.array(place))
+
+    def _joined(self, words: pa.Array) -> pa.Array:
+        """The ids of words, encoded in groups. Where a group has more word ends than words, its words are encoded one by one."""
+        groups = [words.slice(at, 500) for at in range(0, len(words), 500)]
+        texts = [" ".join(g.to_pylist()) for g in groups]
+        found = [pa.array([], pa.large_binary())]
+        for group, e in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(e.ids, "<u4")
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(group):
+                offsets = 4 * np.concatenate([[0], ends]).astype(np.int64)
+                found.append(pa.Array.from_buffers(pa.large_binary(), len(group), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(ids.tobytes())]))
+            else:
+                found.append(pa.array(self._single(group.to_pylist()), pa.large_binary()))
+        return pa.concat_arrays(found)
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, one for each worker."""
+    return WordEncoder(path)
 
 
 def _lengths(values: pa.Array) -> np.ndarray:

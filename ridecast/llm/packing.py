@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.llm.encoder import WordEncoder, slices
+from ridecast.llm.encoder import slices, word_encoder
 from ridecast.llm.scratch import Scratch
 
 #: Parts by which the pieces of one length are ranked.
@@ -35,7 +35,7 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for part in slices(batch, 1):
                 rows = []

@@ -20,6 +20,7 @@ def test_ids_equal_those_of_the_tokenizer(monkeypatch):
     found = encoder.WordEncoder(path)
     assert found.joins
     assert list(found.encode(pa.array(TEXTS))) == wanted
+    assert list(found.encode(pa.array(TEXTS))) == wanted  # from remembered words
     monkeypatch.setattr(encoder, "CHUNK", 100)
     batch = pa.RecordBatch.from_arrays([pa.array(TEXTS)], ["text"])
     parts = list(encoder.slices(batch, 0))
@@ -33,3 +34,12 @@ def test_a_tokenizer_without_word_ends_gets_its_words_one_by_one():
     assert not found.joins
     wanted = np.array(plain.encode("Hello").ids + plain.encode("world.").ids, "<u4").tobytes()
     assert list(found.encode(pa.array(["Hello world."]))) == [wanted]
+
+
+def test_words_beyond_those_remembered_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(encoder, "REMEMBERED", 2)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found, plain = encoder.WordEncoder(path), Tokenizer.from_file(path)
+    for text in ("one two", "two three four", "four one five."):
+        assert list(found.encode(pa.array([text]))) == [np.array(plain.encode(text).ids, "<u4").tobytes()]
+    assert found.words.to_pylist() == ["one", "two"]
