@@ -17,14 +17,6 @@ from pyspark.sql import functions as F
 from ridecast.llm.scratch import Scratch
 from ridecast.llm.text_columns import BLANKS, let, repeated_window_words, split_words
 
-#: Frequent function words of English, French, German and Spanish.
-FUNCTION_WORDS = (
-    "the of and to in is that for with was "
-    "de la le et les des que une est pour "
-    "der die und den von das mit ist nicht ein "
-    "el los las en por con del para su como"
-).split()
-
 #: The least share of good texts on which a voting rule is right.
 CAUTION = 0.99
 
@@ -43,7 +35,8 @@ RULES = (
     Rule("word_length", "word_chars between 3 * n_words and 9 * n_words and n_words >= 20", "n_words > 0 and word_chars not between 2 * n_words and 14 * n_words"),
     Rule("repeated_lines", "n_lines >= 3 and n_dup_lines = 0", "n_dup_lines > 0.5 * n_lines"),
     Rule("repeated_windows", "n_words >= 20 and n_repeat_words <= 0.1 * n_words", "n_repeat_words > 0.5 * n_words"),
-    Rule("function_words", "n_function_words >= 3", "n_words >= 50 and n_function_words = 0"),
+    # Running text in any language that puts spaces between words joins its longer words with short ones; lists and noise don't.
+    Rule("short_words", "n_words >= 20 and n_short_words >= 0.1 * n_words", "n_words >= 50 and n_short_words < 0.05 * n_words"),
     Rule("exclamations", "n_words >= 20 and n_exclamations <= 0.02 * n_words", "n_exclamations > 0.5 * n_words"),
 )
 
@@ -53,7 +46,6 @@ def measure(text: Column) -> dict[str, Column]:
     text = F.coalesce(text, F.lit(""))
     words = F.col("words")
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
-    function_words = F.array(*(F.lit(w) for w in FUNCTION_WORDS))
     return {
         "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.array_join(words, "")).cast("long"),
@@ -61,7 +53,7 @@ def measure(text: Column) -> dict[str, Column]:
         "line_counts": let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct"))),
         "n_repeat_words": repeated_window_words(words).cast("long"),
         "n_exclamations": F.regexp_count(text, F.lit("!")).cast("long"),
-        "n_function_words": F.size(F.array_intersect(words, function_words)).cast("long"),
+        "n_short_words": F.regexp_count(text, F.lit(r"(?<!\S)\p{L}{1,3}(?!\S)")).cast("long"),
     }
 
 

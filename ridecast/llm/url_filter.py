@@ -19,6 +19,8 @@ RULES = (
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 )
+#: Labels that form a public suffix together with a country's: a site under ``co.uk`` has three labels.
+SHARED_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "gouv", "govt", "gv", "mil", "ne", "net", "nom", "or", "org", "sch")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -39,6 +41,13 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
+def suffix_and_domain(host: Column) -> tuple[Column, Column]:
+    """The public suffix of a host and its registered domain, which has one label more."""
+    shared = host.rlike(rf"(^|\.)({'|'.join(SHARED_LABELS)})\.[a-z]{{2}}$")
+    last = lambda n: F.substring_index(host, ".", -n)
+    return F.when(shared, last(2)).otherwise(last(1)), F.when(shared, last(3)).otherwise(last(2))
+
+
 def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 2.0) -> DataFrame:
     """(host, n_labelled, good_share, upper) from (host, good), where good is 1, 0 or, without a label, null.
 
@@ -46,11 +55,11 @@ def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 2.0)
     standard deviations of the beta posterior above its mean. A host without labels has the prior of its domain. A suffix
     counts each of its domains once, so one large domain does not speak for all others. Null hosts are ignored.
     """
-    labels = F.split("host", r"\.")
+    suffix, domain = suffix_and_domain(F.col("host"))
     hosts = outcomes.where("host is not null").groupBy("host").agg(
         F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("g")
     )
-    hosts = hosts.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.element_at(labels, -1)})
+    hosts = hosts.withColumns({"domain": domain, "suffix": suffix})
     total = hosts.agg(F.sum("g"), F.sum("n")).first()
     overall = (total[0] + 1) / (total[1] + 2) if total[1] else 0.5
     share = lambda g, n, prior: (F.col(g) + strength * prior) / (F.col(n) + strength)

@@ -57,6 +57,14 @@ def test_hosts_without_labels_are_judged_by_their_domain(spark):
     assert got == {"new.bad.net": ("block", 0), "new.good.net": ("allow", 0), "unknown.net": ("allow", 0), "unknown.info": ("allow", 0)}
 
 
+def test_strangers_under_a_shared_suffix_are_not_one_domain(spark):
+    hosts = [f"{name}.co.uk" for name in ("bad", "worse") for _ in range(500)] + ["shop.co.uk", "new.bad.co.uk", "co.uk"]
+    pages = spark.createDataFrame([(i, f"http://{h}/{i}") for i, h in enumerate(hosts + ["a.fine.net"] * 1000)], "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, int(i >= 1003)) for i in range(2003) if not 1000 <= i < 1003], "page_id long, good int")
+    got = {r.host: r.verdict for r in judge_urls(pages, outcomes).where("page_id between 1000 and 1002").collect()}
+    assert got == {"shop.co.uk": "allow", "new.bad.co.uk": "block", "co.uk": "allow"}
+
+
 def test_links_equal_those_of_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))

@@ -60,6 +60,19 @@ def test_votes_part_prose_from_noise(spark):
     assert len(repetitive) > 100  # the votes against them must not turn the fit against the others
 
 
+def test_clean_texts_of_other_languages_are_kept(spark):
+    # A Polish text made up for this test.
+    polish = (
+        "W naszym mieście jest stary park, do którego chodzimy w każdą niedzielę. Dzieci bawią się tam na trawie, a dorośli siedzą na ławkach i rozmawiają "
+        "o pogodzie. Obok parku stoi mała piekarnia numer {}, w której można kupić świeży chleb i bułki z makiem. Właściciel zna wszystkich klientów po imieniu "
+        "i zawsze pyta, co u nich słychać."
+    )
+    rng = random.Random(4)
+    rows = [(i, polish.format(i) if i % 10 == 0 else readable(rng, 9)) for i in range(300)]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id % 10 = 0").collect()
+    assert len(got) == 30 and all(r.accepted for r in got)
+
+
 def test_classifier_parts_unseen_prose_from_noise(spark):
     rng = random.Random(3)
     rows = [(i, noise(rng, 80) if i % 10 == 0 else readable(rng, 12), ["en", "fr", None][i % 3], "a") for i in range(900)]
