@@ -54,3 +54,6 @@ WEATHER_FEATURES = BASE_FEATURES + ("tmax", "tmin", "prcp")
 LABEL = "boardings"
 
 FEATURE_SETS = {"weather": WEATHER_FEATURES, "no_weather": BASE_FEATURES}
+
+#: The raw tables that models are trained on.
+MODEL_TABLES = ("ridership_raw", "stop_survey_2020", "stop_counts_2022", "gtfs_stops", "weather_stations", "weather_obs")

@@ -47,13 +47,13 @@ FINAL_FOREST = ForestSpec(TreeParams("poisson", 100, 14, 7), trees=50, bootstrap
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train/test split of ``data_dir``, built and stored once."""
-    path = work_path(spark, data_dir, "model_rows", "train_test_split")
+    path = work_path(spark, data_dir, "model_rows", "train_test_split", tables=config.MODEL_TABLES)
     return save_once(lambda: tables.build_train_test_split(spark, data_dir), spark, path)
 
 
 def model_path(spark: SparkSession, data_dir: str, family: str, variant: str, feature_set: str) -> str:
     """Where a model is saved: one name from family, variant and feature set."""
-    return work_path(spark, data_dir, "models", f"{family}__{variant}__{feature_set}")
+    return work_path(spark, data_dir, "models", f"{family}__{variant}__{feature_set}", tables=config.MODEL_TABLES)
 
 
 def _binned(split: DataFrame) -> tuple[Binning, DataFrame]:

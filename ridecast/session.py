@@ -43,23 +43,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def dataset_key(spark: SparkSession, data_dir: str) -> str:
+def dataset_key(spark: SparkSession, data_dir: str, tables: tuple[str, ...] | None = None) -> str:
     """Short key for an input folder and its current files, used to keep derived artefacts apart.
 
-    Every file's name, size and modification time count, on any file system
-    that Spark reads, so replaced inputs get fresh artefacts.
+    The name, size and modification time of every file of the given ``tables`` (all if not given) count, on any file
+    system that Spark reads, so replaced inputs get fresh artefacts and other tables' new files change nothing. Without
+    any table, the key is that of the folder alone.
     """
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [str(fs.makeQualified(folder))]
+    root = str(fs.makeQualified(folder))
+    found = [root]
     if fs.exists(folder):
         files = fs.listFiles(folder, True)
         while files.hasNext():
             f = files.next()
-            found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+            path = f.getPath().toString()
+            if tables is None or path[len(root) :].strip("/").split("/")[0].split(".")[0] in tables:
+                found.append(f"{path}:{f.getLen()}:{f.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 
-def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """Path under the shared work folder for artefacts derived from ``data_dir``."""
-    return "/".join([checkpoint_root(spark), "ridecast", dataset_key(spark, data_dir), *parts])
+def work_path(spark: SparkSession, data_dir: str, *parts: str, tables: tuple[str, ...] | None = None) -> str:
+    """Path under the shared work folder for artefacts derived from these ``tables`` of ``data_dir``."""
+    return "/".join([checkpoint_root(spark), "ridecast", dataset_key(spark, data_dir, tables), *parts])

@@ -60,3 +60,16 @@ def test_replaced_inputs_get_another_key_through_a_uri(spark, tmp_path):
     before = dataset_key(spark, f"file://{tmp_path}")
     (tmp_path / "t.parquet").write_text("other")
     assert dataset_key(spark, f"file://{tmp_path}") != before
+
+
+def test_keys_depend_on_the_named_tables_only(spark, tmp_path):
+    folder = str(tmp_path)
+    (tmp_path / "ridership_raw.parquet").write_text("one")
+    keys = lambda: [dataset_key(spark, folder, tables) for tables in (None, ("ridership_raw",), ())]
+    first = keys()
+    (tmp_path / "forecast_requests.parquet").write_text("new")
+    second = keys()
+    assert second[0] != first[0] and second[1:] == first[1:]
+    (tmp_path / "ridership_raw.parquet").write_text("longer")
+    third = keys()
+    assert third[1] != second[1] and third[2] == second[2]
