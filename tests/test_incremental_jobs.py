@@ -6,6 +6,7 @@ import pandas as pd
 
 from ridecast.operators import profile
 from ridecast.plans import jobs, tables
+from ridecast.schemas import RIDERSHIP_RAW
 from ridecast.session import dataset_key
 from ridecast.streaming import jobs as streaming
 
@@ -32,6 +33,15 @@ def test_streamed_daily_totals_on_odd_rows(spark, odd, tmp_path):
     pd.testing.assert_frame_equal(got, _sorted(tables.daily_ridership(spark, odd)), check_dtype=False)
 
 
+def test_streamed_daily_totals_read_a_table_of_part_files(spark, tmp_path):
+    # Boarding records made up for this test.
+    row = lambda day, boardings: (f"1/{day}/2014 12:00:00 AM", 10, 1, 0, 30000, boardings, 1, "1,001", 1, "61001", "MAIN / FIRST", "NORTH")
+    rows = [row(5, 2), row(5, 3), row(6, 4)]
+    spark.createDataFrame(rows, RIDERSHIP_RAW).repartition(3).write.parquet(str(tmp_path / "in" / "ridership_raw.parquet"))
+    got = streaming.stream_daily_ridership(spark, str(tmp_path / "in"), output=str(tmp_path / "d"), checkpoint=str(tmp_path / "c"))
+    assert sorted((r.date.day, r.boardings, r.alightings) for r in got.collect()) == [(5, 5, 2), (6, 4, 1)]
+
+
 def test_monthly_upsert_equals_full_build_and_is_idempotent(spark, sf0001, tmp_path):
     root = str(tmp_path / "upsert")
     want = _sorted(tables.daily_ridership(spark, sf0001))
