@@ -6,7 +6,7 @@ import pandas as pd
 
 from ridecast.operators import profile
 from ridecast.plans import jobs, tables
-from ridecast.schemas import RIDERSHIP_RAW
+from ridecast.schemas import RIDERSHIP_RAW, WEATHER_OBS
 from ridecast.session import dataset_key
 from ridecast.streaming import jobs as streaming
 
@@ -42,6 +42,14 @@ def test_streamed_daily_totals_read_a_table_of_part_files(spark, tmp_path):
     assert sorted((r.date.day, r.boardings, r.alightings) for r in got.collect()) == [(5, 5, 2), (6, 4, 1)]
 
 
+def test_streamed_weather_reads_a_table_of_part_files(spark, tmp_path):
+    # Observations made up for this test; the second value of TMAX is a revision.
+    rows = [("S1", 20140105, e, v, None, None, "X", None) for e, v in (("TMAX", 210), ("TMAX", 200), ("TMIN", 90), ("SNOW", 1))]
+    spark.createDataFrame(rows, WEATHER_OBS).repartition(3).write.parquet(str(tmp_path / "in" / "weather_obs.parquet"))
+    got = streaming.stream_station_day_weather(spark, str(tmp_path / "in"), output=str(tmp_path / "d"), checkpoint=str(tmp_path / "c"))
+    assert [(r.station_id, r.tmax, r.tmin, r.prcp) for r in got.collect()] == [("S1", 20.0, 9.0, None)]
+
+
 def test_monthly_upsert_equals_full_build_and_is_idempotent(spark, sf0001, tmp_path):
     root = str(tmp_path / "upsert")
     want = _sorted(tables.daily_ridership(spark, sf0001))
