@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ridecast.ml import trees
 from ridecast.ml.binning import Binning
 from ridecast.ml.grow import mix, tried_features
 from ridecast.ml.learners import BoostSpec, ForestSpec, binned_rows, fit_batch, fit_boosting, fit_forests
@@ -281,6 +282,17 @@ def test_large_models_score_the_same_by_joins(spark, table):
     np.testing.assert_allclose(sent["prediction"], joined["prediction"], rtol=1e-12)
 
 
+def test_scores_do_not_depend_on_how_many_trees_are_passed_at_once(spark, table, monkeypatch):
+    _, df = table
+    binning = Binning.fit(df, FEATURES)
+    spec = ForestSpec(TreeParams("poisson", None, 2, 1), 6, True)
+    model = fit_forests(spark, binned_rows(df, binning, "y"), binning, {"m": FEATURES}, spec)["m"]
+    df = df.unionByName(df.limit(1).drop("b").selectExpr("*", "cast(null as double) as b"))  # a row without a value
+    monkeypatch.setattr(trees, "VISITS", 1)  # passes of four trees and of two
+    sent, visited = (model.transform(df, sent_nodes=n).groupBy(*FEATURES, "y", "prediction").count() for n in (10**6, 0))
+    assert sent.exceptAll(visited).count() == visited.exceptAll(sent).count() == 0
+
+
 def test_a_model_needs_only_its_own_features(spark, table):
     _, df = table
     binning = Binning.fit(df, FEATURES)
