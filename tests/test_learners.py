@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ridecast.ml import trees
+from ridecast.ml import levels, trees
 from ridecast.ml.binning import Binning
 from ridecast.ml.grow import mix, tried_features
 from ridecast.ml.learners import BoostSpec, ForestSpec, binned_rows, fit_batch, fit_boosting, fit_forests
@@ -282,6 +282,17 @@ def test_large_models_score_the_same_by_joins(spark, table):
     np.testing.assert_allclose(sent["prediction"], joined["prediction"], rtol=1e-12)
 
 
+def test_forests_are_the_same_when_few_trees_shuffle_their_rows_at_once(spark, table, monkeypatch):
+    _, df = table
+    binning = Binning.fit(df, FEATURES)
+    rows, spec = binned_rows(df, binning, "y"), ForestSpec(TreeParams("squared", None, 6, 3), 6, True)
+    fit = lambda: fit_forests(spark, rows, binning, {"m": FEATURES}, spec)["m"].transform(df).groupBy(*FEATURES, "y", "prediction").count()
+    together = fit()
+    monkeypatch.setattr(levels, "SHUFFLED_ROWS", 1)  # four trees, then two
+    apart = fit()
+    assert together.exceptAll(apart).count() == apart.exceptAll(together).count() == 0
+
+
 def test_scores_do_not_depend_on_how_many_trees_are_passed_at_once(spark, table, monkeypatch):
     _, df = table
     binning = Binning.fit(df, FEATURES)
