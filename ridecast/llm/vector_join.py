@@ -2,7 +2,8 @@
 
 Unit vectors with a cosine of c lie sqrt(2 - 2c) apart, and no farther in a projection. The vectors are
 sorted by the cells of a grid of that width over their leading principal axes and cut into intervals. Two intervals are
-joined by halving them again and again, leaving out parts whose bounding boxes are too far apart.
+joined by halving them again and again, leaving out parts whose bounding boxes are too far apart. Neighbouring intervals
+travel together: a task gets two bundles and joins all their pairs, so an interval is shuffled once per bundle, not per pair.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from ridecast.llm.scratch import Scratch
 
 #: Vectors of an interval, and of the parts that are compared directly.
 INTERVAL, DIRECT = 2048, 256
+#: Bytes of the vectors of a bundle of intervals.
+BUNDLE = 16 << 20
 #: Principal axes of the grid and of the bounding boxes.
 GRID, BOX = 2, 8
 
@@ -100,7 +103,12 @@ def _linked(classes: DataFrame, cosine: float, scratch: Scratch) -> DataFrame:
 
         return pd.Series((np.floor((_units(v.tolist(), width) - mean) @ axes[:, :GRID] / reach)).astype(np.int32).tolist())
 
+    together = max(1, BUNDLE // (8 * INTERVAL * width))
+
     def intervals(batches):
+        from pyspark import TaskContext
+
+        first, number = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for at in range(0, batch.num_rows, INTERVAL):
                 part = batch.slice(at, INTERVAL)
@@ -109,40 +117,48 @@ def _linked(classes: DataFrame, cosine: float, scratch: Scratch) -> DataFrame:
                 cells = np.unique(np.array(part.column("cell").to_pylist()), axis=0).tolist()
                 ids, n = (part.column(c).to_numpy().astype(np.int64) for c in ("id", "n"))
                 row = [int(ids[0])], [cells], [spots.min(axis=0).tolist()], [spots.max(axis=0).tolist()]
+                bundle, number = first + number // together, number + 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row[0]), pa.array(cells and row[1], pa.list_(pa.list_(pa.int32()))), pa.array(row[2]), pa.array(row[3]),
+                    [pa.array([bundle]), pa.array(row[0]), pa.array(cells and row[1], pa.list_(pa.list_(pa.int32()))), pa.array(row[2]), pa.array(row[3]),
                      pa.array([ids.tobytes()]), pa.array([n.tobytes()]), pa.array([units.tobytes()])],
-                    ["block", "cells", "low", "high", "ids", "n", "units"],
+                    ["bundle", "block", "cells", "low", "high", "ids", "n", "units"],
                 )
 
     placed = classes.select("id", "n", "v", cell("v").alias("cell"))
     ordered = placed.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id")
     blocks = scratch.save(
         ordered.mapInArrow(
-            intervals, "block long, cells array<array<int>>, low array<double>, high array<double>, ids binary, n binary, units binary"
+            intervals, "bundle long, block long, cells array<array<int>>, low array<double>, high array<double>, ids binary, n binary, units binary"
         )
     )
 
     # Intervals meet where one holds a cell next to a cell of the other.
     around = F.transform(F.sequence(F.lit(0), F.lit(3**GRID - 1)), lambda k: F.array(*((k / 3**i).cast("int") % 3 - 1 for i in range(GRID))))
-    boxes = blocks.select("block", "low", "high", F.explode("cells").alias("cell"))
+    boxes = blocks.select("bundle", "block", "low", "high", F.explode("cells").alias("cell"))
     wide = boxes.withColumn("step", F.explode(around)).withColumn("cell", F.zip_with("cell", "step", lambda a, b: a + b)).drop("step").distinct()
-    other = boxes.select("cell", *(F.col(c).alias(f"other_{c}") for c in ("block", "low", "high")))
+    other = boxes.select("cell", *(F.col(c).alias(f"other_{c}") for c in ("bundle", "block", "low", "high")))
     gaps = F.zip_with(
         F.zip_with("low", "other_high", lambda a, b: F.greatest(a - b, F.lit(0.0))),
         F.zip_with("other_low", "high", lambda a, b: F.greatest(a - b, F.lit(0.0))),
         lambda a, b: a + b,
     )
     close = F.aggregate(gaps, F.lit(0.0), lambda s, g: s + g * g) <= reach * reach
-    pairs = wide.join(other, "cell").where((F.col("block") <= F.col("other_block")) & close).select("block", "other_block").distinct()
+    pairs = wide.join(other, "cell").where((F.col("block") <= F.col("other_block")) & close)
+    bundles = F.least("bundle", "other_bundle").alias("a"), F.greatest("bundle", "other_bundle").alias("b")
+    pairs = scratch.save(pairs.select(*bundles, "block", "other_block").distinct())
+
+    def join(held: pa.Table, pairs: pa.Table) -> pa.Table:
+        rows = {row["block"]: row for row in held.select(["block", "ids", "n", "units"]).to_pylist()}
+        both = ((rows[a], rows[b]) for a, b in zip(pairs["block"].to_pylist(), pairs["other_block"].to_pylist()))
+        return pa.Table.from_batches([_join_intervals(x | {f"other_{c}": v for c, v in y.items()}, axes, mean, reach, cosine, width) for x, y in both])
+
+    held = _places(pairs).join(blocks.select("block", "ids", "n", "units"), "block")
+    return held.groupBy("first", "second").cogroup(pairs.groupBy("a", "b")).applyInArrow(join, schema)
 
-    def join(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield _join_intervals(row, axes, mean, reach, cosine, width)
 
-    side = lambda p: blocks.select(*(F.col(c).alias(p + c) for c in ("block", "ids", "n", "units")))
-    return pairs.join(side(""), "block").join(side("other_"), "other_block").repartition(F.xxhash64("block", "other_block")).mapInArrow(join, schema)
+def _places(pairs: DataFrame) -> DataFrame:
+    """The pairs of bundles to which each interval is sent, once for all of its pairs there."""
+    return pairs.select("a", "b", "block").union(pairs.select("a", "b", "other_block")).toDF("first", "second", "block").distinct()
 
 
 def _join_intervals(row: dict, axes, mean, reach: float, cosine: float, width: int) -> pa.RecordBatch:

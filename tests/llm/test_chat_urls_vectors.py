@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from ridecast.llm import vector_join
 from ridecast.llm.chat_format import format_conversations, read_turns, trained_text
 from ridecast.llm.url_filter import host_reputation, judge_urls
 from ridecast.llm.vector_join import link_vectors
@@ -87,3 +89,15 @@ def test_links_equal_those_of_all_pairs(spark):
     want |= {len(near) + i: (0, len(near) + i, True) for i in range(len(odd))}
     assert got == want
     assert link_vectors(table.limit(0)).count() == 0
+
+
+def test_intervals_travel_once_for_all_their_pairs(spark, monkeypatch):
+    # Eight intervals in two bundles, all close to each other.
+    pairs = spark.createDataFrame([(i // 4, j // 4, i, j) for i in range(8) for j in range(i, 8)], "a long, b long, block long, other_block long")
+    assert vector_join._places(pairs).count() == 16
+    monkeypatch.setattr(vector_join, "INTERVAL", 4)
+    monkeypatch.setattr(vector_join, "BUNDLE", 8 * 4 * 2 * 3)
+    angles = [i * 0.1 for i in range(60)]
+    table = spark.createDataFrame([(i, [math.cos(a), math.sin(a)]) for i, a in enumerate(angles)], "vec_id long, embedding array<double>")
+    near = [sum(math.cos(a - b) >= 0.9 for b in angles) - 1 for a in angles]
+    assert {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(table).collect()} == {i: (n, 0) for i, n in enumerate(near)}
