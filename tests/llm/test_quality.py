@@ -87,6 +87,15 @@ def test_classifier_parts_unseen_prose_from_noise(spark):
     assert all(r.accepted for r in got if r.doc_id is not None and r.doc_id >= 2000)
 
 
+def test_classifier_learns_from_every_trusted_text(spark):
+    rng = random.Random(6)
+    words = "kvyzh ojxu wqapf zzimk ugvjy xohwk pyqz jkuvx".split()  # made up, unlike the prose of the even ids
+    rows = [(i, " ".join(rng.choice(words) for _ in range(150)) if i % 2 else readable(rng, 12), "en", "a") for i in range(400)]
+    labels = spark.createDataFrame([(i, 1) for i in range(390)], "doc_id long, quality int")
+    got = classify_quality(spark.createDataFrame(rows, SCHEMA), labels).where("doc_id >= 390").collect()
+    assert len(got) == 10 and all(r.perplexity < 6 and r.accepted for r in got)
+
+
 def test_rare_language_has_a_limit_of_its_own(spark):
     rng = random.Random(5)
     words = "kvyzh ojxu wqapf zzimk ugvjy xohwk pyqz jkuvx".split()  # made up, unlike those of the frequent language
