@@ -91,3 +91,15 @@ def test_keys_depend_on_the_named_tables_only(spark, tmp_path):
     (tmp_path / "ridership_raw.parquet").write_text("longer")
     third = keys()
     assert third[1] != second[1] and third[2] == second[2]
+
+
+def test_raw_records_are_staged_without_sorting(spark, sf0001, tmp_path):
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    staged = tables.ingest_ridership(spark, sf0001, str(tmp_path / "staged"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    written = [p for p in plans if str(tmp_path) in p and "InsertIntoHadoopFsRelationCommand" in p]
+    assert len(written) == 1 and "Sort" not in written[0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert staged.count() == tables.read_table(spark, sf0001, "ridership_raw").count()
