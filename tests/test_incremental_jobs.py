@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 
 from ridecast.operators import profile
+from ridecast.operators.ridership import repeated_records
 from ridecast.plans import jobs, tables
 from ridecast.schemas import RIDERSHIP_RAW, WEATHER_OBS
 from ridecast.session import dataset_key
@@ -103,3 +104,13 @@ def test_raw_records_are_staged_without_sorting(spark, sf0001, tmp_path):
     assert len(written) == 1 and "Sort" not in written[0]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
     assert staged.count() == tables.read_table(spark, sf0001, "ridership_raw").count()
+
+
+def test_repeated_records_are_counted_after_the_shuffle(spark):
+    # Records made up for this test: one three times, one twice with nulls, one once.
+    rows = [("1/2/2017 12:00:00 AM", 1, 5)] * 3 + [("1/2/2017 12:00:00 AM", None, None)] * 2 + [("1/3/2017 12:00:00 AM", 1, 5)]
+    found = repeated_records(spark.createDataFrame(rows, "date string, line int, boardings int"))
+    assert [(str(r.date), r.surplus_rows, r.surplus_boardings) for r in found.collect()] == [("2017-01-02", 3, 10)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    below = plan[plan.rindex("HashAggregate") :]
+    assert "Exchange" in below
