@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text encoded at once; it bounds the working memory, not what is read.
-CHUNK = 1 << 24
+CHUNK = 1 << 22
 #: Words of letters whose ids a worker remembers, some 20 MB in all.
 REMEMBERED = 500_000
 #: Marks that often follow a word.
