@@ -16,6 +16,15 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _flat(x: np.ndarray) -> np.ndarray:
+    return x.reshape(-1, x.shape[-1])
+
+
+def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """x @ w as one product of matrices."""
+    return (_flat(x) @ w).reshape(*x.shape[:-1], w.shape[1])
+
+
 class AttentionModel:
     """Predicts the class of the next token from the ids before it."""
 
@@ -32,45 +41,60 @@ class AttentionModel:
         """Class probabilities after each token of (windows, WINDOW) ids."""
         w = self.w
         x = w["ids"][ids] + w["places"]
-        q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
-        a = _softmax(q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + self.mask)
+        q, k, v = (_times(x, w[n]) for n in "qkv")
+        q *= np.float32(1 / np.sqrt(WIDTH))
+        a = q @ k.transpose(0, 2, 1)
+        a += self.mask
+        a = _softmax(a)
         o = a @ v
-        h = x + o @ w["o"]
-        return _softmax(h @ w["out"] + w["bias"]), (ids, x, q, k, v, a, o, h)
+        h = x + _times(o, w["o"])
+        p = _times(h, w["out"])
+        p += w["bias"]
+        return _softmax(p), (ids, x, q, k, v, a, o, h)
 
     def gradients(self, p: np.ndarray, state: tuple, targets: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross-entropy; targets below 0 do not count. ``p`` is overwritten."""
         ids, x, q, k, v, a, o, h = state
         w, counted = self.w, targets >= 0
-        np.put_along_axis(p, np.maximum(targets, 0)[..., None], np.take_along_axis(p, np.maximum(targets, 0)[..., None], -1) - 1, -1)
-        g = p * (counted[..., None] / max(1, counted.sum())).astype(np.float32)
-        flat = lambda y: y.reshape(-1, y.shape[-1])
-        dh = g @ w["out"].T
-        do = dh @ w["o"].T
-        da = do @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
+        _flat(p)[np.arange(targets.size), np.maximum(targets, 0).ravel()] -= 1
+        p *= (counted[..., None] / max(1, counted.sum())).astype(np.float32)
+        dh = _times(p, w["out"].T)
+        do = _times(dh, w["o"].T)
+        ds = do @ v.transpose(0, 2, 1)
+        ds -= (do * o).sum(axis=-1, keepdims=True)
+        ds *= a
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ do
-        dx = dh + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
+        dq *= np.float32(1 / np.sqrt(WIDTH))
+        dx = dh + _times(dq, w["q"].T) + _times(dk, w["k"].T) + _times(dv, w["v"].T)
         dids = np.zeros_like(w["ids"])
-        np.add.at(dids, ids.reshape(-1), flat(dx))
+        order = np.argsort(ids, axis=None, kind="stable")
+        found, first = np.unique(ids.ravel()[order], return_index=True)
+        dids[found] = np.add.reduceat(_flat(dx)[order], first, axis=0)
         return {
-            "ids": dids, "places": dx.sum(axis=0), "q": flat(x).T @ flat(dq), "k": flat(x).T @ flat(dk), "v": flat(x).T @ flat(dv),
-            "o": flat(o).T @ flat(dh), "out": flat(h).T @ flat(g), "bias": flat(g).sum(axis=0),
+            "ids": dids, "places": dx.sum(axis=0), "q": _flat(x).T @ _flat(dq), "k": _flat(x).T @ _flat(dk), "v": _flat(x).T @ _flat(dv),
+            "o": _flat(o).T @ _flat(dh), "out": _flat(h).T @ _flat(p), "bias": _flat(p).sum(axis=0),
         }
 
-    def fit(self, ids: np.ndarray, targets: np.ndarray, steps: int = 400, batch: int = 48, rate: float = 0.01, seed: int = 0) -> None:
-        """Adam over random windows of (windows, WINDOW) ids and targets."""
-        rng = np.random.default_rng(seed)
-        mean = {n: np.zeros_like(v) for n, v in self.w.items()}
-        square = {n: np.zeros_like(v) for n, v in self.w.items()}
-        for step in range(1, steps + 1 if len(ids) else 1):
-            chosen = rng.integers(0, len(ids), batch)
-            grads = self.gradients(*self.forward(ids[chosen]), targets[chosen])
-            pace = rate * min(1, step / 20) * (1 - 0.9 * step / steps)
-            for n, g in grads.items():
-                mean[n] += 0.1 * (g - mean[n])
-                square[n] += 0.01 * (g * g - square[n])
-                self.w[n] -= (pace * (mean[n] / (1 - 0.9**step)) / (np.sqrt(square[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+
+class Adam:
+    """Steps of gradient descent that change the weights of ``model`` in place."""
+
+    def __init__(self, model: AttentionModel, rate: float):
+        self.model, self.rate, self.steps = model, rate, 0
+        self.mean = {n: np.zeros_like(v) for n, v in model.w.items()}
+        self.square = {n: np.zeros_like(v) for n, v in model.w.items()}
+
+    def step(self, ids: np.ndarray, targets: np.ndarray) -> None:
+        self.steps += 1
+        pace = self.rate * min(1, self.steps / 10) / (1 - 0.9**self.steps)
+        spread = np.float32(1 / np.sqrt(1 - 0.99**self.steps))
+        for n, g in self.model.gradients(*self.model.forward(ids), targets).items():
+            rows = np.unique(ids) if n == "ids" else slice(None)  # the others have no gradient
+            g = g[rows]
+            mean = np.float32(0.9) * self.mean[n][rows] + np.float32(0.1) * g
+            square = np.float32(0.99) * self.square[n][rows] + np.float32(0.01) * g * g
+            self.mean[n][rows], self.square[n][rows] = mean, square
+            self.model.w[n][rows] -= np.float32(pace) * mean / (np.sqrt(square) * spread + np.float32(1e-8))
 
 
 def windows(ids: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,93 +1,135 @@
 """Log-probabilities of whole texts under a causal self-attention model.
 
-The model reads the first subword of each word and predicts the class of the next word. A word's probability is
-that of its class times its share in the class. The shares come from the counts of all training words, and words that
-were never seen are spelled out in subwords. Counts of the most frequent words are sent to every task;
-the few other words of each text are joined with the count table.
+The model reads words and predicts the class of the next one. A word's probability is that of its class times its share in
+the class. Frequent words are units of their own; others share a unit with the words that begin alike. Units with similar neighbours make a class.
+Everything is learnt from all training texts: the counts, the classes, and the attention model, of which every task trains a copy
+on its texts before the copies are averaged. Words that were never seen are spelled out in subwords.
+
+Counts of the most frequent words are sent to every task; the few other words of each text are joined with the count table.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.llm.attention import AttentionModel, windows
+from ridecast.llm.attention import WINDOW, Adam, AttentionModel, windows
 from ridecast.llm.scratch import Scratch
 from ridecast.llm.words import hash_words
+from ridecast.session import freed_shuffles
 
-#: Word classes; subwords with an embedding of their own; words whose counts every task knows; words a worker remembers.
-CLASSES, SUBWORDS, FREQUENT, REMEMBERED = 64, 4096, 1 << 18, 500_000
-END = 1  # the hash of the end of a text
-
-_known: dict[str, tuple] = {}
+#: Word classes; frequent words with a unit of their own; units of the others, by their first letters; words whose counts every task knows.
+CLASSES, OWN_UNITS, SHARED_UNITS, FREQUENT = 64, 8192, 1024, 1 << 18
+UNITS = OWN_UNITS + SHARED_UNITS
+END = 0  # the unit of the end of a text
+#: Frequent units whose places next to a unit describe it.
+NEIGHBOURS = 100
+#: Training has so many rounds, after which the copies of the model are averaged. Each text is learnt in one of them.
+ROUNDS = 6
+#: Windows of a training step, windows that a task holds, and how many windows are learnt at least: fewer are learnt in every round, several times.
+STEP, HELD, LEAST = 16, 2048, 10_000
+#: Numbers of a sum that travel together.
+PIECE = 1 << 16
 
 
+@dataclass
 class _Words:
-    """Hash and subwords of the words that a worker has met; number 0 is the end of a text.
+    """The words of some texts, with A-Z lower-cased. Text i has those from ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    data: bytes
+    start: np.ndarray
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array) -> _Words:
+        texts = [t or b"" for t in column.cast(pa.binary()).to_pylist()]
+        data = b"\n".join(texts).lower()
+        start, hashes = hash_words(data)
+        return cls(data, start, hashes, np.searchsorted(start, np.cumsum([0, *(len(t) + 1 for t in texts)])))
+
+    def text(self, some: np.ndarray) -> list[bytes]:
+        raw = np.frombuffer(self.data, np.uint8)
+        spaces = np.append(np.flatnonzero((raw == 0x20) | ((raw >= 0x09) & (raw <= 0x0D))), len(raw))
+        start = self.start[some]
+        return [self.data[a:b] for a, b in zip(start.tolist(), spaces[np.searchsorted(spaces, start)].tolist())]
+
+    def units(self, own: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """The unit of each word; ``own`` has the sorted hashes of frequent words and their units."""
+        raw = np.frombuffer(self.data + b"\n", np.uint8).astype(np.int64)
+        shared = OWN_UNITS + (raw[self.start] * 37 + raw[self.start + 1]) % SHARED_UNITS
+        found, place = _find(own[0], self.hashes)
+        shared[found] = own[1][place[found]]
+        return shared
+
+    def with_ends(self, values: np.ndarray, end) -> np.ndarray:
+        return np.insert(values, self.bounds[1:], end)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are among the sorted ``keys``, and where."""
+    place = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
+    return (keys[place] == wanted if len(keys) else np.zeros(len(wanted), bool)), place
+
+
+def _slices(batches, rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
-    It remembers the first ``REMEMBERED`` words, among them all frequent ones, and others until the next call.
-    """
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.size = self.tokenizer.get_vocab_size()
-        self.number: dict[bytes, int] = {}
-        self.words: list[bytes] = [b""]
-        self.subwords: list[list[int]] = [[]]
-        self.hashes, self.first = np.array([END], np.int64), np.array([self.size], np.int64)
-
-    def numbers(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The numbers of each text's words and of its end."""
-        if len(self.words) > REMEMBERED:
-            for word in self.words[REMEMBERED:]:
-                del self.number[word]
-            for kept in (self.words, self.subwords):
-                del kept[REMEMBERED:]
-            self.hashes, self.first = self.hashes[:REMEMBERED], self.first[:REMEMBERED]
-        split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
-        if new := list(dict.fromkeys(w for words in split for w in words if w not in self.number)):
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.number.update((w, i) for i, w in enumerate(new, len(self.words)))
-            ids = [e.ids for e in encoded]
-            self.words += new
-            self.subwords += ids
-            self.first = np.append(self.first, [i[0] if i else self.size for i in ids])
-            self.hashes = np.append(self.hashes, hash_words(b" ".join(new))[1].view(np.int64))
-        return [np.array([*map(self.number.__getitem__, words), 0], np.int64) for words in split]
-
-
-def _words(path: str) -> _Words:
-    if path not in _known:
-        _known[path] = _Words(path)
-    return _known[path]
-
-
-def word_classes(texts: list[np.ndarray], size: int, seed: int = 0) -> np.ndarray:
-    """Cluster subwords by the frequent subwords next to them; 0 is for rare ones and the last class for the end of a text."""
-    counts = np.bincount(np.concatenate([*texts, [size]]), minlength=size + 1)
-    counts[size] = 0
-    common = np.argsort(-counts, kind="stable")[:200]
-    column = np.full(size + 1, 200)
-    column[common] = np.arange(200)
-    beside = np.zeros((size + 1, 201), np.float32)
-    for t in texts:
-        for k in (1, 2, 3):
-            np.add.at(beside, (t[k:], column[t[:-k]]), 1)
-            np.add.at(beside, (t[:-k], column[t[k:]]), 1)
-    beside = np.sqrt(beside[:, :200])
+def _sum(rows: DataFrame, total: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None], size: int) -> np.ndarray:
+    """Add up the vectors of ``size`` numbers that ``total`` makes of each partition; tasks add pieces of them, and the driver gets the sum."""
+
+    def make(batches):
+        vector = total(batches)
+        for part, at in enumerate(range(0, size if vector is not None else 0, PIECE)):
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([vector[at : at + PIECE].astype(float).tobytes()], pa.binary())], ["part", "sums"])
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, piece in zip(batch.column("part").to_pylist(), batch.column("sums").to_pylist()):
+                sums[part] = sums.get(part, 0) + np.frombuffer(piece)
+        for part, vector in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([vector.tobytes()], pa.binary())], ["part", "sums"])
+
+    schema, parts = "part int, sums binary", -(-size // PIECE)
+    with freed_shuffles(rows.sparkSession):
+        found = rows.mapInArrow(make, schema).repartition(min(parts, 8), "part").mapInArrow(add, schema).collect()
+    return np.concatenate([np.frombuffer(r.sums) for r in sorted(found, key=lambda r: r.part)]) if found else np.zeros(size)
+
+
+def _tokenizer(path: str):
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def _count_words(batches):
+    """How often each word occurs; the empty word stands for the ends of texts."""
+    for part in _slices(batches, 4000):
+        words = _Words.of(part.column(0))
+        _, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array([b"", *words.text(first)], pa.binary()).cast(pa.string()), pa.array([part.num_rows, *n])], ["word", "n"])
+
+
+def word_classes(beside: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Cluster units by how often the frequent units stand next to them; 0 is for rare ones and the last class for the end of a text."""
+    points = np.sqrt(beside)
     rows = np.flatnonzero(counts >= 5)
-    found = np.zeros(size + 1, np.int64)
+    rows = rows[rows != END]
+    found = np.zeros(len(counts), np.int64)
     if len(rows):
-        points = beside[rows] / (np.linalg.norm(beside[rows], axis=1, keepdims=True) + 1e-9)
-        order = np.argsort(-counts[rows], kind="stable")[: CLASSES - 2]
-        centres = points[order]
+        points = points[rows] / (np.linalg.norm(points[rows], axis=1, keepdims=True) + 1e-9)
+        centres = points[np.argsort(-counts[rows], kind="stable")[: CLASSES - 2]]
         for _ in range(8):
             near = (points @ centres.T).argmax(axis=1)
             sums = np.zeros_like(centres)
@@ -95,42 +137,102 @@ def word_classes(texts: list[np.ndarray], size: int, seed: int = 0) -> np.ndarra
             centres = np.where(sums.any(axis=1, keepdims=True), sums, centres)
             centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-9
         found[rows] = near + 1
-    found[size] = CLASSES - 1
+    found[END] = CLASSES - 1
     return found
 
 
-def _fit(texts: list[str], tokenizer: str) -> dict:
-    """The attention model, the class and input id of each subword, and how unseen words are spelled."""
-    words = _words(tokenizer)
-    numbers = words.numbers(texts)
-    firsts = [words.first[n] for n in numbers]
-    classes = word_classes(firsts, words.size)
-    counts = np.bincount(np.concatenate([*firsts, np.zeros(0, np.int64)]), minlength=words.size + 1)
-    inputs = np.zeros(words.size + 1, np.int64)
-    inputs[np.argsort(-counts, kind="stable")[: SUBWORDS - 2]] = np.arange(2, SUBWORDS)
-    model = AttentionModel(SUBWORDS, CLASSES)
-    cut = [windows(np.append(1, inputs[f[:-1]]), classes[f]) for f in firsts]
-    if cut:
-        model.fit(*(np.concatenate([c[i] for c in cut]) for i in (0, 1)))
-
-    # A word that was never seen: its first subword given the class, the others one by one, and the end of the word.
-    spelled = [words.subwords[i] for i in range(1, len(words.subwords)) if words.subwords[i]]
-    first = np.bincount([s[0] for s in spelled], minlength=words.size + 1) + 0.05
-    later = np.bincount([i for s in spelled for i in s[1:]], minlength=words.size + 1) + 0.05
-    stop = len(spelled) / max(1, sum(map(len, spelled)))
-    per_class = np.bincount(classes, first, CLASSES)
-    return {
-        "weights": model.w, "classes": classes, "inputs": inputs,
-        "first": np.log10(first / per_class[classes]),
-        "later": np.log10(later / later.sum() * (1 - stop + 1e-9)), "stop": np.log10(stop or 1),
-    }
-
-
-def score_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", sample: int = 1500) -> DataFrame:
+def _unit_classes(texts: DataFrame, own) -> np.ndarray:
+    """The class of each unit, from all texts."""
+    columns = NEIGHBOURS + 1
+
+    def count(batches):
+        total = np.zeros(UNITS * columns)
+        for part in _slices(batches, 1000):
+            words = _Words.of(part.column("text"))
+            units = words.with_ends(words.units(own.value), END)
+            column = np.minimum(units, NEIGHBOURS)  # frequent units have the lowest numbers
+            for k in (1, 2, 3):
+                total += np.bincount(units[k:] * columns + column[:-k], minlength=len(total))
+                total += np.bincount(units[:-k] * columns + column[k:], minlength=len(total))
+        return total
+
+    beside = _sum(texts, count, UNITS * columns).reshape(UNITS, columns)
+    return word_classes(beside[:, :NEIGHBOURS], beside.sum(axis=1) / 6)
+
+
+def _train(texts: DataFrame, own, classes: np.ndarray, tokens: int) -> AttentionModel:
+    """Learn from every text: once, or several times if there are few."""
+    model = AttentionModel(UNITS, CLASSES)
+    shapes = {n: v.shape for n, v in model.w.items()}
+    size = sum(v.size for v in model.w.values())
+    few = tokens < LEAST * WINDOW
+    again = -(-LEAST * WINDOW // (max(1, tokens) * ROUNDS)) if few else 1
+    for number in range(ROUNDS):
+        sent = texts.sparkSession.sparkContext.broadcast(model.w)
+        rate = 0.01 * (1 - 0.9 * number / ROUNDS)
+
+        def learn(batches):
+            model, rng, seen = AttentionModel(1, 1), np.random.default_rng(number), 0
+            model.w = {n: v.copy() for n, v in sent.value.items()}
+            descent, waiting = Adam(model, rate), np.array([END])
+
+            def steps(stream):
+                ids = stream[:-1].reshape(-1, WINDOW)
+                targets = classes[stream[1:]].reshape(-1, WINDOW)
+                for _ in range(again):
+                    order = rng.permutation(len(ids))
+                    for at in range(0, len(ids), STEP):
+                        descent.step(ids[order[at : at + STEP]], targets[order[at : at + STEP]])
+                return len(ids)
+
+            for part in _slices(batches, 1000):
+                words = _Words.of(part.column("text"))
+                waiting = np.append(waiting, words.with_ends(words.units(own.value), END))
+                while len(waiting) > HELD * WINDOW:
+                    seen += steps(waiting[: HELD * WINDOW + 1])
+                    waiting = waiting[HELD * WINDOW :]
+            if len(waiting) > 1:  # the last window is filled up with ends
+                seen += steps(np.append(waiting, np.full(-(len(waiting) - 1) % WINDOW, END)))
+            return np.concatenate([*(v.ravel() * float(seen) for v in model.w.values()), [seen]]) if seen else None
+
+        some = texts if few else texts.where(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == number)
+        sums = _sum(some, learn, size + 1)
+        if sums[-1]:
+            at = np.cumsum([0, *(int(np.prod(s)) for s in shapes.values())])
+            model.w = {n: (sums[a:b] / sums[-1]).astype(np.float32).reshape(s) for (n, s), a, b in zip(shapes.items(), at[:-1], at[1:])}
+        sent.destroy()
+    return model
+
+
+def _spelling(counts: DataFrame, tokenizer: str, own, classes: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:
+    """How new words are spelled, from all distinct words, and the tokens and distinct words of each class."""
+    size = _tokenizer(tokenizer).get_vocab_size() + 1
+
+    def count(batches):
+        encoder, first, later = _tokenizer(tokenizer), np.zeros(size), np.zeros(size)
+        per_class = np.zeros((2, CLASSES))
+        for part in _slices(batches, 10_000):
+            words, n = part.column("word"), part.column("n").to_numpy()
+            mine = _Words.of(words)
+            units = np.full(len(n), END)
+            units[np.diff(mine.bounds) > 0] = mine.units(own.value)
+            per_class += [np.bincount(classes[units], w, CLASSES) for w in (n, None)]
+            ids = [e.ids for e in encoder.encode_batch_fast([w for w in words.to_pylist() if w], add_special_tokens=False)]
+            first += np.bincount([i[0] if i else size - 1 for i in ids], minlength=size)
+            later += np.bincount([t for i in ids for t in i[1:]], minlength=size)
+        return np.concatenate([first, later, *per_class])
+
+    first, later, tokens, types = np.split(_sum(counts, count, 2 * size + 2 * CLASSES), [size, 2 * size, 2 * size + CLASSES])
+    stop = max(1, first.sum()) / max(1, first.sum() + later.sum())
+    share = lambda n: np.log10((n + 0.05) / (n + 0.05).sum())
+    return {"first": share(first), "later": share(later) + np.log10(1 - stop + 1e-9), "stop": np.log10(stop)}, tokens, types
+
+
+def score_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every text with an attention model and with add-one word frequencies.
 
     Tokens are the words of the text, A-Z lower-cased, and one end. Texts with crc32(id as text) mod 7 = 2 are held
-    out; word counts come from all the others, and the attention model learns from ``sample`` of them, chosen by a hash.
+    out; word counts and the attention model come from all the others.
     Returns the id, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     and ``score``, both log10 probabilities of the whole text.
 
@@ -140,63 +242,64 @@ def score_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "attention")
     held_out = F.coalesce(F.crc32(F.col(id_column).cast("string")) % 7 == 2, F.lit(True))
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), held_out.alias("held_out"))
-    chosen = texts.where("not held_out").select("id").orderBy(F.xxhash64("id"), "id").limit(sample)
-    rows = texts.join(F.broadcast(chosen), "id", "left_semi").select("id", "text").collect()
-    fitted = _fit([r.text or "" for r in sorted(rows, key=lambda r: r.id)], tokenizer)
-    model = spark.sparkContext.broadcast(fitted)
+    learnt = texts.where("not held_out").select("id", "text")
+    counts = scratch.save(learnt.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
-    def count(batches):
-        for batch in batches:
-            words, classes = _words(tokenizer), model.value["classes"]
-            for at in range(0, batch.num_rows, 1000):
-                numbers = words.numbers(batch.column(0).slice(at, 1000).to_pylist())
-                found, n = np.unique(np.concatenate(numbers), return_counts=True)
-                columns = [words.hashes[found], classes[words.first[found]].astype(np.int32), n.astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "class", "n"])
-
-    counts = texts.where("not held_out").select("text").mapInArrow(count, "word long, class int, n long")
-    counts = scratch.save(counts.groupBy("word", "class").agg(F.sum("n").alias("n")))
-    sums = {r["class"]: (r.n, r.kinds) for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()}
-    total, kinds = (sum(s[i] for s in sums.values()) for i in (0, 1))
-    tokens, types = (np.array([sums.get(c, (0, 0))[i] for c in range(CLASSES)], float) for i in (0, 1))
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toPandas().sort_values("word")
-    known = spark.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
+    ends = sum(r.n for r in counts.where("word = ''").collect())
+    frequent = counts.where("word != ''").orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    hashes = _Words.of(frequent["word"].combine_chunks()).hashes if frequent.num_rows else np.zeros(0, np.uint64)
+    order = np.argsort(hashes)
+    known = spark.sparkContext.broadcast((hashes[order], frequent["n"].to_numpy()[order]))
+    order = np.argsort(hashes[: OWN_UNITS - 1])
+    own = spark.sparkContext.broadcast((hashes[order], order + 1))
+
+    classes = _unit_classes(learnt, own)
+    spelling, tokens, types = _spelling(counts, tokenizer, own, classes)
+    total, kinds = int(tokens.sum()), int(types.sum())
+    weights = spark.sparkContext.broadcast(_train(learnt, own, classes, total).w)
     whole = np.log10(tokens + types + 1e-9)  # of a class: its tokens, and one more for each word as room for new ones
     room = np.log10(np.maximum(types, 1e-9)) - whole
 
     def score(batches):
-        fitted, (keys, numbers_of) = model.value, known.value
-        attention = AttentionModel(1, 1)
-        attention.w = fitted["weights"]
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                words, part, out = _words(tokenizer), batch.slice(at, 500), []
-                texts = words.numbers(part.column("text").to_pylist())
-                firsts = [words.first[t] for t in texts]
-                classes = [fitted["classes"][f] for f in firsts]
-                cut = [windows(np.append(1, fitted["inputs"][f[:-1]]), c) for f, c in zip(firsts, classes, strict=True)]
-                contexts = _class_scores(attention, cut)
-                for key, t, c, context in zip(part.column("id").to_pylist(), texts, classes, contexts, strict=True):
-                    place = np.minimum(np.searchsorted(keys, words.hashes[t]), max(0, len(keys) - 1))
-                    seen = keys[place] == words.hashes[t] if len(keys) else np.zeros(len(t), bool)
-                    n = numbers_of[place[seen]]
-                    score = context + float((np.log10(n) - whole[c[seen]]).sum())
-                    out.append((key, None, len(t), int(seen.sum()), float(np.log10(n + 1).sum()), score, None, None))
-                    rare, times = np.unique(t[~seen], return_counts=True)
-                    for w, k in zip(rare.tolist(), times.tolist(), strict=True):
-                        ids, group = words.subwords[w], int(fitted["classes"][words.first[w]])
-                        new = room[group] + (fitted["first"][words.first[w]] + fitted["later"][ids[1:]].sum() if ids else 0) + fitted["stop"]
-                        out.append((key, int(words.hashes[w]), 0, k, 0.0, 0.0, float(new), float(whole[group])))
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), *[pa.float64()] * 4)
-                names = ["id", "word", "n_tokens", "times", "base", "score", "new", "whole"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types, strict=True)], names)
-
-    parts = scratch.save(
-        texts.select("id", "text").mapInArrow(
-            score, "id long, word long, n_tokens long, times long, base double, score double, new double, whole double"
-        )
-    )
-    rare = parts.where("word is not null").join(counts.select("word", "n"), "word", "left").select(
+        attention, encoder = AttentionModel(1, 1), None
+        attention.w = weights.value
+        for part in _slices(batches, 500):
+            words, rows = _Words.of(part.column("text")), part.num_rows
+            units = words.units(own.value)
+            ids, group = words.with_ends(units, END), classes[units]
+            bounds = words.bounds + np.arange(rows + 1)
+            cut = [windows(np.append(END, ids[a : b - 1]), classes[ids[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])]
+            owner = np.repeat(np.arange(rows), np.diff(words.bounds))
+            seen, place = _find(known.value[0], words.hashes)
+            n = known.value[1][place[seen]]
+            add = lambda values: np.bincount(owner[seen], values, rows)
+            base = add(np.log10(n + 1)) + np.log10(ends + 1)
+            last = np.log10(ends) - whole[classes[END]] if ends else room[classes[END]]
+            total = np.array(_class_scores(attention, cut)) + add(np.log10(n) - whole[group[seen]]) + last
+            nothing = pa.nulls(rows, pa.string())
+            times = np.bincount(owner[seen], minlength=rows) + (ends > 0)
+            yield _rows(part.column("id"), nothing, np.diff(bounds), times, base, total, np.zeros(rows), np.zeros(rows))
+
+            rare = np.flatnonzero(~seen)
+            rare = rare[np.lexsort((words.hashes[rare], owner[rare]))]
+            if len(rare):
+                new = np.append(True, (np.diff(owner[rare]) != 0) | (np.diff(words.hashes[rare]) != 0))
+                times = np.diff(np.append(np.flatnonzero(new), len(rare)))
+                rare = rare[new]
+                text = pa.array(words.text(rare), pa.binary()).cast(pa.string())
+                spelled = np.zeros(len(rare))
+                # Every word of a training text is in the count table.
+                strange = np.flatnonzero(part.column("held_out").to_numpy(zero_copy_only=False)[owner[rare]])
+                if len(strange):
+                    encoder = encoder or _tokenizer(tokenizer)
+                    found = [e.ids for e in encoder.encode_batch_fast(text.take(pa.array(strange)).to_pylist(), add_special_tokens=False)]
+                    spelled[strange] = [(spelling["first"][i[0]] + spelling["later"][i[1:]].sum() if i else spelling["first"][-1]) + spelling["stop"] for i in found]
+                zero, c = np.zeros(len(rare)), group[rare]
+                yield _rows(part.column("id").take(pa.array(owner[rare])), text, zero, times, zero, zero, room[c] + spelled, whole[c])
+
+    schema = "id long, word string, n_tokens long, times long, base double, score double, new double, whole double"
+    parts = scratch.save(texts.mapInArrow(score, schema))
+    rare = parts.where("word is not null").join(counts, "word", "left").select(
         "id", F.lit(0).cast("long").alias("n_tokens"),
         F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("known"),
         (F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base"),
@@ -207,12 +310,17 @@ def score_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text
     return sums.select(
         F.col("id").alias(id_column),
         F.coalesce(F.crc32(F.col("id").cast("string")) % 7 == 2, F.lit(True)).alias("held_out"),
-        "n_tokens", F.col("known").alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
+        "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * float(np.log10(total + kinds + 1))).alias("base_score"), "score",
     )
 
 
-def _class_scores(attention: AttentionModel, cut: list[tuple[np.ndarray, np.ndarray]], batch: int = 128) -> list[float]:
+def _rows(ids: pa.Array, words: pa.Array, n_tokens, times, *values) -> pa.RecordBatch:
+    whole = [pa.array(np.asarray(c, np.int64)) for c in (n_tokens, times)]
+    return pa.RecordBatch.from_arrays([ids, words, *whole, *(pa.array(v) for v in values)], ["id", "word", "n_tokens", "times", "base", "score", "new", "whole"])
+
+
+def _class_scores(attention: AttentionModel, cut: list[tuple[np.ndarray, np.ndarray]], batch: int = 16) -> list[float]:
     """The log10 probability of each text's classes, from batches of windows of several texts."""
     ids, targets = (np.concatenate([c[i] for c in cut]) for i in (0, 1))
     found = np.zeros(len(ids))

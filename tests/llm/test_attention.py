@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridecast.llm.attention import WINDOW, AttentionModel, windows
 from ridecast.llm.attention_scores import score_texts
@@ -61,3 +62,18 @@ def test_scores_beat_word_frequencies_on_held_out_texts(spark):
         assert r.score <= 0
     assert sum(got[i].score for i in out) > sum(got[i].base_score for i in out)
     assert score_texts(docs.limit(0), os.path.join(folder, "word_bpe_49k.json")).count() == 0
+
+
+def test_every_training_text_is_learnt(spark):
+    """A pattern of 200 texts among 2,000 is known, whichever these are; here, those with the largest hashes."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    rng = np.random.default_rng(5)  # the texts are made up for the test
+    ids = spark.range(2000).where(F.crc32(F.col("id").cast("string")) % 7 != 2).orderBy(F.xxhash64("id")).collect()
+    late = {r.id for r in ids[-200:]}
+    texts = [(r.id, "ping pong " * 10 if r.id in late else " ".join(f"w{i}" for i in rng.integers(0, 40, 20))) for r in ids]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    got = [r for r in score_texts(docs, os.path.join(folder, "word_bpe_49k.json")).collect() if r.doc_id in late]
+    assert len(got) == 200
+    assert sum(r.score for r in got) > 0.5 * sum(r.base_score for r in got)
