@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ridecast.operators import conform, geo, weather
 from ridecast.plans.tables import load_exports
 from ridecast.schemas import RAW_TABLES
+from ridecast.sources import exports
 from ridecast.sources.exports import read_exports, write_exports
 
 START = dt.date(2014, 12, 1)
@@ -88,6 +89,14 @@ def test_exports_keep_every_value_and_set_broken_records_aside(spark, tmp_path):
     assert {r for _, r in aside} == {"line_unparsable", "fields"} and "1/5/2014 12:00:00 AM,10,1,0,60" in {t for t, _ in aside}
 
 
+def test_exports_are_written_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "FILE_RECORDS", 10)
+    rows = [_record(stop_name=f"S{i}") for i in range(35)]
+    write_exports(spark.createDataFrame(rows, RAW).coalesce(1), f"{tmp_path}/a")
+    assert len(list((tmp_path / "a").glob("*.csv"))) == 4
+    assert sorted(r["stop_name"] for r in read_exports(spark, f"{tmp_path}/a", RAW).collect()) == sorted(f"S{i}" for i in range(35))
+
+
 def test_lookups_keep_stops_of_rows_that_fail_elsewhere(spark):
     df = spark.createDataFrame([_record(), _record(stop_id="12", service=999), _record(stop_id="13", sequence=400), _record(stop_id="x")], RAW)
     assert {r[0] for r in conform.conform_columns(df, ["stop_id", "stop_name"]).collect()} == {4747, 12, 13}
