@@ -10,7 +10,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from ridecast.operators import conform, geo, weather
+from ridecast.operators import conform, geo, ridership, weather
 from ridecast.plans.tables import load_exports
 from ridecast.schemas import RAW_TABLES
 from ridecast.sources import exports
@@ -97,6 +97,24 @@ def test_exports_are_written_in_files_of_bounded_size(spark, tmp_path, monkeypat
     assert sorted(r["stop_name"] for r in read_exports(spark, f"{tmp_path}/a", RAW).collect()) == sorted(f"S{i}" for i in range(35))
 
 
+def test_late_records_match_a_walk_in_arrival_order_without_sorting_rows(spark):
+    rng = random.Random(7)
+    days = [None, *(START + dt.timedelta(days=i) for i in range(12))]
+    rows = [(f"f{f}", i, rng.choice(days[: 4 + 3 * f]), rng.randrange(9)) for f in range(4) for i in range(25)]
+    text = lambda d: d and f"{d.month}/{d.day}/{d.year} 12:00:00 AM"
+    df = spark.createDataFrame([(f, i, text(d), b) for f, i, d, b in rows], "_file string, _row long, date string, boardings int").repartition(5)
+    want, latest = defaultdict(lambda: [0, 0, 0, None]), None
+    for _, _, day, boardings in rows:
+        w = want[day]
+        w[0] += 1
+        if day and latest and day < latest:
+            w[1:] = [w[1] + 1, w[2] + boardings, latest]
+        latest = max(filter(None, (day, latest)), default=None)
+    found = ridership.late_records(df)
+    assert {r[0]: list(r[1:5]) for r in found.collect()} == dict(want)
+    assert "windowspecdefinition(_file" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lookups_keep_stops_of_rows_that_fail_elsewhere(spark):
     df = spark.createDataFrame([_record(), _record(stop_id="12", service=999), _record(stop_id="13", sequence=400), _record(stop_id="x")], RAW)
     assert {r[0] for r in conform.conform_columns(df, ["stop_id", "stop_name"]).collect()} == {4747, 12, 13}
