@@ -293,6 +293,18 @@ def test_forests_are_the_same_when_few_trees_shuffle_their_rows_at_once(spark, t
     assert together.exceptAll(apart).count() == apart.exceptAll(together).count() == 0
 
 
+def test_deep_trees_leave_the_levels_early_and_shallow_ones_late(spark, monkeypatch):
+    """Passes over the rows: a deep tree's nodes of some 20,000 rows are grown by single tasks, a shallow tree's are not."""
+    df = spark.range(40_000).selectExpr("cast(id % 2 as double) a", "cast(id % 7 as double) b", "cast(id % 11 as double) c", "cast(20 * (id % 2) + id % 7 as double) y")
+    binning, passes, splits = Binning.fit(df, FEATURES), [], levels._level_splits
+    rows = binned_rows(df, binning, "y")
+    monkeypatch.setattr(levels, "_level_splits", lambda *a: passes.append(1) or splits(*a))
+    fit_forests(spark, rows, binning, {"m": FEATURES}, ForestSpec(TreeParams("squared", None, 14, 7), 1))
+    assert len(passes) == 1
+    fit_boosting(spark, rows, binning, {"m": FEATURES}, BoostSpec(rounds=1, max_depth=2))
+    assert len(passes) == 3
+
+
 def test_scores_do_not_depend_on_how_many_trees_are_passed_at_once(spark, table, monkeypatch):
     _, df = table
     binning = Binning.fit(df, FEATURES)
