Count rare phrases by hash before their text is shuffled

Symptom: op12_phrase_mining shuffled three times its input, and the shuffle grew faster than the texts did.
Evidence: Over 0.51 GB, 76 million rows of phrase text left the counting stage, and 183 thousand of the phrases were frequent. Most rows were rare pairs of frequent words.
Fix: The first pass over the texts sums these phrases by a 32-bit hash. The second pass, which was there before, counts the text of those that may be frequent. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 739 -> 682 s, shuffle 1.53 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.94 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 8777 -> 5144 s, shuffle 16.64 -> 9.82 GB, spill 15.51 -> 6.95 GB, read 19.46 -> 19.40 GB, longest task 148 -> 57 s, peak JVM execution memory of a task 883 -> 705 MB; with hot keys, at 0.6 GB of input CPU 333 -> 266 s, shuffle 0.39 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 201 -> 173 MB.

@@ -1,9 +1,10 @@
-"""Phrases whose words occur together more often than apart, found with a sample and one pass over all texts.
+"""Phrases whose words occur together more often than apart, found with a sample and two passes over all texts.
 
-After Toivonen (VLDB 1996): a sample proposes frequent phrases. One pass over all texts then counts, exactly, every proposed phrase
-and its negative border, the phrases whose first and last part are proposed but which are not themselves. If none of the border is frequent, the result
-is complete. Otherwise every frequent phrase that is still missing contains a frequent one of the border, and a second pass counts all phrases that do.
-So the sample decides whether that pass is needed, never the result.
+After Toivonen (VLDB 1996): a sample proposes frequent phrases, and the phrases whose first and last part are proposed but which are not themselves
+are their negative border. Nearly all of the border is rare, so the first pass over all texts counts it by hash only, after Park, Chen and Yu (SIGMOD 1995):
+the count of a hash is never below that of a phrase that has it. The second pass counts, exactly, the proposed phrases and those of the border whose hash
+is frequent. Every other frequent phrase contains a frequent one of the border, and the same pass counts all phrases that do. So the sample decides how
+much is counted, never the result.
 """
 
 from __future__ import annotations
@@ -57,31 +58,46 @@ def mine_phrases(
     before, proposed, more = None, np.zeros(SLOTS, np.uint64), True
     while more:  # one more word in each pass over the sample
         filters = before, proposed, False
-        before, (_, proposed, more) = proposed, _count(spark, sample, filters, longest - 1, max(2, int(0.8 * share * least)), scratch)
-    counted, extended, more = _count(spark, texts, (None, proposed, False), longest, least, scratch)
-    if more:
-        missed, _, _ = _count(spark, texts, (proposed, extended, True), longest, least, scratch)
-        counted = counted.unionByName(missed)
+        before, (proposed, more) = proposed, _propose(spark, sample, filters, longest - 1, max(2, int(0.8 * share * least)), scratch)
+    likely = _likely(spark, texts, proposed, longest, least)
+    sent = spark.sparkContext.broadcast((proposed, likely, True))
+    counted = scratch.save(_count(texts, sent, longest, least))
+    sent.destroy()
     return _rank(counted, top, scratch)
 
 
-def _count(
-    spark: SparkSession, texts: DataFrame, filters: tuple[np.ndarray | None, np.ndarray, bool], longest: int, least: int, scratch: Scratch
-) -> tuple[DataFrame, np.ndarray, bool]:
-    """Count the phrases that the second filter opens and the first, where there is one, has left out.
+def _count(texts: DataFrame, filters, longest: int, least: int) -> DataFrame:
+    """The phrases that ``_counter`` finds ``least`` times or more."""
+    counts = texts.mapInArrow(_counter(filters, longest), COUNTS).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    return counts.where(F.col("a") >= least)
 
-    With the third of ``filters``, phrases that are new in the second filter open all of their extensions at once.
-    Returns those that occur ``least`` times or more, the filter with them added, and whether any new one could have extensions.
-    """
+
+def _propose(
+    spark: SparkSession, sample: DataFrame, filters: tuple[np.ndarray | None, np.ndarray, bool], longest: int, least: int, scratch: Scratch
+) -> tuple[np.ndarray, bool]:
+    """The second filter with the frequent phrases of the sample that it opens, and whether any new one could have extensions."""
     sent = spark.sparkContext.broadcast(filters)
-    counts = texts.mapInArrow(_counter(sent, longest), COUNTS).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
-    frequent = scratch.save(counts.where(F.col("a") >= least))
+    frequent = scratch.save(_count(sample, sent, longest, least))
     found = frequent.where("phrase != ''").mapInArrow(_new_bits(sent, longest), "slot int, bits long, extend boolean")
     added = found.groupBy("slot").agg(F.bit_or("bits").alias("bits"), F.max("extend").alias("extend")).toArrow()
     sent.destroy()
-    known = filters[1].copy()
+    return _filled(filters[1], added), any(added["extend"].to_pylist())
+
+
+def _likely(spark: SparkSession, texts: DataFrame, proposed: np.ndarray, longest: int, least: int) -> np.ndarray:
+    """The filter with all phrases of the border that occur ``least`` times or more, and few others."""
+    sent = spark.sparkContext.broadcast((None, proposed, False))
+    counts = texts.mapInArrow(_hash_counter(sent, longest), "hash int, a long").groupBy("hash").agg(F.sum("a").alias("a"))
+    found = counts.where(F.col("a") >= least).mapInArrow(_hash_bits, "slot int, bits long")
+    added = found.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    sent.destroy()
+    return _filled(proposed, added)
+
+
+def _filled(known: np.ndarray, added: pa.Table) -> np.ndarray:
+    known = known.copy()
     known[added["slot"].to_numpy()] |= added["bits"].to_numpy().view(np.uint64)
-    return frequent, known, any(added["extend"].to_pylist())
+    return known
 
 
 def _rank(counted: DataFrame, top: int, scratch: Scratch) -> DataFrame:
@@ -154,8 +170,9 @@ def _seed(lang: str) -> np.uint64:
 
 
 def _places(hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Slot and bit of the two marks that a phrase has in the filter."""
-    return [((h >> np.uint64(44)).astype(np.int64), np.uint64(1) << (h & np.uint64(63))) for h in (hashes, mix(hashes))]
+    """Slot and bit of the two marks that a phrase has in the filter; they depend on the upper half of its hash only."""
+    upper = hashes >> np.uint64(32)
+    return [((h >> np.uint64(12)).astype(np.int64), np.uint64(1) << (h & np.uint64(63))) for h in (upper, mix(upper) >> np.uint64(32))]
 
 
 def _holds(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -177,24 +194,57 @@ def _stretches(texts: pa.Array) -> Iterator[bytes]:
 
 
 def _counter(filters, longest: int):
-    """Occurrences of words and phrases in each stretch of text; the empty phrase occurs once a word."""
+    """Occurrences in each stretch of text of the open phrases that the first filter, where there is one, has left out.
+
+    With the third of ``filters``, the phrases that the second filter holds are counted too. The empty phrase occurs once a word.
+    """
 
     def count(batches):
-        for batch in batches:
-            langs = batch.column("lang")
-            for lang in langs.unique().to_pylist():
-                for data in _stretches(batch.column("text").filter(pc.equal(langs, lang))):
-                    yield from _count_stretch(_Spans(data), lang, *filters.value, longest)
+        before, _, extend = filters.value
+        for lang, spans in _spans(batches):
+            if before is None or extend:
+                yield _batch(lang, pa.array([""]), np.array([len(spans.start)]))
+            for words, at, hashes, held, fresh in _open_phrases(spans, _seed(lang), *filters.value, longest):
+                counted = held | fresh if extend else fresh
+                _, first, counts = np.unique(hashes[counted], return_index=True, return_counts=True)
+                if len(first):
+                    yield _batch(lang, spans.strings(at[counted][first], words), counts)
 
     return count
 
 
-def _count_stretch(spans: _Spans, lang: str, before: np.ndarray | None, known: np.ndarray, extend: bool, longest: int):
-    """A phrase is counted where its first and last part are open: held by the filter or, with ``extend``, around a phrase that is new in it."""
-    n, seed = len(spans.start), _seed(lang)
-    if before is None and n:
-        yield _batch(lang, pa.array([""]), np.array([n]))
-    now, new, old = np.ones(n, bool), np.zeros(n, bool), np.ones(n, bool)
+def _hash_counter(filters, longest: int):
+    """Occurrences in each stretch of text of the open phrases that the filter lacks, by the upper half of their hash."""
+
+    def count(batches):
+        for lang, spans in _spans(batches):
+            found = [hashes[~held] for _, _, hashes, held, _ in _open_phrases(spans, _seed(lang), *filters.value, longest)]
+            halves, counts = np.unique((np.concatenate(found) >> np.uint64(32)).astype(np.uint32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(halves.view(np.int32)), pa.array(counts.astype(np.int64))], ["hash", "a"])
+
+    return count
+
+
+def _spans(batches) -> Iterator[tuple[str, _Spans]]:
+    """Each stretch of text that has words, with its language."""
+    for batch in batches:
+        langs = batch.column("lang")
+        for lang in langs.unique().to_pylist():
+            for data in _stretches(batch.column("text").filter(pc.equal(langs, lang))):
+                spans = _Spans(data)
+                if len(spans.start):
+                    yield lang, spans
+
+
+def _open_phrases(
+    spans: _Spans, seed: np.uint64, before: np.ndarray | None, known: np.ndarray, extend: bool, longest: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Number of words, places and hashes of the open phrases, whether the second filter holds them, and whether the first did not open them.
+
+    A phrase is open where its first and last part are held by the filter or, with ``extend``, around a phrase that is new in it.
+    """
+    n = len(spans.start)
+    now, new, old = np.ones(n, bool), np.zeros(n, bool), np.full(n, before is not None)
     for words in range(1, longest + 1):
         if words > 1:
             whole = spans.piece[words - 1 :] == spans.piece[: max(n - words + 1, 0)]
@@ -203,11 +253,8 @@ def _count_stretch(spans: _Spans, lang: str, before: np.ndarray | None, known: n
         if not len(at):
             return
         hashes = spans.hashes(at, at + words - 1, seed)
-        fresh = slice(None) if before is None else ~old[at]
-        _, first, counts = np.unique(hashes[fresh], return_index=True, return_counts=True)
-        if len(first):
-            yield _batch(lang, spans.strings(at[fresh][first], words), counts)
         held = _holds(known, hashes)
+        yield words, at, hashes, held, ~old[at]
         if before is not None:
             known_before = _holds(before, hashes)
             old[at] &= known_before
@@ -236,9 +283,17 @@ def _new_bits(filters, longest: int):
                 value = spans.hashes(first, last, _seed(lang))
                 new = ~_holds(known, value)
                 extend = pa.array((last - first + 1 < longest)[new])
-                for slots, bits in _places(value[new]):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(slots.astype(np.int32)), pa.array(bits.view(np.int64)), extend], ["slot", "bits", "extend"]
-                    )
+                for marks in _marks(value[new]):
+                    yield pa.RecordBatch.from_arrays([*marks, extend], ["slot", "bits", "extend"])
 
     return mark
+
+
+def _hash_bits(batches):
+    for batch in batches:
+        for marks in _marks(batch.column("hash").to_numpy().view(np.uint32).astype(np.uint64) << np.uint64(32)):
+            yield pa.RecordBatch.from_arrays(marks, ["slot", "bits"])
+
+
+def _marks(hashes: np.ndarray) -> list[list[pa.Array]]:
+    return [[pa.array(slots.astype(np.int32)), pa.array(bits.view(np.int64))] for slots, bits in _places(hashes)]
