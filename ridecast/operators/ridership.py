Compare only those ridership rows whole that may be repeated

Symptom: repeated_raw_records shuffled six times what it read, as every row was sent with all 12 columns.
Evidence: Over 0.10 GB, all 9.09 million rows were shuffled, 622 MB, and only 1 in 100 records had a copy.
Fix: The rows' 64-bit hashes are shuffled first. Those that come more than once fill a table of at most 40 MB, and only rows that match it are shuffled and compared on all columns. The table is read twice for that. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 552 -> 441 s, shuffle 6.25 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.98 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 2375 -> 1844 s, shuffle 37.64 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 12.06 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 1443 -> 571 MB; with hot keys, at 1 GB of input CPU 579 -> 370 s, shuffle 6.15 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.94 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -62,10 +62,11 @@ def repeated_records(raw: DataFrame) -> DataFrame:
 
     Rows are grouped on all of their columns (nulls compare equal in a
     grouping); a group of ``n`` copies has ``n - 1`` surplus rows. Most rows are
-    unlike all others, so they are shuffled before any counting: a task then holds
-    the rows of its share of the shuffle, not those of a whole piece of a file.
+    unlike all others, and those are left out by their hash. The rest is shuffled
+    before any counting: a task then holds the rows of its share of the shuffle,
+    not those of a whole piece of a file.
     """
-    groups = raw.repartition(*raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = maybe_repeated(raw).repartition(*raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
     surplus = groups.filter(F.col("_n") > 1).select(
         parse_service_date("date").alias("date"),
         (F.col("_n") - 1).alias("_surplus"),
@@ -77,6 +78,23 @@ def repeated_records(raw: DataFrame) -> DataFrame:
     )
 
 
+def maybe_repeated(raw: DataFrame) -> DataFrame:
+    """All rows that have exact copies, and few others.
+
+    The rows are read twice, but only their hashes are shuffled. Each hash that
+    comes more than once sets one of 64 bits in one of 2^20 words, so the table
+    that is sent to all tasks never passes 40 MB, however many rows are repeated.
+    """
+    word = F.shiftrightunsigned("_hash", 44)
+    bit = F.col("_hash").bitwiseAND(63).cast("int")
+    hashed = raw.withColumn("_hash", F.xxhash64(*raw.columns))
+    often = hashed.select("_hash").repartition("_hash").groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    bits = often.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("_bit"))
+    words = bits.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    marked = hashed.withColumn("_word", word).join(F.broadcast(words), "_word")
+    return marked.filter(F.getbit("_bits", bit) == 1).select(*raw.columns)
+
+
 def late_records(raw_with_position: DataFrame) -> DataFrame:
     """Rows that arrive after a row with a later service date, summarised per date.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 
 from ridecast.operators import profile
-from ridecast.operators.ridership import repeated_records
+from ridecast.operators.ridership import maybe_repeated, repeated_records
 from ridecast.plans import jobs, tables
 from ridecast.schemas import RIDERSHIP_RAW, WEATHER_OBS
 from ridecast.session import dataset_key
@@ -114,3 +114,19 @@ def test_repeated_records_are_counted_after_the_shuffle(spark):
     plan = found._jdf.queryExecution().sparkPlan().toString()
     below = plan[plan.rindex("HashAggregate") :]
     assert "Exchange" in below
+
+
+def test_only_records_that_may_be_repeated_are_compared_whole(spark):
+    # Records made up for this test: many that come once, one three times, one twice without any value.
+    once = [(f"1/{i % 28 + 1}/2017 12:00:00 AM", i, 5) for i in range(2000)]
+    copies = [("1/2/2017 12:00:00 AM", 7, None)] * 3 + [(None, None, None)] * 2
+    raw = spark.createDataFrame(once + copies, "date string, line int, boardings int").repartition(4)
+    assert sorted(map(tuple, maybe_repeated(raw).collect()), key=str) == sorted(copies, key=str)
+    assert maybe_repeated(raw.limit(0)).count() == 0
+
+
+def test_records_with_equal_hashes_are_told_apart(spark):
+    # Records made up for this test: nulls do not change a row's hash, so these two have the same.
+    raw = spark.createDataFrame([("1/2/2017 12:00:00 AM", None, 5), ("1/2/2017 12:00:00 AM", 5, None)], "date string, line int, boardings int")
+    assert maybe_repeated(raw).count() == 2
+    assert repeated_records(raw).count() == 0
