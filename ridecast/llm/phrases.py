Propose phrases from the sample by hash

Symptom: op12_phrase_mining shuffled and saved the text of phrases that its sample proposes, and read it again only to hash it.
Evidence: Over 0.51 GB, the four passes over the sample shuffled about 100 of 906 MB.
Fix: The sample's phrases are counted by a 32-bit hash, with the same code as the first pass over all texts. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 739 -> 682 s, shuffle 1.53 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.94 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 8777 -> 5144 s, shuffle 16.64 -> 9.82 GB, spill 15.51 -> 6.95 GB, read 19.46 -> 19.40 GB, longest task 148 -> 57 s, peak JVM execution memory of a task 883 -> 705 MB; with hot keys, at 0.6 GB of input CPU 333 -> 266 s, shuffle 0.39 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 201 -> 173 MB.

@@ -55,47 +55,28 @@ def mine_phrases(
     scratch = Scratch(spark, "phrases")
     texts = docs.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.col(text_column).alias("text")).where("text is not null")
     sample = scratch.save(texts.sample(share, 7))
-    before, proposed, more = None, np.zeros(SLOTS, np.uint64), True
-    while more:  # one more word in each pass over the sample
+    before, proposed = None, np.zeros(SLOTS, np.uint64)
+    for _ in range(longest - 1):  # one more word in each pass over the sample
         filters = before, proposed, False
-        before, (proposed, more) = proposed, _propose(spark, sample, filters, longest - 1, max(2, int(0.8 * share * least)), scratch)
-    likely = _likely(spark, texts, proposed, longest, least)
+        before, proposed = proposed, _with_frequent(spark, sample, filters, longest - 1, max(2, int(0.8 * share * least)))
+        if np.array_equal(before, proposed):
+            break
+    likely = _with_frequent(spark, texts, (None, proposed, False), longest, least)
     sent = spark.sparkContext.broadcast((proposed, likely, True))
-    counted = scratch.save(_count(texts, sent, longest, least))
+    counts = texts.mapInArrow(_counter(sent, longest), COUNTS).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    counted = scratch.save(counts.where(F.col("a") >= least))
     sent.destroy()
     return _rank(counted, top, scratch)
 
 
-def _count(texts: DataFrame, filters, longest: int, least: int) -> DataFrame:
-    """The phrases that ``_counter`` finds ``least`` times or more."""
-    counts = texts.mapInArrow(_counter(filters, longest), COUNTS).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
-    return counts.where(F.col("a") >= least)
-
-
-def _propose(
-    spark: SparkSession, sample: DataFrame, filters: tuple[np.ndarray | None, np.ndarray, bool], longest: int, least: int, scratch: Scratch
-) -> tuple[np.ndarray, bool]:
-    """The second filter with the frequent phrases of the sample that it opens, and whether any new one could have extensions."""
+def _with_frequent(spark: SparkSession, texts: DataFrame, filters: tuple[np.ndarray | None, np.ndarray, bool], longest: int, least: int) -> np.ndarray:
+    """The second filter with all phrases that it opens, the first does not, and that occur ``least`` times or more; few others are added."""
     sent = spark.sparkContext.broadcast(filters)
-    frequent = scratch.save(_count(sample, sent, longest, least))
-    found = frequent.where("phrase != ''").mapInArrow(_new_bits(sent, longest), "slot int, bits long, extend boolean")
-    added = found.groupBy("slot").agg(F.bit_or("bits").alias("bits"), F.max("extend").alias("extend")).toArrow()
-    sent.destroy()
-    return _filled(filters[1], added), any(added["extend"].to_pylist())
-
-
-def _likely(spark: SparkSession, texts: DataFrame, proposed: np.ndarray, longest: int, least: int) -> np.ndarray:
-    """The filter with all phrases of the border that occur ``least`` times or more, and few others."""
-    sent = spark.sparkContext.broadcast((None, proposed, False))
     counts = texts.mapInArrow(_hash_counter(sent, longest), "hash int, a long").groupBy("hash").agg(F.sum("a").alias("a"))
-    found = counts.where(F.col("a") >= least).mapInArrow(_hash_bits, "slot int, bits long")
+    found = counts.where(F.col("a") >= least).mapInArrow(_marks, "slot int, bits long")
     added = found.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
     sent.destroy()
-    return _filled(proposed, added)
-
-
-def _filled(known: np.ndarray, added: pa.Table) -> np.ndarray:
-    known = known.copy()
+    known = filters[1].copy()
     known[added["slot"].to_numpy()] |= added["bits"].to_numpy().view(np.uint64)
     return known
 
@@ -194,18 +175,16 @@ def _stretches(texts: pa.Array) -> Iterator[bytes]:
 
 
 def _counter(filters, longest: int):
-    """Occurrences in each stretch of text of the open phrases that the first filter, where there is one, has left out.
+    """Occurrences in each stretch of text of the open phrases that the second filter holds or the first did not open.
 
-    With the third of ``filters``, the phrases that the second filter holds are counted too. The empty phrase occurs once a word.
+    The empty phrase occurs once a word.
     """
 
     def count(batches):
-        before, _, extend = filters.value
         for lang, spans in _spans(batches):
-            if before is None or extend:
-                yield _batch(lang, pa.array([""]), np.array([len(spans.start)]))
+            yield _batch(lang, pa.array([""]), np.array([len(spans.start)]))
             for words, at, hashes, held, fresh in _open_phrases(spans, _seed(lang), *filters.value, longest):
-                counted = held | fresh if extend else fresh
+                counted = held | fresh
                 _, first, counts = np.unique(hashes[counted], return_index=True, return_counts=True)
                 if len(first):
                     yield _batch(lang, spans.strings(at[counted][first], words), counts)
@@ -214,11 +193,11 @@ def _counter(filters, longest: int):
 
 
 def _hash_counter(filters, longest: int):
-    """Occurrences in each stretch of text of the open phrases that the filter lacks, by the upper half of their hash."""
+    """Occurrences in each stretch of text, by the upper half of their hash, of the phrases that only the second filter opens and that it lacks."""
 
     def count(batches):
         for lang, spans in _spans(batches):
-            found = [hashes[~held] for _, _, hashes, held, _ in _open_phrases(spans, _seed(lang), *filters.value, longest)]
+            found = [hashes[fresh & ~held] for _, _, hashes, held, fresh in _open_phrases(spans, _seed(lang), *filters.value, longest)]
             halves, counts = np.unique((np.concatenate(found) >> np.uint64(32)).astype(np.uint32), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(halves.view(np.int32)), pa.array(counts.astype(np.int64))], ["hash", "a"])
 
@@ -269,31 +248,8 @@ def _batch(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts.astype(np.int64))], ["lang", "phrase", "a"])
 
 
-def _new_bits(filters, longest: int):
-    """The marks of phrases that the filter lacks, and whether they are short enough to have extensions."""
-
-    def mark(batches):
-        known = filters.value[1]
-        for batch in batches:
-            langs = batch.column("lang")
-            for lang in langs.unique().to_pylist():
-                spans = _Spans("\n".join(batch.column("phrase").filter(pc.equal(langs, lang)).to_pylist()).encode())
-                first = np.flatnonzero(np.diff(spans.piece, prepend=-1))
-                last = np.append(first[1:], len(spans.piece)) - 1
-                value = spans.hashes(first, last, _seed(lang))
-                new = ~_holds(known, value)
-                extend = pa.array((last - first + 1 < longest)[new])
-                for marks in _marks(value[new]):
-                    yield pa.RecordBatch.from_arrays([*marks, extend], ["slot", "bits", "extend"])
-
-    return mark
-
-
-def _hash_bits(batches):
+def _marks(batches):
+    """The marks of hashes in the filter."""
     for batch in batches:
-        for marks in _marks(batch.column("hash").to_numpy().view(np.uint32).astype(np.uint64) << np.uint64(32)):
-            yield pa.RecordBatch.from_arrays(marks, ["slot", "bits"])
-
-
-def _marks(hashes: np.ndarray) -> list[list[pa.Array]]:
-    return [[pa.array(slots.astype(np.int32)), pa.array(bits.view(np.int64))] for slots, bits in _places(hashes)]
+        for slots, bits in _places(batch.column("hash").to_numpy().view(np.uint32).astype(np.uint64) << np.uint64(32)):
+            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(bits.view(np.int64))], ["slot", "bits"])

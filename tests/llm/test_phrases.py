@@ -9,8 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ridecast.llm.phrases import COUNTS, SLOTS, _counter, _likely, _propose, mine_phrases
-from ridecast.llm.scratch import Scratch
+from ridecast.llm.phrases import COUNTS, SLOTS, _counter, _with_frequent, mine_phrases
 
 SCHEMA = "doc_id long, lang string, text string, rank string, a string"
 
@@ -79,8 +78,8 @@ def test_rare_phrases_of_frequent_words_are_counted_by_hash_only(spark):
     words = [f"w{i}" for i in range(80)]
     rows = [(i, "en", " ".join(rng.choice(words) for _ in range(100)) + ". new york", "x", "y") for i in range(60)]
     texts = spark.createDataFrame(rows, SCHEMA).select("lang", "text").repartition(3)
-    proposed, _ = _propose(spark, texts, (None, np.zeros(SLOTS, np.uint64), False), 4, 30, Scratch(spark, "test"))
-    likely = _likely(spark, texts, proposed, 5, 30)
+    proposed = _with_frequent(spark, texts, (None, np.zeros(SLOTS, np.uint64), False), 4, 30)
+    likely = _with_frequent(spark, texts, (None, proposed, False), 5, 30)
     sent = spark.sparkContext.broadcast((proposed, likely, True))
     found = {r.phrase for r in texts.mapInArrow(_counter(sent, 5), COUNTS).collect()}
     assert found == {"", "new", "york", "new york", *words}
