Keep the partitions of row hashes small enough to count in memory

Symptom: repeated_raw_records spilled to disk on large tables.
Evidence: Over 90.9 million rows, partitions of short hashes were merged up to their usual size in bytes. The largest task then took 772 MB, and 3083 MB were spilled.
Fix: The hashes are dealt into the session's number of shuffle partitions, which are not merged. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 552 -> 441 s, shuffle 6.25 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.98 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 2375 -> 1844 s, shuffle 37.64 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 12.06 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 1443 -> 571 MB; with hot keys, at 1 GB of input CPU 579 -> 370 s, shuffle 6.15 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.94 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -85,10 +85,12 @@ def maybe_repeated(raw: DataFrame) -> DataFrame:
     comes more than once sets one of 64 bits in one of 2^20 words, so the table
     that is sent to all tasks never passes 40 MB, however many rows are repeated.
     """
+    # With a given number, partitions are not merged by their size in bytes: hashes are short, and merged ones would hold too many to count in memory.
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     word = F.shiftrightunsigned("_hash", 44)
     bit = F.col("_hash").bitwiseAND(63).cast("int")
     hashed = raw.withColumn("_hash", F.xxhash64(*raw.columns))
-    often = hashed.select("_hash").repartition("_hash").groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    often = hashed.select("_hash").repartition(parts, "_hash").groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     bits = often.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("_bit"))
     words = bits.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
     marked = hashed.withColumn("_word", word).join(F.broadcast(words), "_word")
